@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.session import ensure_checkpoint_dir
+
 _PART = "__part"
 _LOCAL = "__local"
 _PART_SUM = "__part_sum"
@@ -25,7 +27,10 @@ def running_sum(df: DataFrame, order: Sequence[Column], weight: str, out: str, p
     """Add ``out``: the sum of ``weight`` over all rows up to and including this one in
     ``order`` (a total order), computed across range partitions."""
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    tagged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id())
+    # Range bounds are sampled each time the exchange runs; checkpointing the tagged rows
+    # once makes the running sums and the partition totals read the same partitions.
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = df.repartitionByRange(n, *order).withColumn(_PART, F.spark_partition_id()).checkpoint(eager=True)
     local = tagged.withColumn(
         _LOCAL,
         F.sum(weight).over(Window.partitionBy(_PART).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)),

@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillsight.session import ensure_checkpoint_dir
+
 _PART = "__part"
 _ROW_ID = "__row_id"
 _PART_ROWS = "__part_rows"
@@ -27,12 +29,18 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "rank", pa
     """Add a 1-based position in ``order``. Give ``order`` a total order (add
     tie-breakers), or rows that tie get positions in an arbitrary order.
 
-    The range exchange has an explicit partition count, so adaptive execution keeps its
-    partitions as they are and the per-partition counts line up with the numbering.
+    Range bounds are sampled each time a range exchange runs, so the numbered rows are
+    checkpointed once (to the shared checkpoint folder) and both the numbering and the
+    per-partition counts read that one copy.
     """
+    ensure_checkpoint_dir(df.sparkSession)
     n = partitions or _partitions(df)
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn(_PART, F.spark_partition_id()).withColumn(_ROW_ID, F.monotonically_increasing_id())
+    tagged = (
+        ranged.withColumn(_PART, F.spark_partition_id())
+        .withColumn(_ROW_ID, F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
     # One row per partition; the window below sees at most ``n`` rows.
     counts = tagged.groupBy(_PART).agg(F.count(F.lit(1)).alias(_PART_ROWS))
     offsets = counts.select(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import approximate, baskets, ranking
-from tillsight.plans.common import sale_lines
+from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines
 from tillsight.session import fresh_work_dir
 from tillsight.sources import basket_csv, tables
 
@@ -122,3 +122,124 @@ def top_lift_rule_vertices(spark: SparkSession, tables_dir: str, k: int = 20) ->
 
 def approx_frequent_pairs(spark: SparkSession, tables_dir: str, min_support: float = baskets.MIN_SUPPORT) -> DataFrame:
     return approximate.approx_frequent_pairs(baskets.bill_items(basket_items(spark, tables_dir)), min_support)
+
+
+def _rules_sql(items_sql: str, keys: str = "", min_support: float = 0.001, min_confidence: float = 0.05) -> str:
+    """Reference SQL body (DuckDB) of two-item rules over a CTE of distinct
+    (keys, t, item) rows, counting every pair by brute force without pruning."""
+    k = f"{keys}, " if keys else ""
+    on = " AND ".join([f"a.{c.strip()} = b.{c.strip()}" for c in keys.split(",") if c.strip()] + ["a.t = b.t"])
+    join_n = f"JOIN n USING ({keys})" if keys else ", n"
+    return f"""
+, items AS ({items_sql}),
+n AS (SELECT {k}count(DISTINCT t) AS n FROM items {"GROUP BY " + keys if keys else ""}),
+ic AS (SELECT {k}item, count(*) AS c FROM items GROUP BY {k}item),
+pc AS (
+  SELECT {", ".join("a." + c.strip() for c in keys.split(",") if c.strip()) + ", " if keys else ""}a.item AS lhs, b.item AS rhs, count(*) AS nab
+  FROM items a JOIN items b ON {on} AND a.item <> b.item GROUP BY ALL
+), rules AS (
+  SELECT {"pc." + ", pc.".join(c.strip() for c in keys.split(",")) + ", " if keys else ""}lhs, rhs, nab AS pair_count,
+         CAST(nab AS DOUBLE) / n AS support,
+         CAST(nab AS DOUBLE) / ia.c AS confidence,
+         CAST(ia.c AS DOUBLE) / n AS coverage,
+         CAST(ib.c AS DOUBLE) / n AS rhs_support,
+         (CAST(nab AS DOUBLE) * CAST(n AS DOUBLE)) / (CAST(ia.c AS DOUBLE) * CAST(ib.c AS DOUBLE)) AS lift,
+         '{{' || lhs || '}} => {{' || rhs || '}}' AS label
+  FROM pc
+  JOIN ic ia ON ia.item = pc.lhs {" ".join("AND ia." + c.strip() + " = pc." + c.strip() for c in keys.split(",") if c.strip())}
+  JOIN ic ib ON ib.item = pc.rhs {" ".join("AND ib." + c.strip() + " = pc." + c.strip() for c in keys.split(",") if c.strip())}
+  {join_n.replace("USING (" + keys + ")", "ON " + " AND ".join("n." + c.strip() + " = pc." + c.strip() for c in keys.split(",") if c.strip())) if keys else join_n}
+  WHERE CAST(nab AS DOUBLE) / n >= {min_support} AND CAST(nab AS DOUBLE) / ia.c >= {min_confidence}
+)
+"""
+
+
+_SALE_ITEMS = (
+    "SELECT DISTINCT order_id AS t, description AS item FROM sales "
+    "WHERE order_id IS NOT NULL AND description IS NOT NULL"
+)
+_EXPORT_ITEMS = (
+    "SELECT DISTINCT trans_id AS t, prod_id AS item FROM basket_export "
+    "WHERE trans_id IS NOT NULL AND prod_id IS NOT NULL AND trans_id <> 'NA' AND prod_id <> 'NA'"
+)
+
+# Reference SQL (DuckDB): distinct bill-item pairs of sale lines.
+BASKET_ITEMS_SQL = CLASSED_LINES_SQL + "SELECT DISTINCT order_id AS trans_id, description AS prod_id FROM sales"
+
+# Reference SQL (DuckDB): the CSV export read back equals the distinct pairs.
+SINK_BASKET_CSV_SQL = BASKET_ITEMS_SQL
+
+# Reference SQL (DuckDB): one basket per bill of the export, items sorted.
+SCAN_BASKETS_SQL = (
+    "WITH items AS (" + _EXPORT_ITEMS + ") "
+    "SELECT t AS trans_id, list(item ORDER BY item) AS items, CAST(count(*) AS INTEGER) AS n_items "
+    "FROM items GROUP BY t"
+)
+
+# Reference SQL (DuckDB): two-item rules of all bills, brute-force pair counting.
+ASSOCIATION_RULES_SQL = CLASSED_LINES_SQL + _rules_sql(_SALE_ITEMS) + "SELECT * FROM rules"
+
+# Reference SQL (DuckDB): rules with labels and rank by confidence.
+MARKET_BASKET_RULES_SQL = (
+    CLASSED_LINES_SQL
+    + _rules_sql(_SALE_ITEMS)
+    + "SELECT lhs, rhs, pair_count, support, confidence, coverage, lift, label, "
+    "CAST(row_number() OVER (ORDER BY confidence DESC, lhs, rhs) AS INTEGER) AS rank FROM rules"
+)
+
+# Reference SQL (DuckDB): the five rules of highest confidence.
+TOP_RULES_BY_CONFIDENCE_SQL = (
+    CLASSED_LINES_SQL
+    + _rules_sql(_SALE_ITEMS)
+    + "SELECT CAST(row_number() OVER (ORDER BY confidence DESC, lhs, rhs) AS INTEGER) AS rank, "
+    "lhs, rhs, pair_count, support, confidence, lift FROM rules "
+    "ORDER BY confidence DESC, lhs, rhs LIMIT 5"
+)
+
+# Reference SQL (DuckDB): the twenty rules of highest lift.
+TOP_RULES_BY_LIFT_SQL = (
+    CLASSED_LINES_SQL
+    + _rules_sql(_SALE_ITEMS)
+    + "SELECT CAST(row_number() OVER (ORDER BY lift DESC, confidence DESC, lhs, rhs) AS INTEGER) AS rank, "
+    "lhs, rhs, pair_count, support, confidence, lift FROM rules "
+    "ORDER BY lift DESC, confidence DESC, lhs, rhs LIMIT 20"
+)
+
+# Reference SQL (DuckDB): edges of the twenty highest-lift rules.
+TOP_LIFT_RULE_GRAPH_SQL = (
+    CLASSED_LINES_SQL
+    + _rules_sql(_SALE_ITEMS)
+    + ", top AS (SELECT * FROM rules ORDER BY lift DESC, confidence DESC, lhs, rhs LIMIT 20) "
+    "SELECT lhs AS src, label AS dst, 'item' AS src_kind, 'rule' AS dst_kind, support, lift FROM top "
+    "UNION ALL SELECT label, rhs, 'rule', 'item', support, lift FROM top"
+)
+
+# Reference SQL (DuckDB): rules mined within each store.
+STORE_ASSOCIATION_RULES_SQL = (
+    CLASSED_LINES_SQL
+    + _rules_sql(
+        "SELECT DISTINCT store_number, order_id AS t, description AS item FROM sales "
+        "WHERE store_number IS NOT NULL AND order_id IS NOT NULL AND description IS NOT NULL",
+        keys="store_number",
+    )
+    + "SELECT store_number, lhs, rhs, pair_count, support, confidence, lift FROM rules"
+)
+
+# Reference SQL (DuckDB): rules of the other till system's export.
+BASKET_EXPORT_RULES_SQL = (
+    "WITH _ AS (SELECT 1)"
+    + _rules_sql(_EXPORT_ITEMS)
+    + "SELECT lhs, rhs, pair_count, support, confidence, coverage, lift FROM rules"
+)
+
+# Reference SQL (DuckDB): frequent single items and pairs.
+FREQUENT_ITEMSETS_SQL = (
+    CLASSED_LINES_SQL
+    + ", items AS (" + _SALE_ITEMS + "), n AS (SELECT count(DISTINCT t) AS n FROM items), "
+    "ic AS (SELECT item, count(*) AS c FROM items GROUP BY item), "
+    "pc AS (SELECT a.item AS x, b.item AS y, count(*) AS c FROM items a JOIN items b "
+    "ON a.t = b.t AND a.item < b.item GROUP BY ALL) "
+    "SELECT [item] AS items, c AS bill_count, CAST(c AS DOUBLE) / n AS support FROM ic, n "
+    "WHERE CAST(c AS DOUBLE) / n >= 0.001 "
+    "UNION ALL SELECT [x, y], c, CAST(c AS DOUBLE) / n FROM pc, n WHERE CAST(c AS DOUBLE) / n >= 0.001"
+)

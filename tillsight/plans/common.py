@@ -28,3 +28,57 @@ def written(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str)
     path = f"{out_dir}/{name}"
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) of the classed lines, over a view ``receipt_lines`` of the raw
+# table; the reference SQL of each report builds on it as a common table expression.
+CLASSED_LINES_SQL = """
+WITH parsed AS (
+  SELECT
+    NULLIF(line_id, 'NA') AS line_id,
+    NULLIF(order_id, 'NA') AS order_id,
+    TRY_CAST(trim(order_time, ' ') AS DECIMAL(38,18)) AS ms_d,
+    TRY_CAST(trim(store_number, ' ') AS DECIMAL(38,18)) AS store_d,
+    TRY_CAST(trim(department, ' ') AS DECIMAL(38,18)) AS dept_d,
+    TRY_CAST(trim(register, ' ') AS DECIMAL(38,18)) AS reg_d,
+    NULLIF(upc, 'NA') AS upc,
+    NULLIF(name, 'NA') AS name,
+    NULLIF(description, 'NA') AS description,
+    TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) AS amount
+  FROM receipt_lines
+), typed AS (
+  SELECT
+    line_id, order_id,
+    CASE WHEN ms_d = floor(ms_d) AND ms_d BETWEEN -62135596800000 AND 253402300799999
+         THEN CAST(ms_d AS BIGINT) END AS ms,
+    CASE WHEN store_d = floor(store_d) AND store_d BETWEEN -2147483648 AND 2147483647
+         THEN CAST(store_d AS INTEGER) END AS store_number,
+    CASE WHEN dept_d = floor(dept_d) AND dept_d BETWEEN -2147483648 AND 2147483647
+         THEN CAST(dept_d AS INTEGER) END AS department,
+    CASE WHEN reg_d = floor(reg_d) AND reg_d BETWEEN -2147483648 AND 2147483647
+         THEN CAST(reg_d AS INTEGER) END AS register,
+    upc, name, description, amount
+  FROM parsed
+), classed AS (
+  SELECT *,
+    CASE WHEN amount IS NULL THEN 'rejected'
+         WHEN amount <= 0 THEN 'deduction'
+         WHEN department IS NULL THEN 'rejected'
+         WHEN department = 86 THEN 'excluded'
+         ELSE 'sale' END AS line_class
+  FROM typed
+), lines AS (
+  SELECT
+    line_id, order_id, epoch_ms(ms) AS order_time, store_number, department, register, upc, name,
+    CASE WHEN line_class = 'sale' AND (description IS NULL OR description = 'NULL') THEN name
+         ELSE description END AS description,
+    amount,
+    dayname(epoch_ms(ms)) AS day_name,
+    CAST(hour(epoch_ms(ms)) AS INTEGER) AS hour_of_day,
+    strftime(epoch_ms(ms), '%d/%m/%Y') AS date_label,
+    line_class
+  FROM classed
+), sales AS (
+  SELECT * FROM lines WHERE line_class = 'sale'
+)
+"""

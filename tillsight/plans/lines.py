@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import breakdowns, cleaning, profiling
 from tillsight.operators.slicing import SliceSpec, slice_lines
-from tillsight.plans.common import classed_lines, raw_lines, sale_lines, written
+from tillsight.plans.common import CLASSED_LINES_SQL, classed_lines, raw_lines, sale_lines, written
 from tillsight.sources import receipt_files, tables
 
 INGEST_COLUMNS = ("file_id", "line_no") + cleaning.CLASSED_COLUMNS + ("till_version",)
@@ -103,3 +103,101 @@ def filled_descriptions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def money_transfer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return breakdowns.money_transfer_summary(cleaning.excluded_lines(raw_lines(spark, tables_dir)))
+
+
+def _sql(body: str) -> str:
+    return CLASSED_LINES_SQL + body
+
+
+# Reference SQL (DuckDB): every raw line typed, derived and classed.
+CLEAN_RECEIPT_LINES_SQL = _sql("SELECT * FROM lines")
+
+# Reference SQL (DuckDB): one raw row per line identity.
+DEDUPE_RECEIPT_LINES_SQL = "SELECT DISTINCT ON (line_id) * FROM receipt_lines"
+
+# Reference SQL (DuckDB): rejected raw lines with the reason.
+QUARANTINE_REJECTED_LINES_SQL = """
+SELECT *, CASE WHEN TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) IS NULL THEN 'bad_amount'
+               ELSE 'bad_department' END AS reason
+FROM receipt_lines
+WHERE TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) IS NULL
+   OR (TRY_CAST(trim(amount, ' ') AS DECIMAL(18,2)) > 0
+       AND NOT coalesce(TRY_CAST(trim(department, ' ') AS DECIMAL(38,18)) = floor(TRY_CAST(trim(department, ' ') AS DECIMAL(38,18)))
+                        AND TRY_CAST(trim(department, ' ') AS DECIMAL(38,18)) BETWEEN -2147483648 AND 2147483647, false))
+"""
+
+# Reference SQL (DuckDB): counts and shares of what cleaning sets apart.
+DATA_QUALITY_REPORT_SQL = _sql("""
+, flagged AS (
+  SELECT l.line_class, l.amount, l.line_id FROM lines l
+), counts AS (
+  SELECT count(*) AS total_lines,
+         count(*) FILTER (WHERE line_class = 'sale') AS sale_lines,
+         count(*) FILTER (WHERE line_class = 'deduction') AS deduction_lines,
+         count(*) FILTER (WHERE line_class = 'excluded') AS excluded_lines,
+         count(*) FILTER (WHERE line_class = 'rejected') AS rejected_lines,
+         count(*) FILTER (WHERE line_class = 'deduction' AND amount = 0) AS zero_lines,
+         count(DISTINCT line_id) AS distinct_ids
+  FROM flagged
+), filled AS (
+  SELECT count(*) AS filled_description_lines FROM classed
+  WHERE line_class = 'sale' AND (description IS NULL OR description = 'NULL')
+)
+SELECT total_lines, sale_lines, deduction_lines, excluded_lines, rejected_lines, zero_lines,
+       filled_description_lines, total_lines - distinct_ids AS repeated_lines,
+       CAST(deduction_lines AS DOUBLE) / total_lines AS deduction_share,
+       CAST(excluded_lines AS DOUBLE) / total_lines AS excluded_share,
+       CAST(rejected_lines AS DOUBLE) / total_lines AS rejected_share,
+       CAST(filled_description_lines AS DOUBLE) / total_lines AS filled_description_share,
+       CAST(total_lines - distinct_ids AS DOUBLE) / total_lines AS repeated_share
+FROM counts, filled
+""")
+
+# Reference SQL (DuckDB): money-transfer lines per store and description.
+MONEY_TRANSFER_SUMMARY_SQL = _sql("""
+SELECT store_number, description, count(*) AS lines, CAST(sum(amount) AS DECIMAL(28,2)) AS amount,
+       CAST(max(amount) AS DECIMAL(18,2)) AS max_amount
+FROM lines WHERE line_class = 'excluded' GROUP BY store_number, description
+""")
+
+# Reference SQL (DuckDB): products whose description was filled from the label.
+FILLED_DESCRIPTIONS_SQL = _sql("""
+SELECT department, upc, name, count(*) AS lines, CAST(sum(amount) AS DECIMAL(28,2)) AS sales
+FROM classed WHERE line_class = 'sale' AND (description IS NULL OR description = 'NULL')
+GROUP BY department, upc, name
+""")
+
+# Reference SQL (DuckDB): with no slice condition, every sale line.
+SLICE_SALE_LINES_SQL = _sql("""
+SELECT line_id, order_id, order_time, store_number, department, register, upc, name, description, amount,
+       day_name, hour_of_day, date_label FROM sales
+""")
+
+# Reference SQL (DuckDB): the column profile of all lines and of deduction lines.
+PROFILE_COLUMNS_SQL = _sql("""
+, sub AS (
+  SELECT 'all' AS subset, * FROM lines
+  UNION ALL SELECT 'deduction', * FROM lines WHERE line_class = 'deduction'
+), long AS (
+  SELECT subset, c.column_name, c.data_type, c.v, c.is_null FROM sub,
+  LATERAL (VALUES
+    ('line_id', 'text', NULL::DOUBLE, line_id IS NULL),
+    ('order_id', 'text', NULL::DOUBLE, order_id IS NULL),
+    ('order_time', 'timestamp', epoch_us(order_time) / 1e6, order_time IS NULL),
+    ('store_number', 'number', CAST(store_number AS DOUBLE), store_number IS NULL),
+    ('department', 'number', CAST(department AS DOUBLE), department IS NULL),
+    ('register', 'number', CAST(register AS DOUBLE), register IS NULL),
+    ('upc', 'text', NULL::DOUBLE, upc IS NULL),
+    ('name', 'text', NULL::DOUBLE, name IS NULL),
+    ('description', 'text', NULL::DOUBLE, description IS NULL),
+    ('amount', 'number', CAST(amount AS DOUBLE), amount IS NULL),
+    ('day_name', 'text', NULL::DOUBLE, day_name IS NULL),
+    ('hour_of_day', 'number', CAST(hour_of_day AS DOUBLE), hour_of_day IS NULL),
+    ('date_label', 'text', NULL::DOUBLE, date_label IS NULL)
+  ) AS c(column_name, data_type, v, is_null)
+)
+SELECT subset, column_name, data_type, count(*) AS n, count(*) FILTER (WHERE is_null) AS n_missing,
+       min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, avg(v) AS mean,
+       quantile_cont(v, 0.75) AS q3, max(v) AS max
+FROM long GROUP BY subset, column_name, data_type
+""")

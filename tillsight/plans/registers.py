@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import cleaning, regression, registers
-from tillsight.plans.common import classed_lines, raw_lines, sale_lines, written
+from tillsight.plans.common import CLASSED_LINES_SQL, classed_lines, raw_lines, sale_lines, written
 
 
 def register_performance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -49,3 +49,76 @@ def register_deductions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def register_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     return regression.register_regression(sale_lines(spark, tables_dir))
+
+
+def _sql(body: str) -> str:
+    return CLASSED_LINES_SQL + body
+
+
+_REGISTER_TOTALS = """
+, totals AS (
+  SELECT register,
+         CAST(sum(amount) FILTER (WHERE line_class = 'sale') AS DECIMAL(28,2)) AS amount,
+         CAST(sum(-amount) FILTER (WHERE line_class = 'deduction') AS DECIMAL(28,2)) AS deduction,
+         count(*) FILTER (WHERE line_class = 'sale') AS sale_lines,
+         count(*) FILTER (WHERE line_class = 'deduction') AS deduction_lines
+  FROM lines WHERE line_class IN ('sale', 'deduction') GROUP BY register
+), perf AS (
+  SELECT register, amount, deduction,
+         CASE WHEN amount <> 0 THEN CAST(deduction AS DOUBLE) / CAST(amount AS DOUBLE) END AS error_rate
+  FROM totals WHERE sale_lines > 0 AND deduction_lines > 0
+), ranked AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY error_rate DESC NULLS LAST, register ASC NULLS LAST) AS INTEGER) AS rank
+  FROM perf
+)
+"""
+
+# Reference SQL (DuckDB): registers with sales and deductions ranked by error rate.
+REGISTER_PERFORMANCE_SQL = _sql(_REGISTER_TOTALS + "SELECT register, amount, deduction, error_rate, rank FROM ranked")
+
+# Reference SQL (DuckDB): the full register ranking.
+SORT_REGISTERS_SQL = _sql(_REGISTER_TOTALS + "SELECT rank, register, amount, deduction, error_rate FROM ranked")
+
+# Reference SQL (DuckDB): the five worst registers.
+TOP_REGISTERS_SQL = _sql(
+    _REGISTER_TOTALS + "SELECT rank, register, amount, deduction, error_rate FROM ranked WHERE rank <= 5"
+)
+
+# Reference SQL (DuckDB): register performance keeping stores apart.
+STORE_REGISTER_PERFORMANCE_SQL = _sql("""
+, totals AS (
+  SELECT store_number, register,
+         CAST(sum(amount) FILTER (WHERE line_class = 'sale') AS DECIMAL(28,2)) AS amount,
+         CAST(sum(-amount) FILTER (WHERE line_class = 'deduction') AS DECIMAL(28,2)) AS deduction,
+         count(*) FILTER (WHERE line_class = 'sale') AS sale_lines,
+         count(*) FILTER (WHERE line_class = 'deduction') AS deduction_lines
+  FROM lines WHERE line_class IN ('sale', 'deduction') GROUP BY store_number, register
+), perf AS (
+  SELECT store_number, register, amount, deduction,
+         CASE WHEN amount <> 0 THEN CAST(deduction AS DOUBLE) / CAST(amount AS DOUBLE) END AS error_rate
+  FROM totals WHERE sale_lines > 0 AND deduction_lines > 0
+)
+SELECT *, CAST(row_number() OVER (ORDER BY error_rate DESC NULLS LAST, store_number ASC NULLS LAST,
+                                  register ASC NULLS LAST) AS INTEGER) AS rank
+FROM perf
+""")
+
+# Reference SQL (DuckDB): registers with deductions and no sales.
+RETURN_ONLY_REGISTERS_SQL = _sql("""
+SELECT register, CAST(sum(-amount) FILTER (WHERE line_class = 'deduction') AS DECIMAL(28,2)) AS deduction,
+       count(*) FILTER (WHERE line_class = 'deduction') AS deduction_lines
+FROM lines WHERE line_class IN ('sale', 'deduction') GROUP BY register
+HAVING count(*) FILTER (WHERE line_class = 'sale') = 0
+""")
+
+# Reference SQL (DuckDB): sale amount and lines per register number.
+REGISTER_SALES_SQL = _sql("""
+SELECT register, CAST(sum(amount) AS DECIMAL(28,2)) AS amount, count(*) AS lines FROM sales GROUP BY register
+""")
+
+# Reference SQL (DuckDB): deductions, lines and zero lines per register number.
+REGISTER_DEDUCTIONS_SQL = _sql("""
+SELECT register, CAST(sum(-amount) AS DECIMAL(28,2)) AS deduction, count(*) AS lines,
+       count(*) FILTER (WHERE amount = 0) AS zero_lines
+FROM lines WHERE line_class = 'deduction' GROUP BY register
+""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import smoothing, trends
-from tillsight.plans.common import sale_lines, written
+from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines, written
 
 
 def store_hourly_trend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -40,3 +40,105 @@ def hour_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def busiest_hours(spark: SparkSession, tables_dir: str, width: int = 3) -> DataFrame:
     return trends.busiest_hours(trends.hourly_trend(sale_lines(spark, tables_dir)), width)
+
+
+# Reference SQL (DuckDB): the hourly trend of sale lines per store, weekday and hour.
+STORE_HOURLY_TREND_SQL = (
+    CLASSED_LINES_SQL
+    + """
+SELECT store_number, day_name, hour_of_day,
+       count(DISTINCT order_id) AS unique_bills,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS sales,
+       count(upc) AS products,
+       CASE WHEN count(DISTINCT order_id) <> 0
+            THEN CAST(sum(amount) AS DOUBLE) / count(DISTINCT order_id) END AS bill_value
+FROM sales GROUP BY ALL
+"""
+)
+
+# Reference SQL (DuckDB): the hourly trend keyed by UTC calendar date.
+CALENDAR_HOURLY_TREND_SQL = (
+    CLASSED_LINES_SQL
+    + """
+SELECT store_number, CAST(order_time AS DATE) AS sale_date, hour_of_day,
+       count(DISTINCT order_id) AS unique_bills,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS sales,
+       count(upc) AS products,
+       CASE WHEN count(DISTINCT order_id) <> 0
+            THEN CAST(sum(amount) AS DOUBLE) / count(DISTINCT order_id) END AS bill_value
+FROM sales GROUP BY ALL
+"""
+)
+
+# Reference SQL (DuckDB): sales, bills and lines per store, weekday, hour and department.
+DEPARTMENT_HOURLY_TREND_SQL = (
+    CLASSED_LINES_SQL
+    + """
+SELECT store_number, day_name, hour_of_day, department,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS sales,
+       count(DISTINCT order_id) AS unique_bills,
+       count(*) AS lines
+FROM sales GROUP BY ALL
+"""
+)
+
+# Reference SQL (DuckDB): the hourly trend in long form, one row per metric.
+HOURLY_SERIES_SQL = (
+    CLASSED_LINES_SQL
+    + """
+, trend AS (
+  SELECT store_number, day_name, hour_of_day,
+         CAST(count(DISTINCT order_id) AS DOUBLE) AS unique_bills,
+         CAST(sum(amount) AS DOUBLE) AS sales,
+         CAST(count(upc) AS DOUBLE) AS products
+  FROM sales
+  WHERE store_number IS NOT NULL AND day_name IS NOT NULL AND hour_of_day IS NOT NULL
+  GROUP BY ALL
+)
+SELECT store_number, day_name, hour_of_day, 'sales' AS metric, sales AS value FROM trend
+UNION ALL SELECT store_number, day_name, hour_of_day, 'unique_bills', unique_bills FROM trend
+UNION ALL SELECT store_number, day_name, hour_of_day, 'products', products FROM trend
+"""
+)
+
+# Reference SQL (DuckDB): every hour from each store's first to last hour with sales.
+HOUR_RANGE_SQL = (
+    CLASSED_LINES_SQL
+    + """
+, bounds AS (
+  SELECT store_number, min(hour_of_day) AS lo, max(hour_of_day) AS hi
+  FROM sales WHERE store_number IS NOT NULL AND hour_of_day IS NOT NULL GROUP BY store_number
+)
+SELECT store_number, CAST(h AS INTEGER) AS hour_of_day
+FROM bounds, LATERAL (SELECT unnest(range(lo, hi + 1)) AS h)
+"""
+)
+
+# Reference SQL (DuckDB): the best run of three consecutive hours per store and weekday.
+BUSIEST_HOURS_SQL = (
+    CLASSED_LINES_SQL
+    + """
+, trend AS (
+  SELECT store_number, day_name, hour_of_day, sum(amount) AS sales
+  FROM sales
+  WHERE store_number IS NOT NULL AND day_name IS NOT NULL AND hour_of_day IS NOT NULL
+  GROUP BY ALL
+), runs AS (
+  SELECT s.store_number, s.day_name, s.hour_of_day AS start_hour,
+         (SELECT sum(t.sales) FROM trend t
+          WHERE t.store_number = s.store_number AND t.day_name = s.day_name
+            AND t.hour_of_day >= s.hour_of_day AND t.hour_of_day < s.hour_of_day + 3) AS window_sales,
+         (SELECT sum(t.sales) FROM trend t
+          WHERE t.store_number = s.store_number AND t.day_name = s.day_name) AS day_sales
+  FROM trend s
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY store_number, day_name
+                               ORDER BY window_sales DESC, start_hour) AS pick
+  FROM runs
+)
+SELECT store_number, day_name, start_hour, CAST(start_hour + 3 AS INTEGER) AS end_hour,
+       CAST(window_sales AS DECIMAL(28,2)) AS window_sales,
+       CAST(window_sales AS DOUBLE) / CAST(day_sales AS DOUBLE) AS day_share
+FROM ranked WHERE pick = 1
+"""
+)
