@@ -89,6 +89,14 @@ def pair_rules(
     keys = list(keys)
     _, frequent = frequent_items(items, keys, min_support)
     pairs = frequent_pairs(items, frequent, keys, min_support)
+    return directed_rules(pairs, frequent.select(*keys, "item", "item_count"), keys, min_confidence)
+
+
+def directed_rules(pairs: DataFrame, item_counts: DataFrame, keys: Sequence[str], min_confidence: float) -> DataFrame:
+    """Both rules of each counted pair (``item_a, item_b, pair_count, n_bills``), with
+    the measures, keeping those meeting ``min_confidence``. ``item_counts`` holds
+    ``item, item_count`` for at least every item of the pairs."""
+    keys = list(keys)
     directed = pairs.select(
         *keys,
         "pair_count",
@@ -100,9 +108,8 @@ def pair_rules(
             )
         ).alias("r"),
     ).select(*keys, "r.lhs", "r.rhs", "pair_count", "n_bills")
-    counts = frequent.select(*keys, "item", "item_count")
-    lhs_counts = counts.select(*keys, F.col("item").alias("lhs"), F.col("item_count").alias("n_lhs"))
-    rhs_counts = counts.select(*keys, F.col("item").alias("rhs"), F.col("item_count").alias("n_rhs"))
+    lhs_counts = item_counts.select(*keys, F.col("item").alias("lhs"), F.col("item_count").alias("n_lhs"))
+    rhs_counts = item_counts.select(*keys, F.col("item").alias("rhs"), F.col("item_count").alias("n_rhs"))
     joined = directed.join(lhs_counts, [*keys, "lhs"]).join(rhs_counts, [*keys, "rhs"])
     n = F.col("n_bills").cast("double")
     nab = F.col("pair_count").cast("double")

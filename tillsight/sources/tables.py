@@ -52,3 +52,19 @@ def read_receipt_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_basket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BASKET_EXPORT)
+
+
+def read_stream(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Table ``name`` as a stream of the files that land in it.
+
+    A table stored as one ``<name>.parquet`` file is streamed from its folder with a file
+    name filter, since the stream source watches folders.
+    """
+    schema = read_table(spark, tables_dir, name).schema
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    path = table_path(tables_dir, name)
+    if path.endswith(".parquet") and not os.path.isdir(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
