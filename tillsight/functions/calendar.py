@@ -23,8 +23,13 @@ def utc_date(ms: Column) -> Column:
 
 
 def weekday_name(ms: Column) -> Column:
-    """Full English weekday name (``Friday``), not the short form ``dayname`` gives."""
-    return F.date_format(utc_date(ms), "EEEE")
+    """Full English weekday name (``Friday``), not the short form ``dayname`` gives.
+
+    Taken from the epoch day by arithmetic: 1970-01-01 was a Thursday, index 3 of the
+    Monday-first list."""
+    day = F.floor(ms / F.lit(MS_PER_DAY))
+    names = F.array(*[F.lit(d) for d in WEEKDAYS])
+    return F.when(ms.isNotNull(), F.element_at(names, (F.pmod(day + 3, F.lit(7)) + 1).cast("int")))
 
 
 def hour_of_day(ms: Column) -> Column:

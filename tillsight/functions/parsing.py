@@ -41,16 +41,18 @@ def exact_number(c: Column) -> Column:
 
 def whole_int(c: Column) -> Column:
     """A number that is whole and fits an int; anything else is null (``95.0`` is 95,
-    ``95.5`` is null)."""
-    d = exact_number(c)
-    return F.when(
-        (d == F.floor(d)) & d.between(F.lit(INT_MIN), F.lit(INT_MAX)), d.cast("int")
-    )
+    ``95.5`` is null). Plain integer text takes a fast path; only other text is parsed
+    as an exact decimal."""
+    t = F.trim(c)
+    d = t.try_cast(EXACT_NUMBER)
+    exact = F.when((d == F.floor(d)) & d.between(F.lit(INT_MIN), F.lit(INT_MAX)), d.cast("int"))
+    return F.coalesce(t.try_cast("int"), exact)
 
 
 def whole_long(c: Column) -> Column:
-    d = exact_number(c)
-    return F.when(d == F.floor(d), d.try_cast("long"))
+    t = F.trim(c)
+    d = t.try_cast(EXACT_NUMBER)
+    return F.coalesce(t.try_cast("long"), F.when(d == F.floor(d), d.try_cast("long")))
 
 
 def money(c: Column) -> Column:

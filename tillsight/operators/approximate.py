@@ -84,6 +84,7 @@ def approx_frequent_pairs(items: DataFrame, min_support: float = baskets.MIN_SUP
     pairs are counted exactly within the sample; the sample is all bills until there
     are more than about 3.6e8 of them at the default support.
     """
+    items = baskets.materialized(items)
     n_bills = items.select(F.countDistinct("trans_id")).scalar()
     needed = 36.0 / (0.01 * min_support)
     rate = F.when(n_bills <= F.lit(needed), F.lit(1.0)).otherwise(F.lit(needed) / n_bills)

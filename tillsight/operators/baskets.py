@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators import ranking
+from tillsight.session import ensure_checkpoint_dir
 
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.05
@@ -41,6 +42,16 @@ def bill_items(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def materialized(items: DataFrame) -> DataFrame:
+    """Write the distinct bill items once to the shared checkpoint folder.
+
+    Mining reads them several times (bill count, item counts, pair join); reading a
+    checkpoint avoids repeating the scan, cleaning and de-duplication for each, and the
+    cut lineage survives lost executors."""
+    ensure_checkpoint_dir(items.sparkSession)
+    return items.checkpoint(eager=True)
+
+
 def _support(count: str, n: str = "n_bills"):
     return F.col(count).cast("double") / F.col(n).cast("double")
 
@@ -87,6 +98,7 @@ def pair_rules(
     reverse tie exactly.
     """
     keys = list(keys)
+    items = materialized(items)
     _, frequent = frequent_items(items, keys, min_support)
     pairs = frequent_pairs(items, frequent, keys, min_support)
     return directed_rules(pairs, frequent.select(*keys, "item", "item_count"), keys, min_confidence)
@@ -151,6 +163,7 @@ def labelled_rules(rules: DataFrame) -> DataFrame:
 
 def itemsets(items: DataFrame, min_support: float = MIN_SUPPORT) -> DataFrame:
     """Frequent single items and pairs: sorted ``items``, ``bill_count`` and ``support``."""
+    items = materialized(items)
     _, frequent = frequent_items(items, [], min_support)
     singles = frequent.select(F.array("item").alias("items"), F.col("item_count").alias("bill_count"), "n_bills")
     pairs = frequent_pairs(items, frequent, [], min_support).select(

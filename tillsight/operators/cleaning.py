@@ -87,29 +87,37 @@ def clean_lines(raw: DataFrame, keep_extra: bool = True) -> DataFrame:
 
     Missing known columns are null. With ``keep_extra`` the columns the job does not
     know are appended unchanged, after ``line_class``.
+
+    Each field is parsed once, in a first projection; the derived columns read the
+    parsed values, so the optimizer keeps the two projections apart rather than
+    repeating the parses.
     """
-    ms = parsing.epoch_ms(_raw(raw, "order_time"))
-    amount = parsing.money(_raw(raw, "amount"))
-    department = parsing.whole_int(_raw(raw, "department"))
-    cls = line_class(amount, department)
-    description = parsing.missing_text(_raw(raw, "description"))
-    name = parsing.missing_text(_raw(raw, "name"))
-    filled = F.when(
-        (cls == F.lit(SALE)) & (description.isNull() | (description == F.lit(NULL_DESCRIPTION))), name
-    ).otherwise(description)
     known = set(TYPED_COLUMNS) | {"line_class"}
     extra = [c for c in raw.columns if c not in known] if keep_extra else []
-    return raw.select(
-        parsing.missing_text(_raw(raw, "line_id")).alias("line_id"),
-        parsing.missing_text(_raw(raw, "order_id")).alias("order_id"),
+    parsed = raw.select(
+        *[parsing.missing_text(_raw(raw, c)).alias(c) for c in TEXT_COLUMNS],
+        parsing.epoch_ms(_raw(raw, "order_time")).alias("__ms"),
+        *[parsing.whole_int(_raw(raw, c)).alias(c) for c in INT_COLUMNS],
+        parsing.money(_raw(raw, "amount")).alias("amount"),
+        *[F.col(c) for c in extra],
+    )
+    ms = F.col("__ms")
+    cls = line_class(F.col("amount"), F.col("department"))
+    description = F.col("description")
+    filled = F.when(
+        (cls == F.lit(SALE)) & (description.isNull() | (description == F.lit(NULL_DESCRIPTION))), F.col("name")
+    ).otherwise(description)
+    return parsed.select(
+        "line_id",
+        "order_id",
         F.timestamp_millis(ms).alias("order_time"),
-        parsing.whole_int(_raw(raw, "store_number")).alias("store_number"),
-        department.alias("department"),
-        parsing.whole_int(_raw(raw, "register")).alias("register"),
-        parsing.missing_text(_raw(raw, "upc")).alias("upc"),
-        name.alias("name"),
+        "store_number",
+        "department",
+        "register",
+        "upc",
+        "name",
         filled.alias("description"),
-        amount.alias("amount"),
+        "amount",
         calendar.weekday_name(ms).alias("day_name"),
         calendar.hour_of_day(ms).alias("hour_of_day"),
         calendar.date_label(ms).alias("date_label"),

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning
-from tillsight.operators.quantiles import exact_quantiles
+from tillsight.operators.quantiles import quantiles_of_counts
+from tillsight.session import ensure_checkpoint_dir
 
 # How each typed column is profiled.
 NUMBER_COLUMNS = ("store_number", "department", "register", "amount", "hour_of_day")
@@ -35,59 +36,66 @@ def _as_double(column: str):
 
 def profile_columns(classed: DataFrame, columns=cleaning.TYPED_COLUMNS) -> DataFrame:
     """Per subset (``all`` lines and ``deduction`` lines) and column: rows, nulls, and for
-    number and time columns the minimum, quartiles, mean and maximum as doubles."""
+    number and time columns the minimum, quartiles, mean and maximum as doubles.
+
+    The lines are read once: every (subset, column, value) is counted in one
+    aggregation, and that table of distinct values, much smaller than the lines, is
+    checkpointed and serves both the plain statistics and the exact quartiles.
+    """
     columns = list(columns)
     measured = [c for c in columns if _data_type(c) != "text"]
     subsets = F.array_compact(
         F.array(F.lit("all"), F.when(F.col("line_class") == F.lit(cleaning.DEDUCTION), F.lit("deduction")))
     )
-    rows = classed.select(
-        F.explode(subsets).alias("subset"),
-        *[_as_double(c) if c in measured else F.col(c) for c in columns],
-    )
-    aggs = [F.count(F.lit(1)).alias("n")]
-    for c in columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"{c}__missing"))
-        if c in measured:
-            aggs += [
-                F.min(c).alias(f"{c}__min"),
-                F.max(c).alias(f"{c}__max"),
-                F.avg(c).alias(f"{c}__mean"),
-            ]
-    per_subset = rows.groupBy("subset").agg(*aggs)
     null_double = F.lit(None).cast("double")
-    stacked = per_subset.select(
-        "subset",
-        "n",
-        F.explode(
-            F.array(
-                *[
-                    F.struct(
-                        F.lit(c).alias("column_name"),
-                        F.lit(_data_type(c)).alias("data_type"),
-                        F.col(f"{c}__missing").alias("n_missing"),
-                        (F.col(f"{c}__min") if c in measured else null_double).alias("min"),
-                        (F.col(f"{c}__mean") if c in measured else null_double).alias("mean"),
-                        (F.col(f"{c}__max") if c in measured else null_double).alias("max"),
-                    )
-                    for c in columns
-                ]
+    entries = F.array(
+        *[
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.lit(_data_type(c)).alias("data_type"),
+                F.col(c).isNull().alias("missing"),
+                (_as_double(c) if c in measured else null_double).alias("v"),
             )
-        ).alias("s"),
-    ).select("subset", "s.column_name", "s.data_type", "n", "s.n_missing", "s.min", "s.mean", "s.max")
-
-    long_values = rows.select(
-        "subset",
-        F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("v")) for c in measured])).alias("m"),
-    ).select("subset", "m.column_name", "m.v")
-    q = exact_quantiles(long_values, ["subset", "column_name"], "v", QUARTILES)
+            for c in columns
+        ]
+    )
+    per_subset = classed.select(F.explode(subsets).alias("subset"), entries.alias("entries"))
+    long_values = per_subset.select("subset", F.explode("entries").alias("e")).select(
+        "subset", "e.column_name", "e.data_type", "e.missing", "e.v"
+    )
+    ensure_checkpoint_dir(classed.sparkSession)
+    counts = (
+        long_values.groupBy("subset", "column_name", "data_type", "missing", "v")
+        .agg(F.count(F.lit(1)).alias("w"))
+        .checkpoint(eager=True)
+    )
+    w = F.col("w")
+    valued = F.col("v").isNotNull()
+    stats = counts.groupBy("subset", "column_name", "data_type").agg(
+        F.sum(w).alias("n"),
+        F.coalesce(F.sum(F.when(F.col("missing"), w)), F.lit(0)).alias("n_missing"),
+        F.min("v").alias("min"),
+        F.max("v").alias("max"),
+        (F.sum(F.col("v") * w) / F.sum(F.when(valued, w))).alias("mean"),
+    )
+    q = quantiles_of_counts(counts.select("subset", "column_name", "v", "w"), ["subset", "column_name"], QUARTILES)
     wide_q = q.groupBy("subset", "column_name").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
     )
-    return stacked.join(wide_q, ["subset", "column_name"], "left").select(
-        "subset", "column_name", "data_type", "n", "n_missing", "min", "q1", "median", "mean", "q3", "max"
+    return stats.join(wide_q, ["subset", "column_name"], "left").select(
+        "subset",
+        "column_name",
+        "data_type",
+        F.col("n").cast("long").alias("n"),
+        F.col("n_missing").cast("long").alias("n_missing"),
+        "min",
+        "q1",
+        "median",
+        "mean",
+        "q3",
+        "max",
     )
 
 

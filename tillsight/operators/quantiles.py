@@ -59,6 +59,13 @@ def exact_quantiles(df: DataFrame, group: Sequence[str], value: str, probs: Sequ
     group = list(group)
     vals = df.select(*[F.col(g) for g in group], F.col(value).cast("double").alias("v")).filter(F.col("v").isNotNull())
     counts = vals.groupBy(*group, "v").agg(F.count(F.lit(1)).alias("w"))
+    return quantiles_of_counts(counts, group, probs)
+
+
+def quantiles_of_counts(counts: DataFrame, group: Sequence[str], probs: Sequence[float]) -> DataFrame:
+    """As ``exact_quantiles``, from distinct values ``v`` with their counts ``w``."""
+    group = list(group)
+    counts = counts.filter(F.col("v").isNotNull())
     ordered = running_sum(counts, [*[F.asc(g) for g in group], F.asc("v")], "w", "cum")
     # One row per group: its size and the global position just before its first value.
     sizes = ordered.groupBy(*group).agg(F.sum("w").alias("n"), F.min(F.col("cum") - F.col("w")).alias("start"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.distributions import t_p_value
 from tillsight.operators.quantiles import exact_quantiles
+from tillsight.session import ensure_checkpoint_dir
 
 RESIDUAL_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
@@ -20,8 +21,13 @@ def least_squares(points: DataFrame, y: str = "y", x: str = "x") -> DataFrame:
     """One row: ``n``, coefficients, R squared, standard errors, t and p values, the F
     statistic and residual quartiles. Inference is null when n < 3 or x is constant;
     the coefficients are null when n < 2 or x is constant."""
-    pts = points.select(F.col(y).cast("double").alias("y"), F.col(x).cast("double").alias("x")).filter(
-        F.col("y").isNotNull() & F.col("x").isNotNull()
+    ensure_checkpoint_dir(points.sparkSession)
+    # The points are read by the sums, both coefficients and the residuals; one
+    # checkpoint spares recomputing them for each.
+    pts = (
+        points.select(F.col(y).cast("double").alias("y"), F.col(x).cast("double").alias("x"))
+        .filter(F.col("y").isNotNull() & F.col("x").isNotNull())
+        .checkpoint(eager=True)
     )
     sums = pts.agg(
         F.count(F.lit(1)).alias("n"),
