@@ -197,3 +197,34 @@ def test_golden_register_rows(spark):
     assert [r["register"] for r in perf] == [g[0] for g in golden]
     for r, g in zip(perf, golden):
         assert math.isclose(round(r["error_rate"], 7), g[3], abs_tol=1e-9)
+
+
+def test_calendar_parts_on_a_local_wall_clock(raw):
+    from datetime import datetime, timezone
+    from zoneinfo import ZoneInfo
+
+    zone = ZoneInfo("America/Chicago")
+    local = cleaning.clean_lines(raw, tz="America/Chicago").filter(F.col("order_time").isNotNull())
+    rows = local.select(F.unix_millis("order_time").alias("ms"), "day_name", "hour_of_day", "date_label").collect()
+    assert rows
+    for r in rows:
+        wall = datetime.fromtimestamp(r["ms"] / 1000, tz=timezone.utc).astimezone(zone)
+        assert r["day_name"] == wall.strftime("%A")
+        assert r["hour_of_day"] == wall.hour
+        assert r["date_label"] == wall.strftime("%d/%m/%Y")
+    # The instant itself does not move.
+    utc = cleaning.clean_lines(raw).filter(F.col("order_time").isNotNull())
+    assert local.select("line_id", "order_time").exceptAll(utc.select("line_id", "order_time")).count() == 0
+
+
+def test_regression_on_chosen_columns(sales):
+    import numpy as np
+
+    totals = regression.register_totals(sales).collect()
+    x = np.array([r["sales"] for r in totals])
+    y = np.array([float(r["sale_lines"]) for r in totals])
+    slope, intercept = np.polyfit(x, y, 1)
+    row = regression.register_regression(sales, y="sale_lines", x="sales").first()
+    assert row["n"] == len(totals)
+    assert row["slope"] == pytest.approx(slope)
+    assert row["intercept"] == pytest.approx(intercept)

@@ -42,6 +42,15 @@ def date_label(ms: Column) -> Column:
     return F.date_format(utc_date(ms), "dd/MM/yyyy")
 
 
+def local_ms(ms: Column, tz: str | None) -> Column:
+    """Epoch milliseconds shifted to the wall clock of zone ``tz`` (an IANA name such as
+    ``America/Chicago``), so the calendar parts above give local weekday, hour and date.
+    Without ``tz`` the milliseconds are returned unchanged (UTC)."""
+    if not tz:
+        return ms
+    return F.unix_millis(F.from_utc_timestamp(F.timestamp_millis(ms.cast("long")), F.lit(tz)))
+
+
 def hour_start(ms: Column) -> Column:
     """The timestamp truncated to its UTC clock hour."""
     return F.timestamp_millis((F.floor(ms / F.lit(MS_PER_HOUR)) * F.lit(MS_PER_HOUR)).cast("long"))

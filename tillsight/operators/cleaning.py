@@ -82,11 +82,13 @@ def line_class(amount: Column, department: Column) -> Column:
     )
 
 
-def clean_lines(raw: DataFrame, keep_extra: bool = True) -> DataFrame:
+def clean_lines(raw: DataFrame, keep_extra: bool = True, tz: str | None = None) -> DataFrame:
     """Type, derive and class raw text lines, binding columns by name.
 
     Missing known columns are null. With ``keep_extra`` the columns the job does not
-    know are appended unchanged, after ``line_class``.
+    know are appended unchanged, after ``line_class``. ``day_name``, ``hour_of_day`` and
+    ``date_label`` are taken in UTC, or on the wall clock of zone ``tz`` when given;
+    ``order_time`` stays the instant.
 
     Each field is parsed once, in a first projection; the derived columns read the
     parsed values, so the optimizer keeps the two projections apart rather than
@@ -102,6 +104,7 @@ def clean_lines(raw: DataFrame, keep_extra: bool = True) -> DataFrame:
         *[F.col(c) for c in extra],
     )
     ms = F.col("__ms")
+    local = calendar.local_ms(ms, tz)
     cls = line_class(F.col("amount"), F.col("department"))
     description = F.col("description")
     filled = F.when(
@@ -118,9 +121,9 @@ def clean_lines(raw: DataFrame, keep_extra: bool = True) -> DataFrame:
         "name",
         filled.alias("description"),
         "amount",
-        calendar.weekday_name(ms).alias("day_name"),
-        calendar.hour_of_day(ms).alias("hour_of_day"),
-        calendar.date_label(ms).alias("date_label"),
+        calendar.weekday_name(local).alias("day_name"),
+        calendar.hour_of_day(local).alias("hour_of_day"),
+        calendar.date_label(local).alias("date_label"),
         cls.alias("line_class"),
         *[F.col(c) for c in extra],
     )
@@ -130,9 +133,9 @@ def lines_of_class(classed: DataFrame, *classes: str) -> DataFrame:
     return classed.filter(F.col("line_class").isin(*classes))
 
 
-def sale_lines(raw: DataFrame) -> DataFrame:
+def sale_lines(raw: DataFrame, tz: str | None = None) -> DataFrame:
     """Typed sale lines (without ``line_class``): the input of every sales report."""
-    return lines_of_class(clean_lines(raw, keep_extra=False), SALE).drop("line_class")
+    return lines_of_class(clean_lines(raw, keep_extra=False, tz=tz), SALE).drop("line_class")
 
 
 def deduction_lines(raw: DataFrame) -> DataFrame:

@@ -102,12 +102,19 @@ def least_squares(points: DataFrame, y: str = "y", x: str = "x") -> DataFrame:
     )
 
 
-def register_regression(sales: DataFrame) -> DataFrame:
-    """Register number regressed on the register's total sales (stores merged)."""
-    points = (
-        sales.filter(F.col("register").isNotNull())
-        .groupBy("register")
-        .agg(F.sum("amount").cast("double").alias("x"))
-        .select(F.col("register").cast("double").alias("y"), "x")
+def register_totals(sales: DataFrame, keys=("register",)) -> DataFrame:
+    """One row per register (per ``keys``) with a known number: ``sales`` (total amount,
+    as double) and ``sale_lines``."""
+    keys = list(keys)
+    known = F.col("register").isNotNull()
+    return sales.filter(known).groupBy(*keys).agg(
+        F.sum("amount").cast("double").alias("sales"),
+        F.count(F.lit(1)).alias("sale_lines"),
     )
-    return least_squares(points)
+
+
+def register_regression(sales: DataFrame, y: str = "register", x: str = "sales", keys=("register",)) -> DataFrame:
+    """``y`` regressed on ``x`` over the per-register totals (``register``, ``sales``,
+    ``sale_lines``). The default fits the register number on the register's total sales,
+    with registers of equal number merged across stores."""
+    return least_squares(register_totals(sales, keys), y=y, x=x)

@@ -12,12 +12,14 @@ def raw_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tables.read_receipt_lines(spark, tables_dir)
 
 
-def classed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.clean_lines(raw_lines(spark, tables_dir), keep_extra=False)
+def classed_lines(spark: SparkSession, tables_dir: str, tz: str | None = None) -> DataFrame:
+    """Every line typed and classed; calendar parts in UTC or in zone ``tz``."""
+    return cleaning.clean_lines(raw_lines(spark, tables_dir), keep_extra=False, tz=tz)
 
 
-def sale_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return cleaning.sale_lines(raw_lines(spark, tables_dir))
+def sale_lines(spark: SparkSession, tables_dir: str, tz: str | None = None) -> DataFrame:
+    """Typed sale lines; calendar parts in UTC or in zone ``tz``."""
+    return cleaning.sale_lines(raw_lines(spark, tables_dir), tz=tz)
 
 
 def written(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -> DataFrame:

@@ -16,15 +16,17 @@ from tillsight.sources import receipt_files, tables
 INGEST_COLUMNS = ("file_id", "line_no") + cleaning.CLASSED_COLUMNS + ("till_version",)
 
 
-def clean_receipt_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def clean_receipt_lines(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, tz: str | None = None
+) -> DataFrame:
     """Every raw line typed, derived and classed (repeats stay).
 
     With ``out_dir`` the sale, deduction and excluded lines are written as tables, the
     rejected raw lines go to a quarantine table, and the classed lines are returned as
-    read back from those tables.
+    read back from those tables. Calendar parts are in UTC, or in zone ``tz``.
     """
     raw = raw_lines(spark, tables_dir)
-    classed = cleaning.clean_lines(raw, keep_extra=True)
+    classed = cleaning.clean_lines(raw, keep_extra=True, tz=tz)
     if out_dir is None:
         return classed.select(*cleaning.CLASSED_COLUMNS)
     paths = cleaning.write_line_classes(classed, raw, out_dir)

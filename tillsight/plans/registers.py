@@ -47,8 +47,11 @@ def register_deductions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registers.register_deductions(cleaning.deduction_lines(raw_lines(spark, tables_dir)))
 
 
-def register_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return regression.register_regression(sale_lines(spark, tables_dir))
+def register_regression(
+    spark: SparkSession, tables_dir: str, y: str = "register", x: str = "sales", keys=("register",)
+) -> DataFrame:
+    """Least squares of ``y`` on ``x`` over per-register totals, with inference."""
+    return regression.register_regression(sale_lines(spark, tables_dir), y=y, x=x, keys=keys)
 
 
 def _sql(body: str) -> str:

@@ -8,22 +8,25 @@ from tillsight.operators import smoothing, trends
 from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines, written
 
 
-def store_hourly_trend(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Bills, sales, products and average bill per store, weekday and hour of day."""
-    trend = trends.hourly_trend(sale_lines(spark, tables_dir))
+def store_hourly_trend(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, tz: str | None = None
+) -> DataFrame:
+    """Bills, sales, products and average bill per store, weekday and hour of day (UTC,
+    or the wall clock of zone ``tz``)."""
+    trend = trends.hourly_trend(sale_lines(spark, tables_dir, tz))
     return written(spark, trend, out_dir, "store_hourly_trend")
 
 
-def calendar_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.calendar_hourly_trend(sale_lines(spark, tables_dir))
+def calendar_hourly_trend(spark: SparkSession, tables_dir: str, tz: str | None = None) -> DataFrame:
+    return trends.calendar_hourly_trend(sale_lines(spark, tables_dir, tz))
 
 
-def department_hourly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.department_hourly_trend(sale_lines(spark, tables_dir))
+def department_hourly_trend(spark: SparkSession, tables_dir: str, tz: str | None = None) -> DataFrame:
+    return trends.department_hourly_trend(sale_lines(spark, tables_dir, tz))
 
 
-def hourly_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return trends.hourly_series(trends.hourly_trend(sale_lines(spark, tables_dir)))
+def hourly_series(spark: SparkSession, tables_dir: str, tz: str | None = None) -> DataFrame:
+    return trends.hourly_series(trends.hourly_trend(sale_lines(spark, tables_dir, tz)))
 
 
 def smoothed_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
