@@ -153,7 +153,12 @@ def compare_top_sets(
     department summary of all slices is computed in one pass.
     """
     tags = F.array(*[F.when(spec.condition(), F.lit(label)) for label, spec in slices])
-    tagged = sales.select("department", "order_id", "amount", F.explode(F.array_compact(tags)).alias("slice"))
+    # The outer explode and a null filter drop untagged entries without a lambda, so the
+    # scan stage stays in generated code and no inferred filter recomputes the tags.
+    tagged = (
+        sales.select("department", "order_id", "amount", F.explode_outer(tags).alias("slice"))
+        .filter(F.col("slice").isNotNull())
+    )
     summary = tagged.groupBy("slice", "department").agg(F.sum("amount").alias("sales"))
     leaders = ranking.top_k_per_group(summary, ("slice",), [F.desc("sales"), F.asc("department")], k)
     ranks = [F.max(F.when(F.col("slice") == label, F.col("rank"))).alias(f"{label}_rank") for label, _ in slices]

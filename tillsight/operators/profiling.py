@@ -11,12 +11,14 @@ from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning
 from tillsight.operators.quantiles import quantiles_of_counts
-from tillsight.session import ensure_checkpoint_dir
+from tillsight.session import write_and_read
 
 # How each typed column is profiled.
 NUMBER_COLUMNS = ("store_number", "department", "register", "amount", "hour_of_day")
 TIME_COLUMNS = ("order_time",)
 QUARTILES = (0.25, 0.5, 0.75)
+# Subsets of lines profiled, by position: every line, then deductions only.
+SUBSETS = ("all", "deduction")
 
 
 def _data_type(column: str) -> str:
@@ -38,53 +40,95 @@ def profile_columns(classed: DataFrame, columns=cleaning.TYPED_COLUMNS) -> DataF
     """Per subset (``all`` lines and ``deduction`` lines) and column: rows, nulls, and for
     number and time columns the minimum, quartiles, mean and maximum as doubles.
 
-    The lines are read once: every (subset, column, value) is counted in one
-    aggregation, and that table of distinct values, much smaller than the lines, is
-    checkpointed and serves both the plain statistics and the exact quartiles.
+    The lines are read once. Each line becomes one (subset, position, value) row per
+    number or time column, plus one row holding its null pattern: a bitmask of which
+    text columns are missing, since text columns only need their null counts. These
+    rows are counted in one aggregation with integer keys and flat double values, so the
+    explode and the map-side partial count stay in generated code. The table of distinct
+    values, much smaller than the lines, is written once and serves the plain statistics,
+    the null counts and the exact quartiles.
     """
     columns = list(columns)
+    spark = classed.sparkSession
     measured = [c for c in columns if _data_type(c) != "text"]
-    subsets = F.array_compact(
-        F.array(F.lit("all"), F.when(F.col("line_class") == F.lit(cleaning.DEDUCTION), F.lit("deduction")))
+    text = [c for c in columns if _data_type(c) == "text"]
+    pattern_id = len(measured)
+    # A line is counted in subset 0 (all lines) and, if it is a deduction, in subset 1.
+    # A plain CASE rather than a lambda keeps the scan stage in generated code.
+    subset_ids = F.when(F.col("line_class") == F.lit(cleaning.DEDUCTION), F.array(F.lit(0), F.lit(1))).otherwise(
+        F.array(F.lit(0))
     )
-    null_double = F.lit(None).cast("double")
-    entries = F.array(
-        *[
-            F.struct(
-                F.lit(c).alias("column_name"),
-                F.lit(_data_type(c)).alias("data_type"),
-                F.col(c).isNull().alias("missing"),
-                (_as_double(c) if c in measured else null_double).alias("v"),
-            )
-            for c in columns
-        ]
-    )
-    per_subset = classed.select(F.explode(subsets).alias("subset"), entries.alias("entries"))
-    long_values = per_subset.select("subset", F.explode("entries").alias("e")).select(
-        "subset", "e.column_name", "e.data_type", "e.missing", "e.v"
+    null_pattern = sum(
+        (F.when(F.col(c).isNull(), F.lit(1 << bit)).otherwise(F.lit(0)) for bit, c in enumerate(text)), F.lit(0)
+    ).cast("double")
+    values = F.array(*[_as_double(c) for c in measured], null_pattern)
+    # Both arrays are never empty, so the outer generators give the same rows; unlike the
+    # inner ones they do not make the optimizer add a filter that computes each array twice.
+    long_values = classed.select(F.explode_outer(subset_ids).alias("subset_id"), values.alias("vs")).select(
+        "subset_id", F.posexplode_outer("vs").alias("col_id", "v")
     )
-    ensure_checkpoint_dir(classed.sparkSession)
-    counts = (
-        long_values.groupBy("subset", "column_name", "data_type", "missing", "v")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .checkpoint(eager=True)
+    counts = write_and_read(
+        long_values.groupBy("subset_id", "col_id", "v").agg(F.count(F.lit(1)).alias("w")), "profile_counts"
     )
+    subset_name = F.element_at(F.array(*[F.lit(s) for s in SUBSETS]), F.col("subset_id") + 1).alias("subset")
     w = F.col("w")
-    valued = F.col("v").isNotNull()
-    stats = counts.groupBy("subset", "column_name", "data_type").agg(
+
+    # Number and time columns: everything from their own value counts.
+    measured_counts = counts.filter(F.col("col_id") < pattern_id)
+    measured_names = F.element_at(F.array(*[F.lit(c) for c in measured]), F.col("col_id") + 1)
+    measured_types = F.element_at(F.array(*[F.lit(_data_type(c)) for c in measured]), F.col("col_id") + 1)
+    measured_stats = measured_counts.groupBy("subset_id", "col_id").agg(
         F.sum(w).alias("n"),
-        F.coalesce(F.sum(F.when(F.col("missing"), w)), F.lit(0)).alias("n_missing"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), w)), F.lit(0)).alias("n_missing"),
         F.min("v").alias("min"),
         F.max("v").alias("max"),
-        (F.sum(F.col("v") * w) / F.sum(F.when(valued, w))).alias("mean"),
+        (F.sum(F.col("v") * w) / F.sum(F.when(F.col("v").isNotNull(), w))).alias("mean"),
     )
-    q = quantiles_of_counts(counts.select("subset", "column_name", "v", "w"), ["subset", "column_name"], QUARTILES)
-    wide_q = q.groupBy("subset", "column_name").agg(
+    q = quantiles_of_counts(measured_counts, ["subset_id", "col_id"], QUARTILES)
+    wide_q = q.groupBy("subset_id", "col_id").agg(
         F.max(F.when(F.col("p") == 0.25, F.col("value"))).alias("q1"),
         F.max(F.when(F.col("p") == 0.5, F.col("value"))).alias("median"),
         F.max(F.when(F.col("p") == 0.75, F.col("value"))).alias("q3"),
     )
-    return stats.join(wide_q, ["subset", "column_name"], "left").select(
+    measured_rows = measured_stats.join(wide_q, ["subset_id", "col_id"], "left").select(
+        subset_name,
+        measured_names.alias("column_name"),
+        measured_types.alias("data_type"),
+        "n",
+        "n_missing",
+        "min",
+        "q1",
+        "median",
+        "mean",
+        "q3",
+        "max",
+    )
+
+    # Text columns: rows and nulls from the null patterns, one small row per pattern.
+    pattern = F.col("v").cast("long")
+    null_double = F.lit(None).cast("double")
+    text_rows = (
+        counts.filter(F.col("col_id") == pattern_id)
+        .groupBy("subset_id")
+        .agg(
+            F.sum(w).alias("n"),
+            *[F.sum(F.when((pattern.bitwiseAND(F.lit(1 << bit))) != 0, w).otherwise(0)).alias(c) for bit, c in enumerate(text)],
+        )
+        .select(
+            "subset_id",
+            "n",
+            F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n_missing")) for c in text])).alias("t"),
+        )
+        .select(
+            subset_name,
+            "t.column_name",
+            F.lit("text").alias("data_type"),
+            "n",
+            "t.n_missing",
+            *[null_double.alias(name) for name in ("min", "q1", "median", "mean", "q3", "max")],
+        )
+    )
+    return measured_rows.unionByName(text_rows).select(
         "subset",
         "column_name",
         "data_type",

@@ -6,7 +6,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs are tuned for; a cluster's own values win when already set.
 RECOMMENDED_CONF = {
@@ -65,3 +65,12 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
+
+
+def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once as a Parquet table in a fresh folder under the shared work root
+    and read it back, cutting the lineage: later jobs start from the table, and a lost
+    executor costs re-reading files, not recomputing the plan that made them."""
+    path = fresh_work_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
