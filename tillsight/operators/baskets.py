@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.operators import ranking
-from tillsight.session import ensure_checkpoint_dir
+from tillsight.session import write_and_read
 
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.05
@@ -43,13 +43,12 @@ def bill_items(pairs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def materialized(items: DataFrame) -> DataFrame:
-    """Write the distinct bill items once to the shared checkpoint folder.
+    """Write the distinct bill items once as a Parquet table under the shared work folder.
 
-    Mining reads them several times (bill count, item counts, pair join); reading a
-    checkpoint avoids repeating the scan, cleaning and de-duplication for each, and the
-    cut lineage survives lost executors."""
-    ensure_checkpoint_dir(items.sparkSession)
-    return items.checkpoint(eager=True)
+    Mining reads them several times (bill count, item counts, pair join); reading the
+    table avoids repeating the scan, cleaning and de-duplication for each, reads only the
+    columns each step needs, and the cut lineage survives lost executors."""
+    return write_and_read(items, "bill_items")
 
 
 def _support(count: str, n: str = "n_bills"):
