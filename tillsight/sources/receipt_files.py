@@ -19,6 +19,10 @@ from tillsight.sources.tables import RAW_LINE_COLUMNS
 FILE_COLUMNS = RAW_LINE_COLUMNS + ("till_version",)
 
 
+def _position(name: str) -> str:
+    return f"__pos_{name}"
+
+
 def _strip_cr(c):
     """Drop one trailing carriage return."""
     return F.regexp_replace(c, "\r$", "")
@@ -31,18 +35,22 @@ def scan_tsv(files: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataFra
     and missing trailing fields are empty text. A column absent from a file's header is
     null for its rows. Nothing is trimmed or cast.
     """
+    columns = list(columns)
     lines = files.select("file_id", "line_no", _strip_cr(F.col("line")).alias("text"))
-    headers = lines.filter(F.col("line_no") == 1).select(
-        "file_id", F.split(F.col("text"), "\t", -1).alias("header")
+    # Each column's 1-based position in its file's header (0 when absent), found once per
+    # file on the header side, so data rows only index their split fields.
+    header = F.split(F.col("text"), "\t", -1)
+    positions = lines.filter(F.col("line_no") == 1).select(
+        "file_id", *[F.array_position(header, F.lit(c)).cast("int").alias(_position(c)) for c in columns]
     )
     data = lines.filter((F.col("line_no") > 1) & (F.col("text") != ""))
-    joined = data.join(headers, "file_id").select(
-        "file_id", "line_no", "header", F.split(F.col("text"), "\t", -1).alias("fields")
+    joined = data.join(positions, "file_id").select(
+        "file_id", "line_no", *[_position(c) for c in columns], F.split(F.col("text"), "\t", -1).alias("fields")
     )
 
     def field(name: str):
-        idx = F.array_position(F.col("header"), F.lit(name))
-        value = F.coalesce(F.try_element_at(F.col("fields"), idx.cast("int")), F.lit(""))
+        idx = F.col(_position(name))
+        value = F.coalesce(F.try_element_at(F.col("fields"), idx), F.lit(""))
         return F.when(idx > 0, missing_text(unquote_field(value))).alias(name)
 
     return joined.select(
