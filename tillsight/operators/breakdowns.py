@@ -61,20 +61,31 @@ def sales_share(sales: DataFrame, spec: SliceSpec = PEAK) -> DataFrame:
 def peak_department_shares(sales: DataFrame, spec: SliceSpec = PEAK) -> DataFrame:
     """Departments of the slice with their sales, bills and share of all sales.
 
-    The lines are aggregated once, keyed by department and slice membership; the
-    all-sales total is a scalar subquery over that small aggregate.
+    The lines are read once and aggregated per department, with the department's slice
+    measures and its sales over all lines side by side. The all-sales total is then a
+    sum over that aggregate, one row per department, so it never needs a second pass
+    over the lines.
     """
+    in_slice = F.col("in_slice")
     tagged = sales.select("department", "order_id", "amount", spec.condition().alias("in_slice"))
-    by_dept = tagged.groupBy("department", "in_slice").agg(
-        F.sum("amount").alias("sales"),
-        F.countDistinct(F.when(F.col("in_slice"), F.col("order_id"))).alias("unique_bills"),
+    by_dept = tagged.groupBy("department").agg(
+        F.count_if(in_slice).alias("slice_lines"),
+        F.sum(F.when(in_slice, F.col("amount"))).alias("sales"),
+        F.countDistinct(F.when(in_slice, F.col("order_id"))).alias("unique_bills"),
+        F.sum("amount").alias("all_sales"),
     )
-    total = by_dept.select(F.sum("sales")).scalar()
-    return by_dept.filter(F.col("in_slice")).select(
-        "department",
-        F.col("sales").cast(MONEY_SUM).alias("sales"),
-        "unique_bills",
-        _ratio(F.col("sales"), total).alias("share"),
+    # Departments are a small, fixed set of codes, so this window's single partition holds
+    # one row per department, whatever the number of lines.
+    total = F.sum("all_sales").over(Window.partitionBy())
+    return (
+        by_dept.withColumn("total_sales", total)
+        .filter(F.col("slice_lines") > 0)
+        .select(
+            "department",
+            F.col("sales").cast(MONEY_SUM).alias("sales"),
+            "unique_bills",
+            _ratio(F.col("sales"), F.col("total_sales")).alias("share"),
+        )
     )
 
 
@@ -104,11 +115,18 @@ def department_sales_share(sales: DataFrame) -> DataFrame:
 def store_share(sales: DataFrame) -> DataFrame:
     """Each store's sale lines and distinct bills and their shares of all sale lines and
     of all distinct bills (a bill counts once in the total even if both stores have it)."""
-    per_store = sales.groupBy("store_number").agg(
-        F.count(F.lit(1)).alias("lines"), F.countDistinct("order_id").alias("bills")
+    # One pass over the lines: line counts per (store, bill), combined map-side. Store
+    # figures and both totals come from this much smaller table. Both totals sit in one
+    # scalar subquery, so it reuses that table's shuffle instead of scanning the lines again.
+    bill_lines = sales.groupBy("store_number", "order_id").agg(F.count(F.lit(1)).alias("n"))
+    per_store = bill_lines.groupBy("store_number").agg(
+        F.sum("n").alias("lines"), F.count("order_id").alias("bills")
     )
-    all_lines = per_store.select(F.sum("lines")).scalar()
-    all_bills = sales.select(F.countDistinct("order_id")).scalar()
+    totals = bill_lines.select(
+        F.struct(F.sum("n").alias("lines"), F.countDistinct("order_id").alias("bills"))
+    ).scalar()
+    all_lines = totals.getField("lines")
+    all_bills = totals.getField("bills")
     return per_store.select(
         "store_number",
         "lines",
