@@ -45,7 +45,17 @@ def market_basket_rules(
 ) -> DataFrame:
     """Rules mined from the basket CSV export read back in, labelled and ranked by
     confidence. The export's header is a header, never a basket."""
-    reread = sink_basket_csv(spark, tables_dir, path)
+    target = path or fresh_work_dir(spark, "basket_csv")
+    return rules_through_export(spark, sale_lines(spark, tables_dir), target, min_support, min_confidence)
+
+
+def rules_through_export(
+    spark: SparkSession, sales: DataFrame, path: str, min_support: float, min_confidence: float
+) -> DataFrame:
+    """Export the bill-item pairs of ``sales`` as a CSV folder at ``path``, read it back
+    and mine labelled rules ranked by confidence from what was read."""
+    basket_csv.write_basket_csv(baskets.basket_pairs(sales), path)
+    reread = basket_csv.read_basket_csv(spark, path)
     rules = _rules_from_pairs(reread, min_support, min_confidence)
     return baskets.labelled_rules(rules).select(*RULE_COLUMNS, "label", "rank")
 

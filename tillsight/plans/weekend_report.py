@@ -13,44 +13,57 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import cleaning
+from tillsight.operators import breakdowns, cleaning, profiling, registers, regression, smoothing, trends
 from tillsight.operators.slicing import PEAK, SliceSpec
-from tillsight.plans import baskets, breakdowns, lines, registers, trends
+from tillsight.plans import baskets as basket_plans
+from tillsight.plans import lines
 from tillsight.plans.common import raw_lines
 from tillsight.session import fresh_work_dir
 
 
-def weekend_reports(spark: SparkSession, tables_dir: str, out_dir: str, peak: SliceSpec = PEAK,
+def weekend_reports(spark: SparkSession, tables_dir: str, out_dir: str, classed: DataFrame, peak: SliceSpec = PEAK,
                     min_support: float = 0.001, min_confidence: float = 0.05) -> dict[str, DataFrame]:
-    """The reports of one run, each as a lazy DataFrame."""
+    """The reports of one run, each as a lazy DataFrame over ``classed``, the run's
+    written line-class table, so the raw lines are parsed once for all reports."""
+    all_lines = classed.select(*cleaning.CLASSED_COLUMNS)
+    sales = cleaning.lines_of_class(classed, cleaning.SALE).select(*cleaning.TYPED_COLUMNS)
+    trend = trends.hourly_trend(sales)
     return {
-        "clean_receipt_lines": lines.clean_receipt_lines(spark, tables_dir),
+        "clean_receipt_lines": all_lines,
+        # Counting repeats and filled descriptions needs the raw lines themselves.
         "data_quality_report": lines.data_quality_report(spark, tables_dir),
-        "profile_columns": lines.profile_columns(spark, tables_dir),
-        "store_hourly_trend": trends.store_hourly_trend(spark, tables_dir),
-        "smoothed_trend": trends.smoothed_trend(spark, tables_dir),
-        "saturday_peak_drilldown": breakdowns.saturday_peak_drilldown(spark, tables_dir, peak),
-        "sales_share": breakdowns.sales_share(spark, tables_dir, peak),
-        "weekday_department_report": breakdowns.weekday_department_report(spark, tables_dir),
-        "weekday_product_report": breakdowns.weekday_product_report(spark, tables_dir),
-        "store_department_report": breakdowns.store_department_report(spark, tables_dir),
-        "store_product_report": breakdowns.store_product_report(spark, tables_dir),
-        "register_performance": registers.register_performance(spark, tables_dir),
-        "register_regression": registers.register_regression(spark, tables_dir),
-        "market_basket_rules": baskets.market_basket_rules(
-            spark, tables_dir, min_support, min_confidence, path=f"{out_dir}/basket_csv"
+        "profile_columns": profiling.profile_columns(all_lines),
+        "store_hourly_trend": trend,
+        "smoothed_trend": smoothing.smoothed_trend(trends.hourly_series(trend)),
+        "saturday_peak_drilldown": breakdowns.peak_department_shares(sales, peak),
+        "sales_share": breakdowns.sales_share(sales, peak),
+        "weekday_department_report": breakdowns.ranked_department_report(sales, "day_name"),
+        "weekday_product_report": breakdowns.product_summary(sales, ("day_name",)),
+        "store_department_report": breakdowns.ranked_department_report(sales, "store_number"),
+        "store_product_report": breakdowns.product_summary(sales, ("store_number",)),
+        "register_performance": registers.register_performance(all_lines).select(
+            "register", "amount", "deduction", "error_rate", "rank"
+        ),
+        "register_regression": regression.register_regression(sales),
+        "market_basket_rules": basket_plans.rules_through_export(
+            spark, sales, f"{out_dir}/basket_csv", min_support, min_confidence
         ),
     }
 
 
 def full_weekend_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, peak: SliceSpec = PEAK,
                         min_support: float = 0.001, min_confidence: float = 0.05) -> DataFrame:
-    """Write every report and the line-class tables; return (output_name, row_count)."""
+    """Write the line-class tables and every report; return (output_name, row_count).
+
+    The raw lines are parsed and classed once, into the line-class tables; the reports
+    read those tables, each taking only the columns and classes it needs."""
     out_dir = out_dir or fresh_work_dir(spark, "weekend_report")
     raw = raw_lines(spark, tables_dir)
-    cleaning.write_line_classes(cleaning.clean_lines(raw, keep_extra=True), raw, f"{out_dir}/line_classes")
+    paths = cleaning.write_line_classes(cleaning.clean_lines(raw, keep_extra=True), raw, f"{out_dir}/line_classes")
+    classed = spark.read.parquet(paths["all"])
     counts = []
-    for name, df in weekend_reports(spark, tables_dir, out_dir, peak, min_support, min_confidence).items():
+    reports = weekend_reports(spark, tables_dir, out_dir, classed, peak, min_support, min_confidence)
+    for name, df in reports.items():
         path = f"{out_dir}/{name}"
         df.write.mode("overwrite").parquet(path)
         counts.append(
