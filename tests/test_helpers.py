@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import calendar, parsing
 from tillsight.functions.distributions import t_quantile, t_two_sided_p
-from tillsight.operators import quantiles, ranking, smoothing
+from tillsight.operators import baskets, quantiles, ranking, smoothing
 
 
 def test_position_equals_row_number(spark):
@@ -113,3 +113,21 @@ def test_calendar_parts_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert (row["d"], row["h"], row["l"]) == ("Friday", 20, "21/07/2017")
+
+
+@pytest.mark.parametrize("cell", [1, 2, 3, 512])
+def test_bill_pairs_match_brute_force_for_any_chunking(spark, cell):
+    # Made-up bills: one with 11 items, a few small ones, a one-item bill, two stores.
+    rng = random.Random(7)
+    names = [f"item {i}" for i in range(15)] + ["Item 1", "item 1 ", "é"]
+    rows = []
+    for store, bill, size in [(1, "b1", 11), (1, "b2", 3), (1, "b3", 1), (2, "b1", 5), (2, "b4", 2)]:
+        for item in rng.sample(names, size):
+            rows.append((store, bill, item))
+    items = spark.createDataFrame(rows, "store_number int, trans_id string, item string")
+    got = sorted(tuple(r) for r in baskets.bill_pairs(items, ["store_number"], cell).collect())
+    want = []
+    for store, bill in {(s, b) for s, b, _ in rows}:
+        basket = sorted(i for s, b, i in rows if (s, b) == (store, bill))
+        want += [(store, x, y) for n, x in enumerate(basket) for y in basket[n + 1:]]
+    assert got == sorted(want)

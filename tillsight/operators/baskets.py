@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators import ranking
@@ -26,6 +26,9 @@ from tillsight.session import write_and_read
 
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.05
+# A bill with more items than this is split into chunks for pair forming, so one join key
+# never forms more than this many squared pairs.
+MAX_CELL_ITEMS = 512
 
 
 def basket_pairs(sales: DataFrame) -> DataFrame:
@@ -65,25 +68,72 @@ def frequent_items(items: DataFrame, keys: Sequence[str], min_support: float) ->
     return n_bills, frequent
 
 
-def frequent_pairs(items: DataFrame, frequent: DataFrame, keys: Sequence[str], min_support: float) -> DataFrame:
+def frequent_pairs(
+    items: DataFrame, frequent: DataFrame, keys: Sequence[str], min_support: float, max_cell_items: int = MAX_CELL_ITEMS
+) -> DataFrame:
     """Unordered pairs (item_a < item_b by code point) of frequent items with their bill
     count ``pair_count`` and the group's ``n_bills``."""
     keys = list(keys)
     pruned = items.join(frequent.select(*keys, "item"), [*keys, "item"], "left_semi")
-    a = pruned.alias("a")
-    b = pruned.alias("b")
-    cond = (F.col("a.trans_id") == F.col("b.trans_id")) & (F.col("a.item") < F.col("b.item"))
-    for k in keys:
-        cond = cond & (F.col(f"a.{k}") == F.col(f"b.{k}"))
-    pairs = a.join(b, cond).select(
-        *[F.col(f"a.{k}").alias(k) for k in keys], F.col("a.item").alias("item_a"), F.col("b.item").alias("item_b")
-    )
+    # The largest bill before pruning bounds it after; this reads only the bill columns.
+    pairs = bill_pairs(pruned, keys, max_cell_items, largest_bill(items, keys))
     counted = pairs.groupBy(*keys, "item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
     n_bills = frequent.select(*keys, "n_bills").distinct()
     with_n = counted.join(n_bills, keys) if keys else counted.withColumn("n_bills", n_bills.select(F.max("n_bills")).scalar())
     return with_n.filter(_support("pair_count") >= F.lit(min_support))
 
 
+def largest_bill(items: DataFrame, keys: Sequence[str] = ()) -> int:
+    """Distinct items of the largest bill: one aggregate, combined map-side, read back as
+    a single number."""
+    per_bill = items.groupBy(*keys, "trans_id").agg(F.count(F.lit(1)).alias("m"))
+    return per_bill.agg(F.max("m")).first()[0] or 0
+
+
+def bill_pairs(
+    items: DataFrame, keys: Sequence[str], max_cell_items: int = MAX_CELL_ITEMS, largest: int | None = None
+) -> DataFrame:
+    """Every unordered pair ``item_a < item_b`` (by code point) of distinct items sharing a
+    bill, from distinct (keys, trans_id, item) rows.
+
+    A bill of m items is cut into k = ceil(m / max_cell_items) chunks by a hash of the
+    item. Pairs are formed per chunk pair (x <= y) of the bill, as a self-join keyed by
+    (bill, x, y): each item row is repeated once per chunk pair it belongs to. A usual
+    bill is one chunk and joins as it is; a very large bill spreads over k(k+1)/2 join
+    keys of at most max_cell_items squared pairs each, instead of one task forming them
+    all. Within one chunk a pair is taken in order; across chunks each pair meets once.
+    When no bill is larger than one cell, the bills self-join directly. ``largest`` is an
+    upper bound on the largest bill's item count, found from ``items`` when not given.
+    """
+    keys = list(keys)
+    bill = [*keys, "trans_id"]
+    if largest is None:
+        largest = largest_bill(items, keys)
+    if largest <= max_cell_items:
+        a = items.select(*bill, F.col("item").alias("item_a"))
+        b = items.select(*bill, F.col("item").alias("item_b"))
+        return a.join(b, bill).filter(F.col("item_a") < F.col("item_b")).select(*keys, "item_a", "item_b")
+    # The window holds one bill's distinct frequent items, bounded by the frequent-item count.
+    sized = items.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy(*bill)))
+    chunks = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(float(max_cell_items)))).cast("int")
+    tagged = sized.select(*bill, "item", chunks.alias("k")).withColumn(
+        "c", F.pmod(F.xxhash64("item"), F.col("k").cast("long")).cast("int")
+    )
+    # Side a pairs its chunk c with every chunk y >= c; side b pairs every chunk x <= c.
+    a = tagged.select(*bill, F.col("item").alias("item_a"), F.col("c").alias("x"),
+                      F.explode_outer(F.sequence(F.col("c"), F.col("k") - 1)).alias("y"))
+    b = tagged.select(*bill, F.col("item").alias("item_b"), F.col("c").alias("y"),
+                      F.explode_outer(F.sequence(F.lit(0), F.col("c"))).alias("x"))
+    joined = a.join(b, [*bill, "x", "y"]).filter(
+        (F.col("item_a") != F.col("item_b")) & ((F.col("x") < F.col("y")) | (F.col("item_a") < F.col("item_b")))
+    )
+    return joined.select(
+        *keys,
+        F.least("item_a", "item_b").alias("item_a"),
+        F.greatest("item_a", "item_b").alias("item_b"),
+    )
+
+
 def pair_rules(
     items: DataFrame,
     keys: Sequence[str] = (),
