@@ -7,7 +7,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.llm import sharding, simhash, token_counts
+from tillsight.llm import language, personal_data, quality, sharding, simhash, token_counts
 from tillsight.sources.tables import read_table
 
 
@@ -31,3 +31,18 @@ def document_token_counts(
     """Tokens of every document; the tokenizer defaults to ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``."""
     file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     return token_counts.count_tokens(documents(spark, tables_dir), file)
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Statistics and quality verdict of every document, learnt from the labelled ones."""
+    return quality.judge_quality(documents(spark, tables_dir), read_table(spark, tables_dir, "labels"))
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Language of every document; a quarter of them is held out from learning."""
+    return language.identify_languages(documents(spark, tables_dir))
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and credentials in every document."""
+    return personal_data.personal_data(documents(spark, tables_dir))
