@@ -42,7 +42,9 @@ SECRET_WORDS = "password|passwd|pwd|secret|token|apikey|api_key|access_key|crede
 HARMLESS_WORDS = "sha1|sha256|md5|checksum|digest|commit|revision|isbn|version|build|serial"
 KEY_SHAPES = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9_-]{16,}|xox[abprs]-[A-Za-z0-9-]{10,})$"
 
-VOTES = ("shape", "word", "context", "characters")  # 1 yes, 0 no, null no opinion
+# Labelers vote 1 yes, 0 no or null for no opinion. First guess of how often each says yes
+# about true and about false spans.
+VOTES = {"shape": (0.9, 0.02), "word": (0.9, 0.1), "context": (0.6, 0.3), "characters": (0.8, 0.2)}
 TRAITS = ("known_shape", "secret_word", "harmless_word", "assigned", "many_digits", "long", "capitals_only")
 
 
@@ -147,7 +149,7 @@ def _votes() -> list[Column]:
         F.when(trait["known_shape"], 1),
         F.when(trait["secret_word"], 1).when(trait["harmless_word"], 0),
         F.when(trait["assigned"], 1).otherwise(0),
-        F.when(trait["many_digits"] | trait["known_shape"], 1).when(F.length("value") < 16, 0),
+        F.when(trait["many_digits"] | trait["known_shape"], 1).otherwise(0),
     )
     return [v.alias(f"vote_{name}") for v, name in zip(votes, VOTES)]
 
@@ -162,38 +164,42 @@ def learn(candidates: DataFrame) -> dict[str, float]:
 
 def estimate(rows: list[tuple[tuple, int]], rounds: int = 50) -> list[float]:
     """Chance that each pattern of votes is a true span, by expectation-maximisation over how
-    often each labeler says yes, no or nothing about true and false spans."""
-    given = [[v for v in votes if v is not None] for votes, _ in rows]
-    chance = [(sum(v) + 0.5) / (len(v) + 1) for v in given]
+    often each labeler says yes about true and false spans. The first guess keeps the weight of
+    a tenth of the candidates, so a rare pattern cannot turn a labeler around."""
     total = sum(n for _, n in rows)
+    guess = 50 + total / 10
+    rates, prior = list(VOTES.values()), 0.5
     for _ in range(rounds):
-        prior = (sum(p * n for p, (_, n) in zip(chance, rows)) + 1) / (total + 2)
-        odds = [log(prior / (1 - prior))] * len(rows)
-        for k in range(len(VOTES)):
-            # Starting weights keep rates off 0 and 1, and say that labelers are right more often than not.
-            weight = {(True, 1): 2.0, (True, 0): 0.5, (True, None): 1.0, (False, 1): 0.5, (False, 0): 2.0, (False, None): 1.0}
-            for p, (votes, n) in zip(chance, rows):
-                weight[True, votes[k]] += n * p
-                weight[False, votes[k]] += n * (1 - p)
-            sums = {truth: sum(w for (t, _), w in weight.items() if t == truth) for truth in (True, False)}
-            for i, (votes, _) in enumerate(rows):
-                odds[i] += log(weight[True, votes[k]] / sums[True]) - log(weight[False, votes[k]] / sums[False])
-        chance = [1 / (1 + exp(-max(-30, min(30, o)))) for o in odds]
+        chance = []
+        for votes, _ in rows:
+            odds = log(prior / (1 - prior))
+            for vote, (hit, alarm) in zip(votes, rates):
+                if vote is not None:
+                    odds += log(hit / alarm) if vote else log((1 - hit) / (1 - alarm))
+            chance.append(1 / (1 + exp(-odds)))
+        prior = (sum(p * n for p, (_, n) in zip(chance, rows)) + guess / 2) / (total + guess)
+        rates = []
+        for k, first in enumerate(VOTES.values()):
+            said = [(p, v[k], n) for p, (v, n) in zip(chance, rows) if v[k] is not None]
+            hits, true = sum(n * p * v for p, v, n in said), sum(n * p for p, v, n in said)
+            alarms, false = sum(n * (1 - p) * v for p, v, n in said), sum(n * (1 - p) for p, v, n in said)
+            rates.append(((guess * first[0] + hits) / (guess + true), (guess * first[1] + alarms) / (guess + false)))
     return chance
 
 
-def fit_classifier(rows: list[tuple[tuple, int]], chance: list[float], rounds: int = 300) -> dict[str, float]:
-    """Logistic regression of the estimated chances on the traits, by gradient descent."""
+def fit_classifier(rows: list[tuple[tuple, int]], chance: list[float], rounds: int = 500) -> dict[str, float]:
+    """Logistic regression of the estimated chances on the traits, by gradient descent.
+    Patterns weigh by the logarithm of their count, so common ones do not drown rare ones."""
     names = ("", *TRAITS)  # the first is the constant
     weights = dict.fromkeys(names, 0.0)
-    total = sum(n for _, n in rows) or 1
+    total = sum(log(1 + n) for _, n in rows) or 1
     for _ in range(rounds):
         slope = dict.fromkeys(names, 0.0)
         for (traits, n), p in zip(rows, chance):
             on = [name for name, t in zip(names, chain([True], traits)) if t]
             wrong = p - 1 / (1 + exp(-sum(weights[name] for name in on)))
             for name in on:
-                slope[name] += n * wrong / total
+                slope[name] += log(1 + n) * wrong / total
         weights = {name: w + 2 * (slope[name] - 1e-3 * w) for name, w in weights.items()}
     return weights
 
