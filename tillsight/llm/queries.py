@@ -7,7 +7,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.llm import language, personal_data, quality, sharding, simhash, token_counts
+from tillsight.llm import (
+    decontamination,
+    language,
+    licenses,
+    line_dedup,
+    personal_data,
+    pieces,
+    quality,
+    sharding,
+    simhash,
+    token_counts,
+)
 from tillsight.sources.tables import read_table
 
 
@@ -46,3 +57,29 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data and credentials in every document."""
     return personal_data.personal_data(documents(spark, tables_dir))
+
+
+def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License notices in every document, with their coverage and place."""
+    return licenses.license_notices(documents(spark, tables_dir))
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that repeat an earlier one, exactly or but for a word."""
+    return line_dedup.without_repeated_lines(documents(spark, tables_dir))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, with the item and its covered share."""
+    return decontamination.leaked_passages(documents(spark, tables_dir), read_table(spark, tables_dir, "benchmark"))
+
+
+def default_piece_model() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+
+
+def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None = None) -> DataFrame:
+    """Piece ids of every document and the text they decode to; the model defaults to
+    ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
+    model = model_file or default_piece_model()
+    return pieces.decode_pieces(pieces.encode_pieces(documents(spark, tables_dir), model), model)
