@@ -115,8 +115,7 @@ def test_calendar_parts_ignore_the_session_zone(spark):
     assert (row["d"], row["h"], row["l"]) == ("Friday", 20, "21/07/2017")
 
 
-@pytest.mark.parametrize("cell", [1, 2, 3, 512])
-def test_bill_pairs_match_brute_force_for_any_chunking(spark, cell):
+def test_bill_pairs_match_brute_force(spark):
     # Made-up bills: one with 11 items, a few small ones, a one-item bill, two stores.
     rng = random.Random(7)
     names = [f"item {i}" for i in range(15)] + ["Item 1", "item 1 ", "é"]
@@ -125,7 +124,7 @@ def test_bill_pairs_match_brute_force_for_any_chunking(spark, cell):
         for item in rng.sample(names, size):
             rows.append((store, bill, item))
     items = spark.createDataFrame(rows, "store_number int, trans_id string, item string")
-    got = sorted(tuple(r) for r in baskets.bill_pairs(items, ["store_number"], cell).collect())
+    got = sorted(tuple(r) for r in baskets.bill_pairs(items, ["store_number"]).collect())
     want = []
     for store, bill in {(s, b) for s, b, _ in rows}:
         basket = sorted(i for s, b, i in rows if (s, b) == (store, bill))

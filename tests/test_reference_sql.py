@@ -54,6 +54,13 @@ CASES = [
     (baskets.store_association_rules, baskets.STORE_ASSOCIATION_RULES_SQL),
     (baskets.basket_export_rules, baskets.BASKET_EXPORT_RULES_SQL),
     (baskets.frequent_itemsets, baskets.FREQUENT_ITEMSETS_SQL),
+    (baskets.basket_size_distribution, baskets.BASKET_SIZE_DISTRIBUTION_SQL),
+    (breakdowns.peak_product_summary, breakdowns.PEAK_PRODUCT_SUMMARY_SQL),
+    (breakdowns.peak_leading_departments, breakdowns.PEAK_LEADING_DEPARTMENTS_SQL),
+    (breakdowns.product_catalog, breakdowns.PRODUCT_CATALOG_SQL),
+    (registers.department_error_rate, registers.DEPARTMENT_ERROR_RATE_SQL),
+    (registers.register_hourly_error_rate, registers.REGISTER_HOURLY_ERROR_RATE_SQL),
+    (trends.weekly_store_trend, trends.WEEKLY_STORE_TREND_SQL),
 ]
 
 

@@ -4,9 +4,7 @@
   merges map-side and never holds the bill ids of a group;
 * amount percentiles: ``percentile_approx`` (a mergeable quantile summary);
 * frequent products: ``approx_top_k`` (a frequent-items sketch);
-* frequent pairs: exact pair counting over a deterministic sample of bills, whose
-  rate falls below 1 only once the bills are so many that the sample still meets the
-  error bound.
+* frequent pairs: supports over all bills, from items pruned at a lower support first.
 """
 
 from __future__ import annotations
@@ -25,12 +23,15 @@ HLL_LG_K = 14
 DEFAULT_PROBS = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 # Rank error 1/accuracy of n.
 QUANTILE_ACCURACY = 10_000
-TOP_K_TRACKED = 10_000
+# The sketch tracks this many times the items that can reach the threshold, up to its limit.
+TRACKED_PER_ITEM = 100
+MOST_TRACKED = 1_000_000
 
 
 def approx_hourly_unique_bills(sales: DataFrame, keys: Sequence[str] = TREND_KEYS) -> DataFrame:
     return sales.groupBy(*keys).agg(
-        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("order_id", HLL_LG_K)), F.lit(0))
+        # The sketch skips empty text, so bill ids go in with a letter before them.
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("b"), "order_id"), HLL_LG_K)), F.lit(0))
         .cast("double")
         .alias("est_unique_bills"),
         F.sum("amount").cast("decimal(28,2)").alias("sales"),
@@ -68,7 +69,7 @@ def approx_top_products(sales: DataFrame, threshold: float = 0.01) -> DataFrame:
     described = sales.filter(F.col("description").isNotNull())
     per_store = described.groupBy("store_number").agg(
         F.count(F.lit(1)).alias("n"),
-        F.call_function("approx_top_k", F.col("description"), F.lit(k), F.lit(TOP_K_TRACKED)).alias("top"),
+        F.call_function("approx_top_k", F.col("description"), F.lit(k), F.lit(min(MOST_TRACKED, TRACKED_PER_ITEM * k))).alias("top"),
     )
     return (
         per_store.select("store_number", "n", F.explode("top").alias("t"))
@@ -78,21 +79,13 @@ def approx_top_products(sales: DataFrame, threshold: float = 0.01) -> DataFrame:
 
 
 def approx_frequent_pairs(items: DataFrame, min_support: float = baskets.MIN_SUPPORT) -> DataFrame:
-    """Unordered item pairs with estimated support of at least ``min_support``.
-
-    Bills are sampled by a hash of their id (the same bill is always in or out), and
-    pairs are counted exactly within the sample; the sample is all bills until there
-    are more than about 3.6e8 of them at the default support.
-    """
+    """Unordered item pairs with a support of at least ``min_support`` over all bills."""
     items = baskets.materialized(items)
-    n_bills = items.select(F.countDistinct("trans_id")).scalar()
-    needed = 36.0 / (0.01 * min_support)
-    rate = F.when(n_bills <= F.lit(needed), F.lit(1.0)).otherwise(F.lit(needed) / n_bills)
-    bucket = F.pmod(F.xxhash64("trans_id"), F.lit(1_000_000)).cast("double") / F.lit(1_000_000.0)
-    sampled = items.filter(bucket < rate)
-    _, frequent = baskets.frequent_items(sampled, [], 0.8 * min_support)
-    pairs = baskets.frequent_pairs(sampled, frequent, [], 0.8 * min_support)
-    est = F.col("pair_count").cast("double") / F.col("n_bills").cast("double")
+    _, frequent = baskets.frequent_items(items, [], min_support)
+    pairs = baskets.frequent_pairs(items, frequent, [], min_support)
     return pairs.select(
-        "item_a", "item_b", est.alias("est_support"), n_bills.cast("long").alias("n_bills")
-    ).filter(F.col("est_support") >= F.lit(min_support))
+        "item_a",
+        "item_b",
+        (F.col("pair_count").cast("double") / F.col("n_bills").cast("double")).alias("est_support"),
+        F.col("n_bills").cast("long").alias("n_bills"),
+    )

@@ -6,12 +6,12 @@ A basket is the set of distinct items of one bill. Mining is plain Spark:
 2. count bills per item and keep the frequent ones. A pair can only be frequent when
    both its items are, so rare items are dropped before any pair is formed. Their number
    is bounded by (mean basket size / min_support), whatever the data volume;
-3. form the pairs of frequent items per bill with a self-join on the bill key, count
-   bills per pair, and keep pairs meeting the support;
+3. give the frequent items whole numbers in text order, form each bill's pairs of numbers,
+   count bills per pair, keep pairs meeting the support, and put the text back;
 4. turn each pair into its two directed rules and keep those meeting the confidence.
 
-The pair join is keyed by bill, so work spreads over bills; adaptive execution splits
-a very large bill's partition (skew join) instead of leaving it in one task.
+Pairs are formed per bill, so work spreads over bills. A bill's frequent items are bounded
+as in step 2, and its pairs stream out one by one.
 """
 
 from __future__ import annotations
@@ -26,9 +26,6 @@ from tillsight.session import write_and_read
 
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.05
-# A bill with more items than this is split into chunks for pair forming, so one join key
-# never forms more than this many squared pairs.
-MAX_CELL_ITEMS = 512
 
 
 def basket_pairs(sales: DataFrame) -> DataFrame:
@@ -68,70 +65,36 @@ def frequent_items(items: DataFrame, keys: Sequence[str], min_support: float) ->
     return n_bills, frequent
 
 
-def frequent_pairs(
-    items: DataFrame, frequent: DataFrame, keys: Sequence[str], min_support: float, max_cell_items: int = MAX_CELL_ITEMS
-) -> DataFrame:
+def frequent_pairs(items: DataFrame, frequent: DataFrame, keys: Sequence[str], min_support: float) -> DataFrame:
     """Unordered pairs (item_a < item_b by code point) of frequent items with their bill
     count ``pair_count`` and the group's ``n_bills``."""
     keys = list(keys)
-    pruned = items.join(frequent.select(*keys, "item"), [*keys, "item"], "left_semi")
-    # The largest bill before pruning bounds it after; this reads only the bill columns.
-    pairs = bill_pairs(pruned, keys, max_cell_items, largest_bill(items, keys))
-    counted = pairs.groupBy(*keys, "item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
-    n_bills = frequent.select(*keys, "n_bills").distinct()
+    # A group's frequent items are few whatever the data volume, so each window is small.
+    numbered = write_and_read(
+        frequent.select(*keys, "item", "n_bills", F.row_number().over(Window.partitionBy(*keys).orderBy("item")).alias("number")),
+        "frequent_items",
+    )
+    known = items.join(numbered, [*keys, "item"]).select(*keys, "trans_id", F.col("number").alias("item"))
+    counted = bill_pairs(known, keys).groupBy(*keys, "item_a", "item_b").agg(F.count(F.lit(1)).alias("pair_count"))
+    n_bills = numbered.select(*keys, "n_bills").distinct()
     with_n = counted.join(n_bills, keys) if keys else counted.withColumn("n_bills", n_bills.select(F.max("n_bills")).scalar())
-    return with_n.filter(_support("pair_count") >= F.lit(min_support))
-
-
-def largest_bill(items: DataFrame, keys: Sequence[str] = ()) -> int:
-    """Distinct items of the largest bill: one aggregate, combined map-side, read back as
-    a single number."""
-    per_bill = items.groupBy(*keys, "trans_id").agg(F.count(F.lit(1)).alias("m"))
-    return per_bill.agg(F.max("m")).first()[0] or 0
+    kept = with_n.filter(_support("pair_count") >= F.lit(min_support))
+    for side in ("item_a", "item_b"):
+        text = numbered.select(*keys, F.col("number").alias(side), F.col("item").alias(f"{side}_text"))
+        kept = kept.join(text, [*keys, side])
+    return kept.select(
+        *keys, F.col("item_a_text").alias("item_a"), F.col("item_b_text").alias("item_b"), "pair_count", "n_bills"
+    )
 
 
-def bill_pairs(
-    items: DataFrame, keys: Sequence[str], max_cell_items: int = MAX_CELL_ITEMS, largest: int | None = None
-) -> DataFrame:
-    """Every unordered pair ``item_a < item_b`` (by code point) of distinct items sharing a
-    bill, from distinct (keys, trans_id, item) rows.
-
-    A bill of m items is cut into k = ceil(m / max_cell_items) chunks by a hash of the
-    item. Pairs are formed per chunk pair (x <= y) of the bill, as a self-join keyed by
-    (bill, x, y): each item row is repeated once per chunk pair it belongs to. A usual
-    bill is one chunk and joins as it is; a very large bill spreads over k(k+1)/2 join
-    keys of at most max_cell_items squared pairs each, instead of one task forming them
-    all. Within one chunk a pair is taken in order; across chunks each pair meets once.
-    When no bill is larger than one cell, the bills self-join directly. ``largest`` is an
-    upper bound on the largest bill's item count, found from ``items`` when not given.
-    """
+def bill_pairs(items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every pair ``item_a < item_b`` of distinct items sharing a bill, from distinct
+    (keys, trans_id, item) rows. One shuffle brings a bill's items together."""
     keys = list(keys)
-    bill = [*keys, "trans_id"]
-    if largest is None:
-        largest = largest_bill(items, keys)
-    if largest <= max_cell_items:
-        a = items.select(*bill, F.col("item").alias("item_a"))
-        b = items.select(*bill, F.col("item").alias("item_b"))
-        return a.join(b, bill).filter(F.col("item_a") < F.col("item_b")).select(*keys, "item_a", "item_b")
-    # The window holds one bill's distinct frequent items, bounded by the frequent-item count.
-    sized = items.withColumn("m", F.count(F.lit(1)).over(Window.partitionBy(*bill)))
-    chunks = F.greatest(F.lit(1), F.ceil(F.col("m") / F.lit(float(max_cell_items)))).cast("int")
-    tagged = sized.select(*bill, "item", chunks.alias("k")).withColumn(
-        "c", F.pmod(F.xxhash64("item"), F.col("k").cast("long")).cast("int")
-    )
-    # Side a pairs its chunk c with every chunk y >= c; side b pairs every chunk x <= c.
-    a = tagged.select(*bill, F.col("item").alias("item_a"), F.col("c").alias("x"),
-                      F.explode_outer(F.sequence(F.col("c"), F.col("k") - 1)).alias("y"))
-    b = tagged.select(*bill, F.col("item").alias("item_b"), F.col("c").alias("y"),
-                      F.explode_outer(F.sequence(F.lit(0), F.col("c"))).alias("x"))
-    joined = a.join(b, [*bill, "x", "y"]).filter(
-        (F.col("item_a") != F.col("item_b")) & ((F.col("x") < F.col("y")) | (F.col("item_a") < F.col("item_b")))
-    )
-    return joined.select(
-        *keys,
-        F.least("item_a", "item_b").alias("item_a"),
-        F.greatest("item_a", "item_b").alias("item_b"),
-    )
+    bills = items.groupBy(*keys, "trans_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    first = bills.filter(F.size("items") > 1).select(*keys, "items", F.posexplode("items").alias("at", "item_a"))
+    later = F.slice("items", F.col("at") + 2, F.size("items"))
+    return first.select(*keys, "item_a", F.explode(later).alias("item_b"))
 
 
 def pair_rules(
@@ -249,3 +212,16 @@ def rule_graph_vertices(top_rules: DataFrame) -> DataFrame:
                 F.lit(None).cast("double").alias("support"), F.lit(None).cast("double").alias("lift"))
     )
     return rules.unionByName(items)
+
+
+def basket_sizes(sales: DataFrame, keys: Sequence[str] = ("store_number", "day_name")) -> DataFrame:
+    """Number of bills, and least, quartiles and most of their distinct items, per ``keys``."""
+    known = sales.filter(F.col("order_id").isNotNull() & F.col("description").isNotNull())
+    sizes = known.groupBy(*keys, "order_id").agg(F.countDistinct("description").alias("size"))
+    # ``percentile`` keeps one count per distinct size, of which there are few.
+    quartiles = F.percentile("size", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+    return (
+        sizes.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("bills"), F.min("size").alias("min_items"), quartiles.alias("q"), F.max("size").alias("max_items"))
+        .select(*keys, "bills", "min_items", *[F.col("q")[i].alias(n) for i, n in enumerate(("q1", "median", "q3"))], "max_items")
+    )

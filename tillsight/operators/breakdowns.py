@@ -207,3 +207,39 @@ def money_transfer_summary(excluded: DataFrame) -> DataFrame:
 def filled_descriptions(filled_sales: DataFrame) -> DataFrame:
     """Products whose missing description was filled from the register label."""
     return filled_sales.groupBy("department", "upc", "name").agg(F.count(F.lit(1)).alias("lines"), _sales_sum())
+
+
+def leading_departments(sales: DataFrame, spec: SliceSpec = PEAK, k: int = 4) -> DataFrame:
+    """The ``k`` departments of the slice with most sales, and their rank by bills in it."""
+    peak = sliced_department_summary(sales, spec).withColumn("bills_rank", ranking.rank_with_ties((), "unique_bills"))
+    return ranking.top_k(peak, [F.desc("sales"), F.asc("department")], k).select(
+        "rank", "department", "sales", "unique_bills", "bills_rank"
+    )
+
+
+def product_catalog(sales: DataFrame) -> DataFrame:
+    """One row per product code with its most usual label and department."""
+    counts = (
+        sales.filter(F.col("upc") != "")
+        .groupBy("upc", "description", "department")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("amount").alias("sales"))
+    )
+
+    def usual(column: str) -> DataFrame:
+        values = counts.filter(F.col(column).isNotNull()).groupBy("upc", column).agg(F.sum("n").alias("n"))
+        first = F.min(F.struct(-F.col("n"), F.col(column).alias("value"))).getField("value")
+        return values.groupBy("upc").agg(first.alias(column), F.count(F.lit(1)).alias(f"{column}_values"))
+
+    totals = counts.groupBy("upc").agg(F.sum("n").alias("line_count"), F.sum("sales").cast(MONEY_SUM).alias("sales"))
+    return (
+        totals.join(usual("description"), "upc", "left")
+        .join(usual("department"), "upc", "left")
+        .select(
+            "upc",
+            "description",
+            F.coalesce("description_values", F.lit(0)).alias("spellings"),
+            "department",
+            "line_count",
+            "sales",
+        )
+    )

@@ -166,12 +166,12 @@ def quarantine(raw: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 
 
 def dedupe_by_line_id(raw: DataFrame) -> DataFrame:
-    """One row per ``line_id``. Rows equal in ``line_id`` are copies, so any one is kept.
+    """One row per ``line_id``. Rows equal in ``line_id`` are equal in every column.
 
-    ``dropDuplicates`` plans a partial aggregate before the shuffle, so a line delivered
-    many times is collapsed map-side and a hot copy group never lands whole in one task.
+    So the rows are made distinct as a whole, which hash aggregates do without sorting,
+    before the shuffle and after it; a line delivered many times never lands whole in one task.
     """
-    return raw.dropDuplicates(["line_id"])
+    return raw.distinct()
 
 
 def write_line_classes(classed: DataFrame, raw: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, str]:
@@ -179,7 +179,8 @@ def write_line_classes(classed: DataFrame, raw: DataFrame, out_dir: str, mode: s
     lines as a quarantine table. Returns the path of each table.
 
     The classed lines are written once, partitioned by ``line_class``; each class's
-    table is a partition folder, so the input is scanned once for all four outputs.
+    table is a partition folder, so one scan gives three outputs; the quarantine
+    keeps the raw text and takes a second.
     """
     classes_path = f"{out_dir}/lines_by_class"
     classed.write.mode(mode).partitionBy("line_class").parquet(classes_path)

@@ -128,12 +128,17 @@ def profile_columns(classed: DataFrame, columns=cleaning.TYPED_COLUMNS) -> DataF
             *[null_double.alias(name) for name in ("min", "q1", "median", "mean", "q3", "max")],
         )
     )
-    return measured_rows.unionByName(text_rows).select(
+    # Every subset and column has a row, also where no line is in the subset.
+    names = [F.struct(F.lit(s).alias("subset"), F.lit(c).alias("column_name"), F.lit(_data_type(c)).alias("data_type"))
+             for s in SUBSETS for c in columns]
+    every = spark.range(1).select(F.explode(F.array(*names)).alias("name")).select("name.*")
+    found = measured_rows.unionByName(text_rows).drop("data_type")
+    return every.join(found, ["subset", "column_name"], "left").select(
         "subset",
         "column_name",
         "data_type",
-        F.col("n").cast("long").alias("n"),
-        F.col("n_missing").cast("long").alias("n_missing"),
+        F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"),
+        F.coalesce(F.col("n_missing"), F.lit(0)).cast("long").alias("n_missing"),
         "min",
         "q1",
         "median",

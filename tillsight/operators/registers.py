@@ -76,3 +76,30 @@ def return_only_registers(classed: DataFrame, keys: Sequence[str] = ("register",
     return totals.filter((F.col("sale_lines") == 0) & (F.col("deduction_lines") > 0)).select(
         *keys, "deduction", "deduction_lines"
     )
+
+
+def error_rates(classed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Sales, deductions and their ratio for every key with either; a side without lines is 0."""
+    totals = register_totals(classed, keys)
+    zero = F.lit(0).cast(MONEY_SUM)
+    return totals.select(
+        *keys, F.coalesce("amount", zero).alias("amount"), F.coalesce("deduction", zero).alias("deduction")
+    ).withColumn("error_rate", error_rate())
+
+
+def cashier_error_rates(classed: DataFrame) -> DataFrame:
+    """Error rates per till and cashier, beside the till's own and the cashier's own."""
+    both = error_rates(classed, ("store_number", "register", "cashier_id"))
+
+    def over(keys: Sequence[str], name: str) -> DataFrame:
+        # From the table of tills and cashiers, which is small beside the lines.
+        totals = both.groupBy(*keys).agg(F.sum("amount").alias("amount"), F.sum("deduction").alias("deduction"))
+        return totals.select(*[F.col(k).alias(f"of_{k}") for k in keys], error_rate().alias(name))
+
+    tills, cashiers = over(("store_number", "register"), "register_rate"), over(("cashier_id",), "cashier_rate")
+    same_till = both["store_number"].eqNullSafe(F.col("of_store_number")) & both["register"].eqNullSafe(F.col("of_register"))
+    return (
+        both.join(tills, same_till)
+        .join(cashiers, both["cashier_id"] == F.col("of_cashier_id"))
+        .select(*both.columns, "register_rate", "cashier_rate")
+    )

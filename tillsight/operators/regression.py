@@ -19,7 +19,8 @@ RESIDUAL_PROBS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 def least_squares(points: DataFrame, y: str = "y", x: str = "x") -> DataFrame:
     """One row: ``n``, coefficients, R squared, standard errors, t and p values, the F
-    statistic and residual quartiles. Inference is null when n < 3 or x is constant;
+    statistic and residual quartiles. Inference is null when n < 3 or x is constant,
+    and t, p and F are null for a perfect fit, whose standard errors are 0;
     the coefficients are null when n < 2 or x is constant."""
     ensure_checkpoint_dir(points.sparkSession)
     # The points are read by the sums, both coefficients and the residuals; one
@@ -59,8 +60,8 @@ def least_squares(points: DataFrame, y: str = "y", x: str = "x") -> DataFrame:
             "intercept_se",
             F.sqrt(F.col("s2") * (F.lit(1.0) / n.cast("double") + F.col("avgx") * F.col("avgx") / F.col("sxx"))),
         )
-        .withColumn("slope_t", F.col("slope") / F.col("slope_se"))
-        .withColumn("intercept_t", F.col("intercept") / F.col("intercept_se"))
+        .withColumn("slope_t", F.try_divide("slope", "slope_se"))
+        .withColumn("intercept_t", F.try_divide("intercept", "intercept_se"))
         .withColumn("dof", F.when(infer_ok, dof))
     )
     stats = (

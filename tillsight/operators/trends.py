@@ -117,3 +117,15 @@ def busiest_hours(trend: DataFrame, width: int = 3) -> DataFrame:
             ),
         )
     )
+
+
+def weekly_trend(sales: DataFrame) -> DataFrame:
+    """Sales, bills and bill value per store and ISO week of the order time in UTC."""
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_millis("order_time") / 86_400_000).cast("int"))
+    thursday = F.date_add(day, 3 - F.weekday(day))  # a week belongs to the year of its Thursday
+    return (
+        sales.select("store_number", F.year(thursday).alias("iso_year"), F.weekofyear(day).alias("iso_week"), "amount", "order_id")
+        .groupBy("store_number", "iso_year", "iso_week")
+        .agg(F.sum("amount").cast("decimal(28,2)").alias("sales"), F.countDistinct("order_id").alias("unique_bills"))
+        .withColumn("bill_value", bill_value(F.col("sales"), F.col("unique_bills")))
+    )

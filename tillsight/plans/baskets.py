@@ -54,7 +54,7 @@ def rules_through_export(
 ) -> DataFrame:
     """Export the bill-item pairs of ``sales`` as a CSV folder at ``path``, read it back
     and mine labelled rules ranked by confidence from what was read."""
-    basket_csv.write_basket_csv(baskets.basket_pairs(sales), path)
+    basket_csv.write_basket_csv(baskets.basket_pairs(sales), path, mode="overwrite")
     reread = basket_csv.read_basket_csv(spark, path)
     rules = _rules_from_pairs(reread, min_support, min_confidence)
     return baskets.labelled_rules(rules).select(*RULE_COLUMNS, "label", "rank")
@@ -125,9 +125,25 @@ def top_lift_rule_graph(spark: SparkSession, tables_dir: str, k: int = 20) -> Da
     return baskets.rule_graph_edges(top)
 
 
-def top_lift_rule_vertices(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+def rule_graph_vertices(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
+    """Vertices of the graph of ``top_lift_rule_graph``: its rules and their items."""
     top = ranking.top_k(_rules(spark, tables_dir), baskets.lift_order(), k)
-    return baskets.rule_graph_vertices(top)
+    return baskets.rule_graph_vertices(top).select("kind", "label", "support", "lift")
+
+
+def rules_table(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Write the rules as a headed CSV folder in rank order, for spreadsheets and dashboards, at
+    ``path`` (a new folder under the shared work root when omitted), and return the rows."""
+    table = market_basket_rules(spark, tables_dir).select(
+        "rank", F.col("label").alias("rules"), "support", "confidence", "lift", F.col("pair_count").alias("count")
+    )
+    table.orderBy("rank").write.mode("overwrite").option("header", True).csv(path or fresh_work_dir(spark, "rules_table"))
+    return table
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct items per bill for each store and weekday, with exact quartiles."""
+    return baskets.basket_sizes(sale_lines(spark, tables_dir))
 
 
 def approx_frequent_pairs(spark: SparkSession, tables_dir: str, min_support: float = baskets.MIN_SUPPORT) -> DataFrame:
@@ -253,3 +269,12 @@ FREQUENT_ITEMSETS_SQL = (
     "WHERE CAST(c AS DOUBLE) / n >= 0.001 "
     "UNION ALL SELECT [x, y], c, CAST(c AS DOUBLE) / n FROM pc, n WHERE CAST(c AS DOUBLE) / n >= 0.001"
 )
+
+BASKET_SIZE_DISTRIBUTION_SQL = CLASSED_LINES_SQL + """
+, bills AS (
+  SELECT store_number, day_name, count(DISTINCT description) AS size FROM sales
+  WHERE order_id IS NOT NULL AND description IS NOT NULL GROUP BY store_number, day_name, order_id
+)
+SELECT store_number, day_name, count(*) AS bills, min(size) AS min_items, quantile_cont(size, 0.25) AS q1,
+       quantile_cont(size, 0.5) AS median, quantile_cont(size, 0.75) AS q3, max(size) AS max_items
+FROM bills GROUP BY store_number, day_name"""

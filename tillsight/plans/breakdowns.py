@@ -18,12 +18,18 @@ def saturday_peak_drilldown(spark: SparkSession, tables_dir: str, spec: SliceSpe
 
 
 def peak_product_summary(spark: SparkSession, tables_dir: str, spec: SliceSpec = PEAK) -> DataFrame:
+    """What sold in the peak window, per department and product."""
     return breakdowns.sliced_product_summary(sale_lines(spark, tables_dir), spec)
 
 
-def peak_top_departments(spark: SparkSession, tables_dir: str, spec: SliceSpec = PEAK, k: int = 4) -> DataFrame:
-    peak = breakdowns.sliced_department_summary(sale_lines(spark, tables_dir), spec)
-    return peak.orderBy(F.desc("sales"), F.asc("department")).limit(k)
+def peak_leading_departments(spark: SparkSession, tables_dir: str, spec: SliceSpec = PEAK, k: int = 4) -> DataFrame:
+    """The departments that lead the peak window by sales, with their standing by bills."""
+    return breakdowns.leading_departments(sale_lines(spark, tables_dir), spec, k)
+
+
+def product_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product code with its usual label and department."""
+    return breakdowns.product_catalog(sale_lines(spark, tables_dir))
 
 
 def weekday_department_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -236,3 +242,36 @@ SELECT store_number, description, count(*) AS line_count, CAST(sum(amount) AS DE
        count(DISTINCT order_id) AS unique_bills
 FROM sales WHERE regexp_matches(description, 'chips', 'i') GROUP BY store_number, description
 """)
+
+_PEAK_SQL = CLASSED_LINES_SQL + """
+, peak AS (
+  SELECT * FROM sales WHERE store_number = 2222 AND day_name = 'Saturday' AND hour_of_day >= 16 AND hour_of_day < 19
+)"""
+
+PEAK_PRODUCT_SUMMARY_SQL = _PEAK_SQL + """
+SELECT department, description, count(description) AS line_count, CAST(sum(amount) AS DECIMAL(28,2)) AS sales
+FROM peak GROUP BY department, description"""
+
+PEAK_LEADING_DEPARTMENTS_SQL = _PEAK_SQL + """
+, departments AS (
+  SELECT department, CAST(sum(amount) AS DECIMAL(28,2)) AS sales, count(DISTINCT order_id) AS unique_bills
+  FROM peak GROUP BY department
+)
+SELECT row_number() OVER (ORDER BY sales DESC, department) AS rank, department, sales, unique_bills,
+       rank() OVER (ORDER BY unique_bills DESC) AS bills_rank
+FROM departments ORDER BY sales DESC, department LIMIT 4"""
+
+PRODUCT_CATALOG_SQL = CLASSED_LINES_SQL + """
+, products AS (SELECT * FROM sales WHERE upc <> ''),
+labels AS (
+  SELECT upc, description, row_number() OVER (PARTITION BY upc ORDER BY count(*) DESC, description) AS place
+  FROM products WHERE description IS NOT NULL GROUP BY upc, description
+), departments AS (
+  SELECT upc, department, row_number() OVER (PARTITION BY upc ORDER BY count(*) DESC, department) AS place
+  FROM products GROUP BY upc, department
+), totals AS (
+  SELECT upc, count(DISTINCT description) AS spellings, count(*) AS line_count, CAST(sum(amount) AS DECIMAL(28,2)) AS sales
+  FROM products GROUP BY upc
+)
+SELECT t.upc, l.description, t.spellings, d.department, t.line_count, t.sales
+FROM totals t LEFT JOIN labels l ON t.upc = l.upc AND l.place = 1 JOIN departments d ON t.upc = d.upc AND d.place = 1"""

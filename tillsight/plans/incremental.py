@@ -30,8 +30,9 @@ _ORDER = "__merge_order"
 def merge_by_line_id(spark: SparkSession, target: str, updates: DataFrame, order: list) -> int:
     """Merge ``updates`` (classed lines plus ``source``) into the versioned ``target``.
 
-    A new line_id is inserted; an existing one is replaced by the update that comes
-    last in ``order`` (columns of ``updates``). Rows without a line_id go to the
+    A new line_id is inserted. Of an existing row and the updates, the one that comes last in
+    ``order`` (columns of ``updates``) stays, whatever run brought it, so merging a source
+    again changes nothing. Rows without a line_id go to the
     target's quarantine, kept per source so that a rerun replaces them. Returns the new
     version number. The latest row per key is picked by ``max_by`` in a hash
     aggregate with map-side partial aggregation, so a repeated key never meets whole.
@@ -39,7 +40,7 @@ def merge_by_line_id(spark: SparkSession, target: str, updates: DataFrame, order
     current = versioned.latest_version(spark, f"{target}/table")
     next_version = 0 if current is None else current + 1
     stamped = updates.withColumn(
-        _ORDER, F.struct(F.lit(next_version).alias("merge"), *[F.col(c).alias(f"k{i}") for i, c in enumerate(order)])
+        _ORDER, F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(order)])
     )
     keyed = stamped.filter(F.col("line_id").isNotNull())
     missing = stamped.filter(F.col("line_id").isNull()).drop(_ORDER)
@@ -68,13 +69,13 @@ def merge_lines_by_line_id(spark: SparkSession, tables_dir: str, target: str | N
     number) into one table keyed by line_id; the later row wins."""
     target = target or fresh_work_dir(spark, "merged_lines")
     from_lines = cleaning.clean_lines(raw_lines(spark, tables_dir), keep_extra=False).select(
-        *cleaning.CLASSED_COLUMNS, F.lit("lines").alias("source"), F.lit(0).cast("long").alias("o1"), F.lit(0).alias("o2")
+        *cleaning.CLASSED_COLUMNS, F.lit("lines").alias("source"), F.lit(0).alias("o0"), F.lit(0).cast("long").alias("o1"), F.lit(0).alias("o2")
     )
-    merge_by_line_id(spark, target, from_lines, ["o1", "o2"])
+    merge_by_line_id(spark, target, from_lines, ["o0", "o1", "o2"])
     from_files = ingest_files(tables.read_receipt_files(spark, tables_dir)).select(
-        *cleaning.CLASSED_COLUMNS, F.lit("files").alias("source"), F.col("file_id").alias("o1"), F.col("line_no").alias("o2")
+        *cleaning.CLASSED_COLUMNS, F.lit("files").alias("source"), F.lit(1).alias("o0"), F.col("file_id").alias("o1"), F.col("line_no").alias("o2")
     )
-    merge_by_line_id(spark, target, from_files, ["o1", "o2"])
+    merge_by_line_id(spark, target, from_files, ["o0", "o1", "o2"])
     return read_merged(spark, target)
 
 
@@ -107,22 +108,31 @@ def take_in_sales(spark: SparkSession, state_dir: str, sales: DataFrame) -> int:
     per batch. A new batch's bills are compared with the state by a null-safe anti-join
     on that key, so only bills new to an hour add to its bill count, while sales and
     products add up; the small trend table is then updated by a join on its key.
+
+    A version's bills are written before its trend, and count only once that trend is
+    complete. So both are committed in one step, and a stop between them is as if the
+    batch had never come.
     """
-    bill_hours_path = f"{state_dir}/bill_hours"
-    taken = (
-        spark.read.schema(BILL_HOURS_SCHEMA).parquet(bill_hours_path).select("batch").distinct()
-        if versioned.path_exists(spark, bill_hours_path)
-        else spark.createDataFrame([], "batch string")
+    trend_root = f"{state_dir}/trend"
+    committed = versioned.complete_versions(spark, trend_root)
+    current = committed[-1] if committed else None
+    next_version = 0 if current is None else current + 1
+    known = (
+        spark.read.schema(BILL_HOURS_SCHEMA).parquet(
+            *[versioned.version_path(f"{state_dir}/bill_hours", v) for v in committed]
+        )
+        if committed
+        else spark.createDataFrame([], BILL_HOURS_SCHEMA)
     )
+    taken = known.select("batch").distinct()
     fresh = sales.join(taken, "batch", "left_anti")
-    new_bill_hours = fresh.groupBy(*_HOUR, "order_id", "batch").agg(
+    bills = fresh.groupBy(*_HOUR, "order_id", "batch").agg(
         F.sum("amount").cast("decimal(28,2)").alias("sales"), F.count("upc").alias("products")
-    ).checkpoint(eager=True)
-    if versioned.path_exists(spark, bill_hours_path):
-        old = spark.read.schema(BILL_HOURS_SCHEMA).parquet(bill_hours_path).filter(F.col("order_id").isNotNull())
-        old_keys = old.select(*_HOUR, "order_id").distinct()
-    else:
-        old_keys = spark.createDataFrame([], "store_number int, day_name string, hour_of_day int, order_id string")
+    )
+    new_bill_hours = spark.read.schema(BILL_HOURS_SCHEMA).parquet(
+        versioned.write_version(bills, f"{state_dir}/bill_hours", next_version)
+    )
+    old_keys = known.filter(F.col("order_id").isNotNull()).select(*_HOUR, "order_id").distinct()
     keys = new_bill_hours.filter(F.col("order_id").isNotNull()).select(*_HOUR, "order_id").distinct()
     unseen = keys.join(old_keys, _null_safe(keys, old_keys, _HOUR + ["order_id"]), "left_anti")
     bill_delta = unseen.groupBy(*_HOUR).agg(F.count(F.lit(1)).alias("d_bills"))
@@ -130,8 +140,6 @@ def take_in_sales(spark: SparkSession, state_dir: str, sales: DataFrame) -> int:
     delta = sum_delta.join(bill_delta, _null_safe(sum_delta, bill_delta, _HOUR), "left").select(
         *[sum_delta[c] for c in _HOUR], "d_sales", "d_products", F.coalesce("d_bills", F.lit(0)).alias("d_bills")
     )
-    trend_root = f"{state_dir}/trend"
-    current = versioned.latest_version(spark, trend_root)
     old_trend = versioned.read_latest(spark, trend_root, TREND_SCHEMA)
     joined = old_trend.join(delta, _null_safe(old_trend, delta, _HOUR), "full")
     updated = joined.select(
@@ -140,11 +148,7 @@ def take_in_sales(spark: SparkSession, state_dir: str, sales: DataFrame) -> int:
         (F.coalesce(old_trend["sales"], F.lit(0)) + F.coalesce(delta["d_sales"], F.lit(0))).cast("decimal(28,2)").alias("sales"),
         (F.coalesce(old_trend["products"], F.lit(0)) + F.coalesce(delta["d_products"], F.lit(0))).alias("products"),
     ).withColumn("bill_value", trends.bill_value(F.col("sales"), F.col("unique_bills")))
-    next_version = 0 if current is None else current + 1
     versioned.write_version(updated, trend_root, next_version)
-    new_bill_hours.write.mode("overwrite").partitionBy("batch").option("partitionOverwriteMode", "dynamic").parquet(
-        bill_hours_path
-    )
     return next_version
 
 
@@ -152,18 +156,28 @@ def read_trend(spark: SparkSession, state_dir: str) -> DataFrame:
     return versioned.read_latest(spark, f"{state_dir}/trend", TREND_SCHEMA)
 
 
-def incremental_store_hourly_trend(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
+def _file_groups(files: DataFrame, files_at_once: int) -> list[list[int]]:
+    """The file ids in ascending order, in groups that are taken in together."""
+    ids = [r["file_id"] for r in files.select("file_id").distinct().orderBy("file_id").collect()]
+    return [ids[k : k + files_at_once] for k in range(0, len(ids), files_at_once)]
+
+
+def incremental_store_hourly_trend(
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_at_once: int = 64
+) -> DataFrame:
     """Start the trend from the line table's sale lines, then take in the raw files'
-    sale lines, each file as its own batch; the result equals the trend of both
-    sources together."""
+    sale lines in order of file id, each file as its own batch and ``files_at_once`` of them
+    per commit; the result equals the trend of both sources together."""
     state_dir = state_dir or fresh_work_dir(spark, "incremental_trend")
     lines = cleaning.sale_lines(raw_lines(spark, tables_dir)).withColumn("batch", F.lit("lines"))
     take_in_sales(spark, state_dir, lines)
-    files = ingest_files(tables.read_receipt_files(spark, tables_dir))
-    file_sales = files.filter(F.col("line_class") == cleaning.SALE).withColumn(
-        "batch", F.concat(F.lit("file-"), F.col("file_id").cast("string"))
-    )
-    take_in_sales(spark, state_dir, file_sales)
+    files = tables.read_receipt_files(spark, tables_dir)
+    for group in _file_groups(files, files_at_once):
+        lines = ingest_files(files.filter(F.col("file_id").isin(group)))
+        file_sales = lines.filter(F.col("line_class") == cleaning.SALE).withColumn(
+            "batch", F.concat(F.lit("file-"), F.col("file_id").cast("string"))
+        )
+        take_in_sales(spark, state_dir, file_sales)
     return read_trend(spark, state_dir)
 
 
@@ -183,7 +197,7 @@ def _committed(spark: SparkSession, out_dir: str) -> tuple[list[int], DataFrame]
 
 
 def ingest_pending(spark: SparkSession, files: DataFrame, out_dir: str) -> int | None:
-    """Ingest the files of ``files`` not yet committed under ``out_dir``.
+    """Ingest the files of ``files`` not yet committed under ``out_dir``, as one commit.
 
     The parsed lines of all pending files are written as one commit folder; only then is
     the ledger of that commit (its file ids) written. Readers see a file's lines only
@@ -194,6 +208,8 @@ def ingest_pending(spark: SparkSession, files: DataFrame, out_dir: str) -> int |
     commits, ledger = _committed(spark, out_dir)
     commit = (commits[-1] + 1) if commits else 0
     pending = files.join(ledger.select("file_id"), "file_id", "left_anti")
+    if pending.isEmpty():
+        return None
     parsed = ingest_files(pending)
     parsed.write.mode("overwrite").parquet(f"{out_dir}/lines/commit={commit}")
     written = spark.read.parquet(f"{out_dir}/lines/commit={commit}")
@@ -219,7 +235,13 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     return out.select(*INGEST_COLUMNS)
 
 
-def resumable_file_ingest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def resumable_file_ingest(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_at_once: int = 64
+) -> DataFrame:
+    """Ingest every raw file exactly once. ``files_at_once`` files are committed together, so
+    a stop loses the work on those at most; a run with nothing pending writes nothing."""
     out_dir = out_dir or fresh_work_dir(spark, "file_ingest")
-    ingest_pending(spark, tables.read_receipt_files(spark, tables_dir), out_dir)
+    files = tables.read_receipt_files(spark, tables_dir)
+    for group in _file_groups(files, files_at_once):
+        ingest_pending(spark, files.filter(F.col("file_id").isin(group)), out_dir)
     return read_ingested(spark, out_dir)

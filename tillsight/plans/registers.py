@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import cleaning, regression, registers
 from tillsight.plans.common import CLASSED_LINES_SQL, classed_lines, raw_lines, sale_lines, written
+from tillsight.sources.tables import read_receipt_history
 
 
 def register_performance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -47,6 +48,23 @@ def register_deductions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return registers.register_deductions(cleaning.deduction_lines(raw_lines(spark, tables_dir)))
 
 
+def department_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deductions over sales per store and department."""
+    return registers.error_rates(classed_lines(spark, tables_dir), ("store_number", "department")).withColumnRenamed(
+        "amount", "sales"
+    )
+
+
+def register_hourly_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deductions over sales per till and hour of day, weekdays pooled."""
+    return registers.error_rates(classed_lines(spark, tables_dir), ("store_number", "register", "hour_of_day"))
+
+
+def cashier_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deductions over sales per till and cashier of the receipt history."""
+    return registers.cashier_error_rates(cleaning.clean_lines(read_receipt_history(spark, tables_dir)))
+
+
 def register_regression(
     spark: SparkSession, tables_dir: str, y: str = "register", x: str = "sales", keys=("register",)
 ) -> DataFrame:
@@ -58,6 +76,22 @@ def _sql(body: str) -> str:
     return CLASSED_LINES_SQL + body
 
 
+def _error_rate_sql(keys: str, sales: str = "amount") -> str:
+    """Reference SQL of error rates per ``keys``."""
+    return _sql(f"""
+, totals AS (
+  SELECT {keys},
+         CAST(coalesce(sum(amount) FILTER (WHERE line_class = 'sale'), 0) AS DECIMAL(28,2)) AS s,
+         CAST(coalesce(sum(-amount) FILTER (WHERE line_class = 'deduction'), 0) AS DECIMAL(28,2)) AS deduction
+  FROM lines WHERE line_class IN ('sale', 'deduction') GROUP BY {keys}
+)
+SELECT {keys}, s AS {sales}, deduction, CASE WHEN s <> 0 THEN CAST(deduction AS DOUBLE) / CAST(s AS DOUBLE) END AS error_rate
+FROM totals""")
+
+
+DEPARTMENT_ERROR_RATE_SQL = _error_rate_sql("store_number, department", "sales")
+REGISTER_HOURLY_ERROR_RATE_SQL = _error_rate_sql("store_number, register, hour_of_day")
+
 _REGISTER_TOTALS = """
 , totals AS (
   SELECT register,

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import smoothing, trends
+from tillsight.operators import cleaning, smoothing, trends
 from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines, written
+from tillsight.sources import tables
 
 
 def store_hourly_trend(
@@ -145,3 +146,16 @@ SELECT store_number, day_name, start_hour, CAST(start_hour + 3 AS INTEGER) AS en
 FROM ranked WHERE pick = 1
 """
 )
+
+
+def weekly_store_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales and bills of the receipt history per store and ISO week."""
+    return trends.weekly_trend(cleaning.sale_lines(tables.read_receipt_history(spark, tables_dir)))
+
+
+WEEKLY_STORE_TREND_SQL = CLASSED_LINES_SQL.replace("FROM receipt_lines", "FROM receipt_history") + """
+SELECT store_number, CAST(isoyear(order_time) AS INTEGER) AS iso_year, CAST(week(order_time) AS INTEGER) AS iso_week,
+       CAST(sum(amount) AS DECIMAL(28,2)) AS sales, count(DISTINCT order_id) AS unique_bills,
+       CASE WHEN count(DISTINCT order_id) > 0
+            THEN CAST(sum(amount) AS DOUBLE) / count(DISTINCT order_id) END AS bill_value
+FROM sales GROUP BY 1, 2, 3"""

@@ -53,9 +53,8 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; set it to a folder on shared storage"
         )
     root = tempfile.mkdtemp(prefix="tillsight-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir()
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:

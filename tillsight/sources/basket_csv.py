@@ -24,23 +24,14 @@ def _quoted(c):
     )
 
 
-def _with_header(batches):
-    """Put the header line before the first row of each part."""
-    import pyarrow as pa
-
-    first = True
-    for batch in batches:
-        if first:
-            field = batch.schema.field(0)
-            yield pa.RecordBatch.from_arrays([pa.array([HEADER], type=field.type)], schema=batch.schema)
-            first = False
-        yield batch
-
-
 def write_basket_csv(pairs: DataFrame, path: str, mode: str = "errorifexists") -> str:
     """Write (trans_id, prod_id) rows as a headed, fully quoted CSV folder."""
     lines = pairs.select(F.concat_ws(",", *[_quoted(F.col(c)) for c in BASKET_COLUMNS]).alias("value"))
-    lines.mapInArrow(_with_header, "value string").write.mode(mode).text(path)
+    # The low 33 bits number the rows of a part; its first row brings the header line.
+    first = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    lines.select(F.when(first, F.concat(F.lit(f"{HEADER}\n"), "value")).otherwise(F.col("value")).alias("value")).write.mode(
+        mode
+    ).text(path)
     return path
 
 

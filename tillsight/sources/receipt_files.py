@@ -25,7 +25,7 @@ def _position(name: str) -> str:
 
 def _strip_cr(c):
     """Drop one trailing carriage return."""
-    return F.regexp_replace(c, "\r$", "")
+    return F.regexp_replace(c, r"\r\z", "")
 
 
 def scan_tsv(files: DataFrame, columns: Sequence[str] = FILE_COLUMNS) -> DataFrame:

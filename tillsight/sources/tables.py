@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 RECEIPT_LINES = "receipt_lines"
 RECEIPT_FILES = "receipt_files"
 BASKET_EXPORT = "basket_export"
+RECEIPT_HISTORY = "receipt_history"
 
 # The raw text columns of a receipt line, in their usual order.
 RAW_LINE_COLUMNS = (
@@ -50,6 +51,10 @@ def read_receipt_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RECEIPT_FILES)
 
 
+def read_receipt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RECEIPT_HISTORY)
+
+
 def read_basket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BASKET_EXPORT)
 

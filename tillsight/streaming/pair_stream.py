@@ -1,105 +1,57 @@
-"""Bill and item-pair counts kept from a stream of receipt lines, so that association
-rules can be read at any time.
+"""Bill items kept from a stream of receipt lines, so that association rules can be read
+at any time.
 
-The state is each bill's set of distinct items, kept per bill in the state store by
-``applyInPandasWithState``; a bill's state is bounded by its distinct items. When a
-batch brings items new to a bill, the function emits count deltas: one for a bill seen
-the first time, one per new item, and one per new unordered pair (new x earlier items,
-and new x new). The deltas are appended by the file sink, exactly once, and the rules
-are computed from their sums when read, so lines of one bill may arrive in any batch
-and repeated lines change nothing.
+The state is the set of distinct (bill, item) pairs seen so far, in the state store. Pairs
+new to it are appended to a table exactly once, whatever the batch, order or repetition of
+their lines. Rules are mined from that table when they are read, so rare items drop out
+before any item pair is formed.
 """
 
 from __future__ import annotations
 
-import itertools
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tillsight.operators import baskets, cleaning
 from tillsight.session import fresh_work_dir
 from tillsight.sources import tables
 from tillsight.streaming.common import run_available
 
-DELTA_SCHEMA = "kind string, item_a string, item_b string, n long"
-STATE_SCHEMA = "items array<string>"
-
+ITEM_SCHEMA = "trans_id string, item string"
 
-def _bill_deltas(key, batches, state):
-    seen = set(state.get[0]) if state.exists else set()
-    arrived = set()
-    for pdf in batches:
-        arrived.update(pdf["item"].tolist())
-    new = sorted(arrived - seen)
-    if not new:
-        return
-    kinds, first, second = [], [], []
-    if not state.exists:
-        kinds.append("bill")
-        first.append(None)
-        second.append(None)
-    for item in new:
-        kinds.append("item")
-        first.append(item)
-        second.append(None)
-    for a, b in itertools.combinations(new, 2):
-        kinds.append("pair")
-        first.append(a)
-        second.append(b)
-    for a in new:
-        for b in seen:
-            lo, hi = (a, b) if a < b else (b, a)
-            kinds.append("pair")
-            first.append(lo)
-            second.append(hi)
-    state.update((sorted(seen | set(new)),))
-    yield pd.DataFrame({"kind": kinds, "item_a": first, "item_b": second, "n": [1] * len(kinds)})
 
-
-def start_pair_stream(lines: DataFrame, out_dir: str) -> str:
+def start_item_stream(lines: DataFrame, out_dir: str) -> str:
+    """Append the bill items of ``lines`` not seen before to a table; return its path."""
     sales = cleaning.lines_of_class(cleaning.clean_lines(lines, keep_extra=False), cleaning.SALE)
     items = sales.filter(F.col("order_id").isNotNull() & F.col("description").isNotNull()).select(
         F.col("order_id").alias("trans_id"), F.col("description").alias("item")
     )
-    deltas = items.groupBy("trans_id").applyInPandasWithState(
-        _bill_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    path = f"{out_dir}/deltas"
+    path = f"{out_dir}/bill_items"
     run_available(
-        deltas.writeStream.format("parquet").outputMode("append").option("checkpointLocation", f"{out_dir}/_checkpoints/deltas"),
+        items.dropDuplicates(["trans_id", "item"])
+        .writeStream.format("parquet")
+        .outputMode("append")
+        .option("checkpointLocation", f"{out_dir}/_checkpoints/bill_items"),
         path,
     )
     return path
 
 
-def rules_from_deltas(
+def rules_from_items(
     spark: SparkSession,
-    deltas_path: str,
+    items_path: str,
     min_support: float = baskets.MIN_SUPPORT,
     min_confidence: float = baskets.MIN_CONFIDENCE,
 ) -> DataFrame:
-    deltas = spark.read.schema(DELTA_SCHEMA).parquet(deltas_path)
-    n_bills = deltas.filter(F.col("kind") == "bill").select(F.sum("n")).scalar()
-    item_counts = (
-        deltas.filter(F.col("kind") == "item").groupBy(F.col("item_a").alias("item")).agg(F.sum("n").alias("item_count"))
-    )
-    pairs = (
-        deltas.filter(F.col("kind") == "pair")
-        .groupBy("item_a", "item_b")
-        .agg(F.sum("n").alias("pair_count"))
-        .withColumn("n_bills", n_bills)
-        .filter(F.col("pair_count").cast("double") / F.col("n_bills").cast("double") >= F.lit(min_support))
-    )
-    rules = baskets.directed_rules(pairs, item_counts, [], min_confidence)
+    rules = baskets.pair_rules(spark.read.schema(ITEM_SCHEMA).parquet(items_path), (), min_support, min_confidence)
     return rules.withColumn("label", baskets.rule_label()).select(
         "lhs", "rhs", "pair_count", "support", "confidence", "coverage", "rhs_support", "lift", "label"
     )
 
 
-def stream_pair_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_pair_counts(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     target = out_dir or fresh_work_dir(spark, "stream_pair_counts")
-    path = start_pair_stream(tables.read_stream(spark, tables_dir, tables.RECEIPT_LINES), target)
-    return rules_from_deltas(spark, path)
+    path = start_item_stream(tables.read_stream(spark, tables_dir, tables.RECEIPT_LINES, max_files_per_trigger), target)
+    return rules_from_items(spark, path)
