@@ -29,6 +29,7 @@ def test_parts_of_any_length_give_the_library_ids(pieces):
     r = random.Random(4)
     for k in range(300):
         text = odd_text(r) or "x"
+        assert pieces.packed(text) == b"".join(i.to_bytes(4, "little") for i in pieces.library.encode(text))
         line, n = "▁" + text.replace(" ", "▁"), r.choice([1, 2, 3, 7, 20, 50])
         reach = 2 * pieces.longest
         cuts = [(line[max(0, i - reach) : i], line[i : i + n], line[i + n : i + n + reach]) for i in range(0, len(line), n)]
@@ -56,3 +57,5 @@ def test_empty_and_repeated_tables(spark, model_file):
     docs = documents(spark, ["one two", "three " * 30])
     assert encode_pieces(docs.where("doc_id < 0"), model_file).count() == 0
     assert encode_pieces(docs.union(docs), model_file, 100).count() == 6
+    ids = spark.createDataFrame([(1, 0, None), (2, 0, []), (3, 1, [9038])], "doc_id long, part int, ids array<int>")
+    assert [r.text for r in sorted(decode_pieces(ids, model_file).collect())][:2] == [None, ""]

@@ -14,6 +14,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,21 @@ State = tuple[int, str | None]
 Matrix = dict[State, frozenset[State]]
 
 
+class _Words(dict):
+    """Packed ids of the words met by this worker, each encoded once while there is room."""
+
+    def __init__(self, library, room: int = 400_000):
+        self.library, self.room = library, room
+
+    def __missing__(self, word: str) -> bytes:
+        ids = np.array(self.library.encode(word), np.int32).tobytes()
+        if len(word) <= 64:
+            if len(self) >= self.room:
+                self.clear()
+            self[word] = ids
+        return ids
+
+
 class Pieces:
     """A byte-pair model with its own merge of short texts and the path search for long ones."""
 
@@ -46,6 +62,7 @@ class Pieces:
             raise ValueError("the model must not have pieces that run over a word's end")
         self.follows = lru_cache(1 << 18)(lambda a, b: self.merged(a + b) == [a, b])
         self.stands = lru_cache(1 << 17)(lambda a: self.merged(a) == [a])
+        self.words = _Words(self.library)
         self.word = lru_cache(1 << 17)(self.merged)
 
     def merged(self, text: str) -> list[str]:
@@ -59,6 +76,13 @@ class Pieces:
             at = joined.index(best)
             parts[at : at + 2] = [parts[at] + parts[at + 1]]
 
+    def packed(self, text: str) -> bytes:
+        """The library's ids as 32-bit numbers in a row. Every word begins with a blank, so with
+        single blanks between them words encode one by one."""
+        if not text or text[0] == " " or text[-1] == " " or "  " in text or BLANK in text:
+            return np.array(self.library.encode(text), np.int32).tobytes()
+        return b"".join(map(self.words.__getitem__, text.split(" ")))
+
     def number(self, piece: str) -> list[int]:
         """A piece's id, or the ids of its bytes if the model lacks it."""
         return [self.ids[piece]] if piece in self.ids else [self.bytes[b] for b in piece.encode()]
@@ -148,6 +172,18 @@ def ends_of_parts(matrices: list[Matrix]) -> list[tuple[State, State]]:
     return found[::-1]
 
 
+def _to_arrow(packed: list[bytes]) -> pa.ListArray:
+    """Packed ids of several texts as one array."""
+    ends = np.cumsum([0, *map(len, packed)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+
+
+def _to_lists(ids: pa.ListArray) -> list[list[int]]:
+    """The ids of each row; a null gives an empty list."""
+    ends = np.cumsum(ids.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    return [part.tolist() for part in np.split(ids.flatten().to_numpy(zero_copy_only=False), ends[:-1])]
+
+
 _MODEL: dict[bytes, Pieces] = {}
 
 
@@ -177,11 +213,11 @@ def encode_pieces(df: DataFrame, model_file: str, part_chars: int = 50_000, id_c
     schema = f"doc_id {id_type}, part int, ids array<int>"
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = _pieces(shared.value).library.encode
+        model = _pieces(shared.value)
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 rows = batch.slice(k, 256)
-                ids = pa.array(encode(rows.column(1).to_pylist(), num_threads=1), pa.list_(pa.int32()))
+                ids = _to_arrow([model.packed(t) for t in rows.column(1).to_pylist()])
                 yield pa.RecordBatch.from_arrays([rows.column(0), pa.array([0] * len(ids), pa.int32()), ids], names=["doc_id", "part", "ids"])
 
     short = docs.where(F.length("text") <= part_chars).mapInArrow(whole, schema)
@@ -234,13 +270,13 @@ def encode_pieces(df: DataFrame, model_file: str, part_chars: int = 50_000, id_c
         for batch in batches:
             rows = []
             for r in batch.to_pylist():
-                chain = []
+                matrices = []
                 for part in r["parts"]:
                     matrix: dict[State, set[State]] = {}
                     for c in part["cells"]:
                         matrix.setdefault(as_state(c["entry"]), set()).add(as_state(c["exit"]))
-                    chain.append({a: frozenset(b) for a, b in matrix.items()})
-                for k, (a, b) in enumerate(ends_of_parts(chain)):
+                    matrices.append({a: frozenset(b) for a, b in matrix.items()})
+                for k, (a, b) in enumerate(ends_of_parts(matrices)):
                     rows.append({"row": r["row"], "part": k, "entry": dict(over=a[0], piece=a[1]), "exit": dict(over=b[0], piece=b[1])})
             yield pa.RecordBatch.from_pylist(rows, schema=pa.schema([*list(matrix_schema)[:2], ("entry", a_state), ("exit", a_state)]))
 
@@ -273,9 +309,10 @@ def decode_pieces(encoded: DataFrame, model_file: str) -> DataFrame:
         for batch in batches:
             for k in range(0, batch.num_rows, 256):
                 rows = batch.slice(k, 256)
-                parts, ids = rows.column("part").to_pylist(), rows.column("ids").to_pylist()
-                texts = library.decode([(marker if part else []) + (i or []) for part, i in zip(parts, ids)], num_threads=1)
-                texts = [None if i is None else t[1:] if part else t for part, i, t in zip(parts, ids, texts)]
+                parts, ids = rows.column("part").to_pylist(), rows.column("ids")
+                texts = library.decode([marker + i if part else i for part, i in zip(parts, _to_lists(ids))], num_threads=1)
+                given = ids.is_valid().to_pylist()
+                texts = [(t[1:] if part else t) if known else None for part, known, t in zip(parts, given, texts)]
                 yield rows.append_column("text", pa.array(texts, pa.string()))
 
     from pyspark.sql.types import StringType, StructType
