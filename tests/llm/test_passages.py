@@ -71,4 +71,7 @@ def test_notices_are_found_with_their_spans(spark):
     for r in rows:
         if r.doc_id - n < len(NOTICES):
             assert r.coverage == 1 and NOTICES[r.doc_id - n][1].startswith(texts[r.doc_id][r.start : r.end])
+    many = "é ".join([NOTICES[4][1] + " "] * 5_000)
+    rows = license_notices(documents(spark, [many])).collect()
+    assert len(rows) == 5_000 and {many[r.start : r.end] for r in rows} == {NOTICES[4][1].rstrip(".")}
     assert license_notices(documents(spark, ["all rights"]).where("doc_id < 0")).count() == 0

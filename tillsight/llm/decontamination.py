@@ -37,13 +37,13 @@ def tiles(text: list[int], item: list[int], least: int) -> list[tuple[int, int,
     """Common runs ``place in text, place in item, length``, longest first, none overlapping.
     Words below 0 match nothing."""
     text_free, item_free = [w >= 0 for w in text], [w >= 0 for w in item]
-    found, length = [], min(len(text), len(item))
-    while length >= least:
+    found, most = [], min(len(text), len(item))
+    while length := _longest_common(text, item, text_free, item_free, least, most):
         places = defaultdict(list)
         for at, h in _running_hashes(item, item_free, length):
             places[h].append(at)
         marked = []
-        for at, h in _running_hashes(text, text_free, length) if places else ():
+        for at, h in _running_hashes(text, text_free, length):
             for there in places.get(h, ()):
                 free = all(text_free[at : at + length]) and all(item_free[there : there + length])
                 if free and text[at : at + length] == item[there : there + length]:
@@ -53,10 +53,24 @@ def tiles(text: list[int], item: list[int], least: int) -> list[tuple[int, int,
                     item_free[there : there + length] = [False] * length
                     break
         found += marked
-        length = min(length - 1, _longest_run(item_free), _longest_run(text_free))
+        most = length - 1
     return found
 
 
+def _longest_common(text: list[int], item: list[int], text_free: list[bool], item_free: list[bool], least: int, most: int) -> int:
+    """Length of the longest run of free words that both have, from ``least`` to ``most``; 0 if there
+    is none. A common run holds common runs of every smaller length, so halving finds it."""
+    low, high = least - 1, min(most, _longest_run(item_free), _longest_run(text_free))
+    while low < high:
+        length = (low + high + 1) // 2
+        known = {h for _, h in _running_hashes(item, item_free, length)}
+        if any(h in known for _, h in _running_hashes(text, text_free, length)):
+            low = length
+        else:
+            high = length - 1
+    return low if low >= least else 0
+
+
 def _longest_run(free: list[bool]) -> int:
     best = run = 0
     for f in free:
@@ -65,12 +79,16 @@ def _longest_run(free: list[bool]) -> int:
     return best
 
 
+def _inside(starts: set[int], length: int) -> set[int]:
+    return {place for start in starts for place in range(start, start + length)}
+
+
 def leaked_passages(
     df: DataFrame,
     benchmark: DataFrame,
     least: int = 5,
     coverage: float = 0.6,
-    block_bytes: int = 32 << 20,
+    block_bytes: int = 8 << 20,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -98,13 +116,16 @@ def _leaks_of(df: DataFrame, items: DataFrame, least: int, coverage: float, id_c
     def leaks(ids: list, texts: list[bytes]):
         item_ids, index = shared.value
         for i, words, hits in index.shared(texts):
-            places = defaultdict(set)
-            for place, item, _ in hits:
-                places[item].update(range(place, place + least))
-            for item, inside in places.items():
+            places, places_there = defaultdict(set), defaultdict(set)
+            for place, item, there in hits:
+                places[item].add(place)
+                places_there[item].add(there)
+            for item, starts in places_there.items():
                 wanted = index.numbers[item]
                 # Only words inside shared windows can be in a run; a gap between them ends it.
-                kept, text = sorted(inside), []
+                if len(_inside(starts, least)) < coverage * len(wanted):
+                    continue
+                kept, text = sorted(_inside(places[item], least)), []
                 for a, b in zip([kept[0], *kept], kept):
                     text += [-1] * (b - a > 1) + [words[b]]
                 found = tiles(text, wanted, least)

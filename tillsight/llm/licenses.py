@@ -8,6 +8,7 @@ missing and added words are allowed for.
 from __future__ import annotations
 
 import re
+from bisect import bisect
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -102,16 +103,19 @@ def license_notices(
                 matched, first, end = align(index.numbers[t], words, at, band)
                 if matched >= coverage * len(index.numbers[t]):
                     spans.append((-matched, first, end, t))
-            taken: list[tuple[int, int, int, int]] = []
-            for span in sorted(spans):
-                if all(span[2] <= first or end <= span[1] for _, first, end, _ in taken):
-                    taken.append(span)
+            taken: list[tuple[int, int, int, int]] = []  # in order of place
+            for less, first, end, t in sorted(spans):
+                k = bisect(taken, (first,))
+                if (not k or taken[k - 1][1] <= first) and (k == len(taken) or end <= taken[k][0]):
+                    taken.insert(k, (first, end, -less, t))
             if taken:
                 places = [m.span() for m in re.finditer(rb"\S+", texts[i].translate(FOLD))]
-                for less, first, end, t in sorted(taken, key=lambda s: s[1]):
+                done = chars = 0  # bytes and code points before the place reached
+                for first, end, matched, t in taken:
                     a, b = places[first][0], places[end - 1][1]
-                    start = len(texts[i][:a].decode())
-                    yield ids[i], names[t], -less / len(index.numbers[t]), start, start + len(texts[i][a:b].decode())
+                    start = chars + len(texts[i][done:a].decode())
+                    done, chars = b, start + len(texts[i][a:b].decode())
+                    yield ids[i], names[t], matched / len(index.numbers[t]), start, chars
 
     id_type = df.select(id_col).schema[0].dataType.simpleString()
     schema = f"doc_id {id_type}, license string, coverage double, start bigint, end bigint"
