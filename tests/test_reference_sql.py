@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tillsight.plans import baskets, breakdowns, lines, registers, trends
+from tillsight.plans import baskets, breakdowns, daily_sales, lines, registers, trends
 
 CASES = [
     (lines.clean_receipt_lines, lines.CLEAN_RECEIPT_LINES_SQL),
@@ -52,6 +52,7 @@ CASES = [
     (baskets.top_rules_by_lift, baskets.TOP_RULES_BY_LIFT_SQL),
     (baskets.top_lift_rule_graph, baskets.TOP_LIFT_RULE_GRAPH_SQL),
     (baskets.store_association_rules, baskets.STORE_ASSOCIATION_RULES_SQL),
+    (baskets.monthly_rule_stability, baskets.MONTHLY_RULE_STABILITY_SQL),
     (baskets.basket_export_rules, baskets.BASKET_EXPORT_RULES_SQL),
     (baskets.frequent_itemsets, baskets.FREQUENT_ITEMSETS_SQL),
     (baskets.basket_size_distribution, baskets.BASKET_SIZE_DISTRIBUTION_SQL),
@@ -61,6 +62,7 @@ CASES = [
     (registers.department_error_rate, registers.DEPARTMENT_ERROR_RATE_SQL),
     (registers.register_hourly_error_rate, registers.REGISTER_HOURLY_ERROR_RATE_SQL),
     (trends.weekly_store_trend, trends.WEEKLY_STORE_TREND_SQL),
+    (daily_sales.sales_cycle_index, daily_sales.SALES_CYCLE_INDEX_SQL),
 ]
 
 

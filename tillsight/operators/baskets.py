@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.operators import ranking
@@ -153,6 +153,18 @@ def directed_rules(pairs: DataFrame, item_counts: DataFrame, keys: Sequence[str]
     return rules.filter(F.col("confidence") >= F.lit(min_confidence))
 
 
+def rule_stability(monthly_rules: DataFrame, months_observed: Column) -> DataFrame:
+    """For each rule of any month: the months it holds in, and its least and greatest lift there."""
+    return monthly_rules.groupBy("lhs", "rhs").agg(
+        F.count("*").cast("int").alias("months_held"),
+        months_observed.cast("int").alias("months_observed"),
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.min("lift").alias("min_lift"),
+        F.max("lift").alias("max_lift"),
+    )
+
+
 def rule_label(lhs: str = "lhs", rhs: str = "rhs"):
     """``{A} => {B}``."""
     return F.concat(F.lit("{"), F.col(lhs), F.lit("} => {"), F.col(rhs), F.lit("}"))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import approximate, baskets, ranking
+from tillsight.functions import calendar
+from tillsight.operators import approximate, baskets, cleaning, ranking
 from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines
 from tillsight.session import fresh_work_dir
 from tillsight.sources import basket_csv, tables
@@ -88,6 +89,24 @@ def store_association_rules(
     return rules.select("store_number", "lhs", "rhs", "pair_count", "support", "confidence", "lift")
 
 
+def monthly_rule_stability(
+    spark: SparkSession,
+    tables_dir: str,
+    min_support: float = baskets.MIN_SUPPORT,
+    min_confidence: float = baskets.MIN_CONFIDENCE,
+) -> DataFrame:
+    """Which product pairs of the receipt history are rules in month after month. Rules are mined in
+    each UTC month's own bills; products are told apart by their code."""
+    sales = cleaning.sale_lines(tables.read_receipt_history(spark, tables_dir))
+    bought = sales.where("order_time is not null and order_id is not null and upc <> ''").select(
+        F.trunc(calendar.utc_date(F.unix_millis("order_time")), "month").alias("month"),
+        F.col("order_id").alias("trans_id"),
+        F.col("upc").alias("prod_id"),
+    )
+    rules = _rules_from_pairs(bought, min_support, min_confidence, ("month",))
+    return baskets.rule_stability(rules, bought.select(F.countDistinct("month")).scalar())
+
+
 def basket_export_rules(
     spark: SparkSession,
     tables_dir: str,
@@ -251,6 +270,20 @@ STORE_ASSOCIATION_RULES_SQL = (
     + "SELECT store_number, lhs, rhs, pair_count, support, confidence, lift FROM rules"
 )
 
+# Reference SQL (DuckDB): rules mined within each month of the receipt history, and how long they hold.
+MONTHLY_RULE_STABILITY_SQL = (
+    CLASSED_LINES_SQL.replace("FROM receipt_lines", "FROM receipt_history")
+    + _rules_sql(
+        "SELECT DISTINCT CAST(date_trunc('month', order_time) AS DATE) AS month, order_id AS t, upc AS item "
+        "FROM sales WHERE order_time IS NOT NULL AND order_id IS NOT NULL AND upc <> ''",
+        keys="month",
+    )
+    + "SELECT lhs, rhs, CAST(count(*) AS INTEGER) AS months_held, "
+    "(SELECT CAST(count(DISTINCT month) AS INTEGER) FROM items) AS months_observed, "
+    "min(month) AS first_month, max(month) AS last_month, min(lift) AS min_lift, max(lift) AS max_lift "
+    "FROM rules GROUP BY lhs, rhs"
+)
+
 # Reference SQL (DuckDB): rules of the other till system's export.
 BASKET_EXPORT_RULES_SQL = (
     "WITH _ AS (SELECT 1)"
