@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import calendar
-from tillsight.operators import approximate, baskets, cleaning, ranking
+from tillsight.operators import approximate, baskets, cleaning, ranking, segments
 from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines
 from tillsight.session import fresh_work_dir
 from tillsight.sources import basket_csv, tables
@@ -107,6 +107,11 @@ def monthly_rule_stability(
     return baskets.rule_stability(rules, bought.select(F.countDistinct("month")).scalar())
 
 
+def bill_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Segment of each bill by the departments it buys from, and how far it is from the segment's mean."""
+    return segments.segment_bills(segments.bill_profiles(sale_lines(spark, tables_dir)), k)
+
+
 def basket_export_rules(
     spark: SparkSession,
     tables_dir: str,
