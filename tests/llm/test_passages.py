@@ -75,3 +75,9 @@ def test_notices_are_found_with_their_spans(spark):
     rows = license_notices(documents(spark, [many])).collect()
     assert len(rows) == 5_000 and {many[r.start : r.end] for r in rows} == {NOTICES[4][1].rstrip(".")}
     assert license_notices(documents(spark, ["all rights"]).where("doc_id < 0")).count() == 0
+
+
+def test_a_changed_word_anywhere_in_a_short_notice(spark):
+    texts = ["Released under our MIT License.", "Published under the MIT License.", "Released under the Elm License.", "under the"]
+    rows = license_notices(documents(spark, texts)).collect()
+    assert [(r.doc_id, r.license, r.coverage) for r in rows] == [(0, "MIT", 0.8), (1, "MIT", 0.8)]

@@ -1,21 +1,24 @@
 """License notices in documents.
 
-Winnowed fingerprints of known notices form an inverted index. Where a document shares one,
-the notice is aligned with the words around it, in a band around the shared place, so changed,
-missing and added words are allowed for.
+All runs of two or three words of known notices form an inverted index. Where a document shares
+as many of them in about the right places as a notice within the limit must keep, the notice is
+aligned with the words there, so changed, missing and added words are allowed for.
 """
 
 from __future__ import annotations
 
 import re
-from bisect import bisect
+from bisect import bisect, bisect_right
+from collections import defaultdict
 
-import numpy as np
 from pyspark.sql import DataFrame
 
 from tillsight.llm.columns import map_texts
 from tillsight.llm.passages import FOLD, WindowIndex, words_of
 
+LONG = 40  # words from which a notice may drift by an eighth of its length
+NAMED = 60
+
 # Common license notices by SPDX identifier; a license may have several.
 NOTICES = (
     ("All-rights-reserved", "All rights reserved."),
@@ -37,17 +40,6 @@ NOTICES = (
 )
 
 
-def winnowed(window: int):
-    """Places of the least hash in each window of hashes, the last of equals; at least one."""
-
-    def chosen(hashes: np.ndarray) -> list[int]:
-        starts = range(max(1, len(hashes) - window + 1)) if len(hashes) else ()
-        least = lambda part: len(part) - 1 - int(part[::-1].argmin())
-        return sorted({s + least(hashes[s : s + window]) for s in starts})
-
-    return chosen
-
-
 def align(notice: list[int], text: list[int], at: int, band: int) -> tuple[int, int, int]:
     """Best alignment of ``notice`` with the words of ``text`` from about ``at``: matched words,
     and the first matched place and the one after the last. Places may drift by ``band``."""
@@ -74,11 +66,122 @@ def align(notice: list[int], text: list[int], at: int, band: int) -> tuple[int,
     return best[1:]
 
 
+def align_long(notice: list[int], text: list[int], start: int, end: int) -> tuple[int, int, int]:
+    """As ``align``, for a long notice anywhere between two places of ``text``: the longest common
+    subsequence, with a row of its table held as the bits of one number."""
+
+    def common(notice: list[int], part: list[int]) -> tuple[int, int]:
+        """Its length, and how much of ``part`` it needs."""
+        of, full = defaultdict(int), (1 << len(notice)) - 1
+        for i, word in enumerate(notice):
+            of[word] |= 1 << i
+        row, needed, zeros = full, 0, 0
+        for place, word in enumerate(part, 1):
+            if word in of:
+                both = row & of[word]
+                new = ((row + both) | (row - both)) & full
+                if new != row and (now := len(notice) - new.bit_count()) > zeros:
+                    needed, zeros = place, now
+                row = new
+        return zeros, needed
+
+    start = max(0, start)
+    matched, needed = common(notice, text[start:end])
+    end = start + needed
+    return matched, end - common(notice[::-1], text[start:end][::-1])[1], end
+
+
+class Notices:
+    """Known notices, ready to be looked for in texts."""
+
+    def __init__(self, notices: tuple[tuple[str, str], ...], coverage: float, band: int):
+        self.coverage, self.band = coverage, band
+        self.groups = []
+        for k, chosen in ((2, lambda n: n < LONG), (3, lambda n: n >= LONG)):
+            group = [(name, text) for name, text in notices if chosen(len(words_of(text.encode())))]
+            index = WindowIndex([words_of(text.encode()) for _, text in group], k)
+            naming = [self._naming(text, index) for _, text in group]
+            self.groups.append((k, [name for name, _ in group], index, naming, [self._least(len(n), k) for n in index.numbers]))
+
+    def _naming(self, text: str, index: WindowIndex) -> set[int]:
+        """Words that name the license and its version: those with a capital or a digit, but for the first."""
+        if len(words_of(text.encode())) >= NAMED:
+            return set()
+        words = re.findall(r"\b(?:[A-Z]|[0-9])\w*", text[1:])
+        return {index.vocabulary[w] for word in words for w in words_of(word.encode())}
+
+    def _least(self, n: int, k: int) -> int:
+        """Windows that a passage within the limit keeps: each changed word takes ``k`` of them, and
+        each added one ``k - 1``."""
+        changed = int((1 - self.coverage) * n + 1e-9)
+        return max(1, n - k + 1 - k * changed - (k - 1) * (1 + n // 16))
+
+    def found(self, texts: list[bytes]) -> dict[int, list[tuple[int, int, int, float, str]]]:
+        """For each text with notices ``first, end, matched, coverage, license`` in words, in order."""
+        spans = defaultdict(list)
+        for k, names, index, naming, least in self.groups:
+            for i, words, hits in index.shared(texts):
+                drifts = defaultdict(list)
+                for place, t, there in hits:
+                    drifts[t].append(place - there)
+                whole: list[tuple[int, int]] = []  # passages equal to a notice, in order
+                for t in sorted(drifts, key=lambda t: -len(index.numbers[t])):
+                    if len(drifts[t]) < least[t]:
+                        continue
+                    notice, equal = index.numbers[t], []
+                    for matched, first, end in self._passages(notice, words, sorted(drifts[t]), least[t], whole):
+                        if matched >= self.coverage * len(notice) and naming[t] <= set(words[first:end]):
+                            spans[i].append((-matched, -matched / len(notice), first, end, names[t]))
+                            if matched == len(notice) == end - first:
+                                equal.append((first, end))
+                    if equal:
+                        whole = _joined(whole + equal)
+        return {i: _apart(s) for i, s in spans.items()}
+
+    def _passages(self, notice: list[int], words: list[int], drifts: list[int], least: int, whole: list[tuple[int, int]]):
+        n = len(notice)
+        slack = self.band if n < LONG else max(self.band, n // 8)
+        last = None
+        for k, at in enumerate(drifts):
+            if at == last or n >= LONG and last is not None and at <= last + slack // 2:
+                continue
+            low = k if n >= LONG else bisect_right(drifts, at - slack - 1)
+            if bisect_right(drifts, at + slack) - low < least:
+                continue
+            last = at
+            inside = bisect_right(whole, (at, len(words))) - 1
+            if inside >= 0 and at + n <= whole[inside][1]:
+                continue  # a longer notice is there in full
+            if at >= 0 and words[at : at + n] == notice:
+                yield n, at, at + n
+            elif n < LONG:
+                yield align(notice, words, at, self.band)
+            else:
+                yield align_long(notice, words, at, at + slack + n)
+
+
+def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The spans in order, without those inside others."""
+    kept: list[tuple[int, int]] = []
+    for first, end in sorted(spans, key=lambda s: (s[0], -s[1])):
+        if not kept or end > kept[-1][1]:
+            kept.append((first, end))
+    return kept
+
+
+def _apart(spans: list[tuple]) -> list[tuple[int, int, int, float, str]]:
+    """Of spans that overlap the one with the most matched words, or else the best covered."""
+    taken: list[tuple] = []
+    for less, share, first, end, name in sorted(spans):
+        k = bisect(taken, (first,))
+        if (not k or taken[k - 1][1] <= first) and (k == len(taken) or end <= taken[k][0]):
+            taken.insert(k, (first, end, -less, -share, name))
+    return taken
+
+
 def license_notices(
     df: DataFrame,
     notices: tuple[tuple[str, str], ...] = NOTICES,
-    k: int = 3,
-    window: int = 4,
     band: int = 4,
     coverage: float = 0.8,
     id_col: str = "doc_id",
@@ -87,35 +190,23 @@ def license_notices(
     """``doc_id, license, coverage, start, end`` for each notice found.
 
     ``coverage`` is the share of the notice's words that match in order. ``start`` and ``end``
-    count code points; the end is exclusive. Case and ASCII punctuation are ignored. Of notices
+    count code points; the end is exclusive. Case and ASCII punctuation are ignored. In notices
+    of under ``NAMED`` words, those that name the license and its version must be there. Of notices
     that overlap in a text the one with the most matched words counts. Null and empty texts have
-    none. Notices of fewer than ``k`` words match nothing. Repeated rows each give their own
-    rows; other columns are ignored. ``notices`` go to every task, so keep them to a few thousand.
+    none. Notices of one word match nothing. Repeated rows each give their own rows; other
+    columns are ignored. ``notices`` go to every task, so keep them to a few thousand.
     """
-    index = WindowIndex([words_of(text.encode()) for _, text in notices], k, winnowed(window))
-    shared = df.sparkSession.sparkContext.broadcast(([name for name, _ in notices], index))
+    shared = df.sparkSession.sparkContext.broadcast(Notices(notices, coverage, band))
 
     def found(ids: list, texts: list[bytes]):
-        names, index = shared.value
-        for i, words, hits in index.shared(texts):
-            spans = []
-            for t, at in sorted({(t, place - there) for place, t, there in hits}):
-                matched, first, end = align(index.numbers[t], words, at, band)
-                if matched >= coverage * len(index.numbers[t]):
-                    spans.append((-matched, first, end, t))
-            taken: list[tuple[int, int, int, int]] = []  # in order of place
-            for less, first, end, t in sorted(spans):
-                k = bisect(taken, (first,))
-                if (not k or taken[k - 1][1] <= first) and (k == len(taken) or end <= taken[k][0]):
-                    taken.insert(k, (first, end, -less, t))
-            if taken:
-                places = [m.span() for m in re.finditer(rb"\S+", texts[i].translate(FOLD))]
-                done = chars = 0  # bytes and code points before the place reached
-                for first, end, matched, t in taken:
-                    a, b = places[first][0], places[end - 1][1]
-                    start = chars + len(texts[i][done:a].decode())
-                    done, chars = b, start + len(texts[i][a:b].decode())
-                    yield ids[i], names[t], matched / len(index.numbers[t]), start, chars
+        for i, taken in shared.value.found(texts).items():
+            places = [m.span() for m in re.finditer(rb"\S+", texts[i].translate(FOLD))]
+            done = chars = 0  # bytes and code points before the place reached
+            for first, end, _, share, name in taken:
+                a, b = places[first][0], places[end - 1][1]
+                start = chars + len(texts[i][done:a].decode())
+                done, chars = b, start + len(texts[i][a:b].decode())
+                yield ids[i], name, share, start, chars
 
     id_type = df.select(id_col).schema[0].dataType.simpleString()
     schema = f"doc_id {id_type}, license string, coverage double, start bigint, end bigint"
