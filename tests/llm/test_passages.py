@@ -4,6 +4,7 @@ import random
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tillsight.llm.decontamination import leaked_passages, tiles
+from tillsight.llm.known_licenses import TEXTS
 from tillsight.llm.licenses import NOTICES, license_notices
 
 
@@ -79,5 +80,28 @@ def test_notices_are_found_with_their_spans(spark):
 
 def test_a_changed_word_anywhere_in_a_short_notice(spark):
     texts = ["Released under our MIT License.", "Published under the MIT License.", "Released under the Elm License.", "under the"]
-    rows = license_notices(documents(spark, texts)).collect()
+    rows = license_notices(documents(spark, texts), NOTICES[:7]).collect()
     assert [(r.doc_id, r.license, r.coverage) for r in rows] == [(0, "MIT", 0.8), (1, "MIT", 0.8)]
+
+
+def test_headers_tags_and_full_texts_of_common_licenses(spark):
+    gpl = (TEXTS / "GPL-2.0-only.txt").read_text()
+    mit = (TEXTS / "MIT.txt").read_text()
+    sa = (TEXTS / "CC-BY-SA-4.0.txt").read_text().split()
+    del sa[100::50]
+    header = (
+        "This program is free software; you can redistribute it and/or\n# modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2\n# of the License, or (at your option) any later version."
+    )
+    want = {
+        "It is under the BSD 3-Clause License.": ["BSD-3-Clause"],
+        "Available under the Mozilla Public License 2.0": ["MPL-2.0"],
+        "Text under a Creative Commons Attribution-ShareAlike 4.0 licence": ["CC-BY-SA-4.0"],
+        header: ["GPL-2.0-or-later"],
+        "// SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSD-2-Clause\nint a;": ["GPL-2.0-only", "BSD-2-Clause"],
+        "é " + gpl + " x " + mit: ["GPL-2.0-only", "MIT"],
+        " ".join(sa): ["CC-BY-SA-4.0"],
+        "under the weather, under the license of the poet": [],
+    }
+    rows = license_notices(documents(spark, list(want))).collect()
+    assert [[r.license for r in rows if r.doc_id == i] for i in range(len(want))] == list(want.values())

@@ -8,17 +8,21 @@ aligned with the words there, so changed, missing and added words are allowed fo
 from __future__ import annotations
 
 import re
-from bisect import bisect, bisect_right
-from collections import defaultdict
+from bisect import bisect, bisect_left, bisect_right
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
 from tillsight.llm.columns import map_texts
+from tillsight.llm.known_licenses import known_notices
 from tillsight.llm.passages import FOLD, WindowIndex, words_of
 
 LONG = 40  # words from which a notice may drift by an eighth of its length
 NAMED = 60
 
+TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*([(]*[A-Za-z0-9][A-Za-z0-9.+:-]*(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+[A-Za-z0-9][A-Za-z0-9.+:-]*)*)")
+
 # Common license notices by SPDX identifier; a license may have several.
 NOTICES = (
     ("All-rights-reserved", "All rights reserved."),
@@ -37,9 +41,18 @@ NOTICES = (
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and "
         'associated documentation files (the "Software"), to deal in the Software without restriction',
     ),
+    *known_notices(),
 )
 
 
+def tagged(text: bytes) -> Iterator[tuple[str, int, int]]:
+    """``license, start, end`` in bytes of each license that an SPDX tag names."""
+    for tag in TAG.finditer(text):
+        for name in re.finditer(rb"(WITH[ \t(]+)?([A-Za-z0-9][A-Za-z0-9.+:-]*)", tag[1]):
+            if not name[1] and name[2] not in (b"AND", b"OR"):
+                yield name[2].decode().rstrip(".:-"), tag.start(), tag.end()
+
+
 def align(notice: list[int], text: list[int], at: int, band: int) -> tuple[int, int, int]:
     """Best alignment of ``notice`` with the words of ``text`` from about ``at``: matched words,
     and the first matched place and the one after the last. Places may drift by ``band``."""
@@ -97,7 +110,7 @@ class Notices:
     def __init__(self, notices: tuple[tuple[str, str], ...], coverage: float, band: int):
         self.coverage, self.band = coverage, band
         self.groups = []
-        for k, chosen in ((2, lambda n: n < LONG), (3, lambda n: n >= LONG)):
+        for k, chosen in ((3, lambda n: n >= LONG), (2, lambda n: n < LONG)):
             group = [(name, text) for name, text in notices if chosen(len(words_of(text.encode())))]
             index = WindowIndex([words_of(text.encode()) for _, text in group], k)
             naming = [self._naming(text, index) for _, text in group]
@@ -119,39 +132,45 @@ class Notices:
     def found(self, texts: list[bytes]) -> dict[int, list[tuple[int, int, int, float, str]]]:
         """For each text with notices ``first, end, matched, coverage, license`` in words, in order."""
         spans = defaultdict(list)
+        whole: dict[int, list[tuple[int, int]]] = defaultdict(list)  # passages where no shorter notice counts, in order
         for k, names, index, naming, least in self.groups:
             for i, words, hits in index.shared(texts):
-                drifts = defaultdict(list)
+                drifts, windows = defaultdict(list), defaultdict(set)
                 for place, t, there in hits:
                     drifts[t].append(place - there)
-                whole: list[tuple[int, int]] = []  # passages equal to a notice, in order
+                    windows[t].add(there)
                 for t in sorted(drifts, key=lambda t: -len(index.numbers[t])):
-                    if len(drifts[t]) < least[t]:
+                    if len(windows[t]) < least[t]:
                         continue
                     notice, equal = index.numbers[t], []
-                    for matched, first, end in self._passages(notice, words, sorted(drifts[t]), least[t], whole):
+                    for matched, first, end in self._passages(notice, words, sorted(drifts[t]), least[t], naming[t], whole[i]):
                         if matched >= self.coverage * len(notice) and naming[t] <= set(words[first:end]):
                             spans[i].append((-matched, -matched / len(notice), first, end, names[t]))
                             if matched == len(notice) == end - first:
                                 equal.append((first, end))
                     if equal:
-                        whole = _joined(whole + equal)
+                        whole[i] = _joined(whole[i] + equal)
+            if k == 3:
+                for i, found in spans.items():
+                    whole[i] = _joined(whole[i] + [(first, end) for less, _, first, end, _ in found if -less >= LONG])
         return {i: _apart(s) for i, s in spans.items()}
 
-    def _passages(self, notice: list[int], words: list[int], drifts: list[int], least: int, whole: list[tuple[int, int]]):
+    def _passages(self, notice: list[int], words: list[int], drifts: list[int], least: int, naming: set[int], whole: list[tuple[int, int]]):
+        """``matched, first, end`` of the notice where enough of its windows are."""
         n = len(notice)
         slack = self.band if n < LONG else max(self.band, n // 8)
         last = None
-        for k, at in enumerate(drifts):
-            if at == last or n >= LONG and last is not None and at <= last + slack // 2:
+        for at in drifts if n >= LONG else _peaks(drifts, min(slack, (n - 1) // 2)):
+            if n >= LONG and last is not None and at <= last + slack // 2:
                 continue
-            low = k if n >= LONG else bisect_right(drifts, at - slack - 1)
-            if bisect_right(drifts, at + slack) - low < least:
+            if bisect_right(drifts, at + slack) - bisect_left(drifts, at if n >= LONG else at - slack) < least:
                 continue
             last = at
             inside = bisect_right(whole, (at, len(words))) - 1
             if inside >= 0 and at + n <= whole[inside][1]:
-                continue  # a longer notice is there in full
+                continue
+            if not naming <= set(words[max(0, at - slack) : at + n + 2 * slack]):
+                continue
             if at >= 0 and words[at : at + n] == notice:
                 yield n, at, at + n
             elif n < LONG:
@@ -160,6 +179,15 @@ class Notices:
                 yield align_long(notice, words, at, at + slack + n)
 
 
+def _peaks(drifts: list[int], apart: int) -> Iterator[int]:
+    """The most frequent numbers, each more than ``apart`` from those before."""
+    near: set[int] = set()
+    for at, _ in Counter(drifts).most_common():
+        if at not in near:
+            near.update(range(at - apart, at + apart + 1))
+            yield at
+
+
 def _joined(spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
     """The spans in order, without those inside others."""
     kept: list[tuple[int, int]] = []
@@ -193,7 +221,7 @@ def license_notices(
     count code points; the end is exclusive. Case and ASCII punctuation are ignored. In notices
     of under ``NAMED`` words, those that name the license and its version must be there. Of notices
     that overlap in a text the one with the most matched words counts. Null and empty texts have
-    none. Notices of one word match nothing. Repeated rows each give their own rows; other
+    none. Notices of one word match nothing. SPDX tags give a row for each license they name. Repeated rows each give their own rows; other
     columns are ignored. ``notices`` go to every task, so keep them to a few thousand.
     """
     shared = df.sparkSession.sparkContext.broadcast(Notices(notices, coverage, band))
@@ -207,6 +235,10 @@ def license_notices(
                 start = chars + len(texts[i][done:a].decode())
                 done, chars = b, start + len(texts[i][a:b].decode())
                 yield ids[i], name, share, start, chars
+        for i, text in enumerate(texts):
+            for name, a, b in tagged(text):
+                start = len(text[:a].decode())
+                yield ids[i], name, 1.0, start, start + len(text[a:b].decode())
 
     id_type = df.select(id_col).schema[0].dataType.simpleString()
     schema = f"doc_id {id_type}, license string, coverage double, start bigint, end bigint"
