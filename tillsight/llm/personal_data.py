@@ -10,6 +10,7 @@ all candidates. The estimate then trains a classifier that decides about each sp
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 from itertools import chain
 from math import exp, log
 
@@ -21,6 +22,9 @@ from tillsight.session import write_and_read
 
 KINDS = ("email", "ip", "card", "phone", "credential")
 
+# Words that name a credential, and words that name harmless tokens of the same look.
+SECRET_WORDS = "password|passwd|pwd|secret|token|apikey|api_key|access_key|credential|bearer|auth"
+HARMLESS_WORDS = "sha1|sha256|md5|checksum|digest|commit|revision|isbn|version|build|serial"
 # Each pattern matches what the plain one in the comment does, without trying a long run of
 # characters again from each of its places.
 PATTERNS = {
@@ -31,16 +35,20 @@ PATTERNS = {
     # [0-9]([ -]?[0-9])+ with 14 digits or more
     "card": r"[0-9](?:[ -]?[0-9]){13,}+",
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
-    # 12 characters or more, letters and digits mixed, not part of an email
-    "credential": r"(?<![A-Za-z0-9_/+.@-])(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+(?![.@])",
+    # Three or more long parts joined by dots, or 12 characters or more, letters and digits mixed, not part of an email
+    "credential": r"(?<![A-Za-z0-9_/+.@-])(?:[A-Za-z0-9_-]{12,}+(?:\.[A-Za-z0-9_-]{4,}+){2,}+"
+    r"|(?=[A-Za-z_/+-]*+[0-9])(?=[0-9_/+-]*+[A-Za-z])[A-Za-z0-9_/+-]{12,}+)(?!@|\.[A-Za-z0-9])",
 }
+# Any value after a word that names a credential, but for emails. Looking back is slow, so only texts with such a word get it.
+NAMED_VALUE = (
+    r"(?<![A-Za-z0-9])(?=[^\s\"'<>=:,;.()\[\]{}|`-])"
+    rf"(?<=(?i:{SECRET_WORDS})[^A-Za-z0-9]{{1,6}})(?![A-Za-z0-9._%+-]++@[A-Za-z0-9-]++\.)[^\s\"'<>`]+(?<![.,;:)\]}}])"
+)
 BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 AROUND = 24  # characters before a span that labelers see
 
-# Words that name a credential, and words that name harmless tokens of the same look.
-SECRET_WORDS = "password|passwd|pwd|secret|token|apikey|api_key|access_key|credential|bearer|auth"
-HARMLESS_WORDS = "sha1|sha256|md5|checksum|digest|commit|revision|isbn|version|build|serial"
-KEY_SHAPES = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9_-]{16,}|xox[abprs]-[A-Za-z0-9-]{10,})$"
+KEY_SHAPES = r"^(?:(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pousr]_[A-Za-z0-9]{20,}|sk-[A-Za-z0-9_-]{16,}|xox[abprs]-[A-Za-z0-9-]{10,}|eyJ[A-Za-z0-9_-]+(?:\.[A-Za-z0-9_-]+){2,})$"
+NO_VALUES = "^(?i:null|none|nil|true|false|undefined|required|[*]+)$"
 
 # Labelers vote 1 yes, 0 no or null for no opinion. First guess of how often each says yes
 # about true and about false spans.
@@ -103,13 +111,16 @@ def personal_data(df: DataFrame, id_col: str = "doc_id", text_col: str = "text")
 
 def _matches(text: Column) -> list[Column]:
     """For each kind an array of its matches with the text length before each."""
-    digit = text.rlike("[0-9]")
-    possible = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+"))}
+    digit, small = text.rlike("[0-9]"), F.lower(text)
+    named = reduce(Column.__or__, [F.contains(small, F.lit(w)) for w in SECRET_WORDS.split("|")])
+    possible = {"email": F.contains(text, F.lit("@")), "phone": F.contains(text, F.lit("+")), "credential": digit | named}
     columns = []
     for rank, kind in enumerate(KINDS):
-        pattern = PATTERNS[kind]
+        pattern = F.lit(PATTERNS[kind])
+        if kind == "credential":
+            pattern = F.when(named, F.lit(f"{NAMED_VALUE}|{PATTERNS[kind]}")).otherwise(pattern)
         might = possible.get(kind, digit)
-        found = F.when(might & text.rlike(pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
+        found = F.when(might & F.rlike(text, pattern), F.regexp_extract_all(text, pattern, F.lit(0)))
         between = F.when(found.isNotNull(), F.split(text, pattern, -1))
         pieces = F.transform(between, lambda p: F.struct(F.length(p).alias("gap"), F.right(p, F.lit(AROUND)).alias("before")))
         item = _item(rank)
@@ -132,11 +143,14 @@ def _item(rank: int) -> Callable[[Column, Column], Column]:
 def _traits() -> list[Column]:
     before, value = F.lower("before"), F.col("value")
     digits = F.length(F.regexp_replace(value, "[^0-9]", ""))
+    assigned = before.rlike(r"[=:]\s*[\"']?$")
+    # A plain word after "password " only carries the sentence on; after "password=" it is a value.
+    valued = (assigned | value.rlike("[^A-Za-z-]")) & ~value.rlike(NO_VALUES)
     return [
         value.rlike(KEY_SHAPES).alias("known_shape"),
-        before.rlike(rf"(?:{SECRET_WORDS})[^a-z0-9]{{0,6}}$").alias("secret_word"),
+        (before.rlike(rf"(?:{SECRET_WORDS})[^a-z0-9]{{0,6}}$") & valued).alias("secret_word"),
         before.rlike(rf"(?:{HARMLESS_WORDS})[^a-z0-9]{{0,6}}$").alias("harmless_word"),
-        before.rlike(r"[=:]\s*[\"']?$").alias("assigned"),
+        assigned.alias("assigned"),
         (3 * digits >= F.length(value)).alias("many_digits"),
         (F.length(value) >= 20).alias("long"),
         (~value.rlike("[a-z]")).alias("capitals_only"),
