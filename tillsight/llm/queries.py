@@ -6,18 +6,21 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.llm import (
     decontamination,
     language,
     licenses,
     line_dedup,
+    page_text,
     personal_data,
     pieces,
     quality,
     sharding,
     simhash,
     token_counts,
+    vector_codes,
 )
 from tillsight.sources.tables import read_table
 
@@ -83,3 +86,13 @@ def document_pieces(spark: SparkSession, tables_dir: str, model_file: str | None
     ``piece_bpe_32k.model`` in ``$TOKENIZER_DIR``."""
     model = model_file or default_piece_model()
     return pieces.decode_pieces(pieces.encode_pieces(documents(spark, tables_dir), model), model)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Main text of every web page and its length."""
+    return page_text.main_text(read_table(spark, tables_dir, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Code and error of every embedding vector, with its label's error and the codebooks' digest."""
+    return vector_codes.code_report(read_table(spark, tables_dir, "embeddings"))
