@@ -8,7 +8,7 @@ import math
 
 import duckdb
 
-TABLES = ("receipt_lines", "receipt_files", "basket_export", "receipt_history")
+TABLES = ("receipt_lines", "receipt_files", "basket_export", "receipt_history", "return_slips")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -5,7 +5,8 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same_rows
-from tillsight.plans import baskets, breakdowns, daily_sales, lines, registers, trends
+from tillsight.plans import baskets, breakdowns, daily_sales, lines, registers, returns, tills, trends
+from tillsight.streaming import refund_stream
 
 CASES = [
     (lines.clean_receipt_lines, lines.CLEAN_RECEIPT_LINES_SQL),
@@ -62,6 +63,11 @@ CASES = [
     (registers.department_error_rate, registers.DEPARTMENT_ERROR_RATE_SQL),
     (registers.register_hourly_error_rate, registers.REGISTER_HOURLY_ERROR_RATE_SQL),
     (trends.weekly_store_trend, trends.WEEKLY_STORE_TREND_SQL),
+    (baskets.monthly_store_rules, baskets.MONTHLY_STORE_RULES_SQL),
+    (returns.return_lag, returns.RETURN_LAG_SQL),
+    (tills.till_shifts, tills.TILL_SHIFTS_SQL),
+    (tills.till_error_periods, tills.TILL_ERROR_PERIODS_SQL),
+    (refund_stream.stream_refund_check, refund_stream.STREAM_REFUND_CHECK_SQL),
     (daily_sales.sales_cycle_index, daily_sales.SALES_CYCLE_INDEX_SQL),
 ]
 

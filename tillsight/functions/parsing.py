@@ -33,31 +33,38 @@ def missing_text(c: Column) -> Column:
     return F.when(c == F.lit(MISSING_MARKER), F.lit(None).cast("string")).otherwise(c)
 
 
+def number_text(c: Column) -> Column:
+    """The text of a number without its surrounding spaces; null if it holds anything but ASCII
+    digits, signs, a point and an exponent. Spark's own casts also take tabs, control characters
+    and the digits of other scripts."""
+    return F.when(~c.rlike("[^0-9.eE+ -]"), F.trim(c))
+
+
 def exact_number(c: Column) -> Column:
     """Plain decimal or exponent notation with optional surrounding spaces, as an exact
     decimal. Commas, letters, ``NaN``, empty text and ``NA`` give null."""
-    return F.trim(c).try_cast(EXACT_NUMBER)
+    return number_text(c).try_cast(EXACT_NUMBER)
 
 
 def whole_int(c: Column) -> Column:
     """A number that is whole and fits an int; anything else is null (``95.0`` is 95,
     ``95.5`` is null). Plain integer text takes a fast path; only other text is parsed
     as an exact decimal."""
-    t = F.trim(c)
+    t = number_text(c)
     d = t.try_cast(EXACT_NUMBER)
     exact = F.when((d == F.floor(d)) & d.between(F.lit(INT_MIN), F.lit(INT_MAX)), d.cast("int"))
     return F.coalesce(t.try_cast("int"), exact)
 
 
 def whole_long(c: Column) -> Column:
-    t = F.trim(c)
+    t = number_text(c)
     d = t.try_cast(EXACT_NUMBER)
     return F.coalesce(t.try_cast("long"), F.when(d == F.floor(d), d.try_cast("long")))
 
 
 def money(c: Column) -> Column:
     """Amount in cents, rounded half away from zero (``4.845`` is 4.85, ``-4.845`` is -4.85)."""
-    return F.trim(c).try_cast(MONEY)
+    return number_text(c).try_cast(MONEY)
 
 
 def epoch_ms(c: Column) -> Column:

@@ -67,11 +67,11 @@ def frequent_items(items: DataFrame, keys: Sequence[str], min_support: float) ->
 
 def frequent_pairs(items: DataFrame, frequent: DataFrame, keys: Sequence[str], min_support: float) -> DataFrame:
     """Unordered pairs (item_a < item_b by code point) of frequent items with their bill
-    count ``pair_count`` and the group's ``n_bills``."""
+    count ``pair_count``, the items' own ``count_a`` and ``count_b`` and the group's ``n_bills``."""
     keys = list(keys)
     # A group's frequent items are few whatever the data volume, so each window is small.
     numbered = write_and_read(
-        frequent.select(*keys, "item", "n_bills", F.row_number().over(Window.partitionBy(*keys).orderBy("item")).alias("number")),
+        frequent.select(*keys, "item", "item_count", "n_bills", F.row_number().over(Window.partitionBy(*keys).orderBy("item")).alias("number")),
         "frequent_items",
     )
     known = items.join(numbered, [*keys, "item"]).select(*keys, "trans_id", F.col("number").alias("item"))
@@ -79,12 +79,13 @@ def frequent_pairs(items: DataFrame, frequent: DataFrame, keys: Sequence[str], m
     n_bills = numbered.select(*keys, "n_bills").distinct()
     with_n = counted.join(n_bills, keys) if keys else counted.withColumn("n_bills", n_bills.select(F.max("n_bills")).scalar())
     kept = with_n.filter(_support("pair_count") >= F.lit(min_support))
-    for side in ("item_a", "item_b"):
-        text = numbered.select(*keys, F.col("number").alias(side), F.col("item").alias(f"{side}_text"))
-        kept = kept.join(text, [*keys, side])
-    return kept.select(
-        *keys, F.col("item_a_text").alias("item_a"), F.col("item_b_text").alias("item_b"), "pair_count", "n_bills"
-    )
+    for side in ("a", "b"):
+        of_item = numbered.select(
+            *keys, F.col("number").alias(f"item_{side}"), F.col("item").alias(f"text_{side}"), F.col("item_count").alias(f"count_{side}")
+        )
+        kept = kept.join(of_item, [*keys, f"item_{side}"])
+    texts = (F.col(f"text_{side}").alias(f"item_{side}") for side in ("a", "b"))
+    return kept.select(*keys, *texts, "pair_count", "count_a", "count_b", "n_bills")
 
 
 def bill_pairs(items: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -113,28 +114,20 @@ def pair_rules(
     items = materialized(items)
     _, frequent = frequent_items(items, keys, min_support)
     pairs = frequent_pairs(items, frequent, keys, min_support)
-    return directed_rules(pairs, frequent.select(*keys, "item", "item_count"), keys, min_confidence)
+    return directed_rules(pairs, keys, min_confidence)
 
 
-def directed_rules(pairs: DataFrame, item_counts: DataFrame, keys: Sequence[str], min_confidence: float) -> DataFrame:
-    """Both rules of each counted pair (``item_a, item_b, pair_count, n_bills``), with
-    the measures, keeping those meeting ``min_confidence``. ``item_counts`` holds
-    ``item, item_count`` for at least every item of the pairs."""
+def directed_rules(pairs: DataFrame, keys: Sequence[str], min_confidence: float) -> DataFrame:
+    """Both rules of each counted pair of ``frequent_pairs``, with the measures, keeping those
+    meeting ``min_confidence``."""
     keys = list(keys)
-    directed = pairs.select(
-        *keys,
-        "pair_count",
-        "n_bills",
-        F.explode(
-            F.array(
-                F.struct(F.col("item_a").alias("lhs"), F.col("item_b").alias("rhs")),
-                F.struct(F.col("item_b").alias("lhs"), F.col("item_a").alias("rhs")),
-            )
-        ).alias("r"),
-    ).select(*keys, "r.lhs", "r.rhs", "pair_count", "n_bills")
-    lhs_counts = item_counts.select(*keys, F.col("item").alias("lhs"), F.col("item_count").alias("n_lhs"))
-    rhs_counts = item_counts.select(*keys, F.col("item").alias("rhs"), F.col("item_count").alias("n_rhs"))
-    joined = directed.join(lhs_counts, [*keys, "lhs"]).join(rhs_counts, [*keys, "rhs"])
+
+    def rule(left: str, right: str) -> Column:
+        of = {"lhs": f"item_{left}", "rhs": f"item_{right}", "n_lhs": f"count_{left}", "n_rhs": f"count_{right}"}
+        return F.struct(*[F.col(c).alias(name) for name, c in of.items()])
+
+    both = F.explode(F.array(rule("a", "b"), rule("b", "a"))).alias("r")
+    joined = pairs.select(*keys, "pair_count", "n_bills", both).select(*keys, "pair_count", "n_bills", "r.*")
     n = F.col("n_bills").cast("double")
     nab = F.col("pair_count").cast("double")
     na = F.col("n_lhs").cast("double")
@@ -165,6 +158,25 @@ def rule_stability(monthly_rules: DataFrame, months_observed: Column) -> DataFra
     )
 
 
+def lasting_rules(monthly_rules: DataFrame, months_observed: DataFrame, least_run: int = 2) -> DataFrame:
+    """Rules that hold in a store for at least ``least_run`` months running, from its rules of each month.
+
+    ``months_observed`` has one row per store. ``stores_held`` counts the stores that keep the rule."""
+    rule = ("store_number", "lhs", "rhs")
+    month = F.year("month") * 12 + F.month("month")
+    # Months that follow one another are as far from their row number as the first of them.
+    run = (month - F.row_number().over(Window.partitionBy(*rule).orderBy("month"))).alias("run")
+    runs = monthly_rules.select(*rule, run).groupBy(*rule, "run").count()
+    held = runs.groupBy(*rule).agg(F.sum("count").cast("int").alias("months_held"), F.max("count").cast("int").alias("longest_run"))
+    held = write_and_read(held.where(F.col("longest_run") >= least_run), "lasting-rules")
+    stores = held.groupBy("lhs", "rhs").agg(F.count("*").cast("int").alias("stores_held"))
+    return (
+        held.join(months_observed, "store_number")
+        .join(stores, ["lhs", "rhs"])
+        .select(*rule, "months_held", "longest_run", "months_observed", "stores_held")
+    )
+
+
 def rule_label(lhs: str = "lhs", rhs: str = "rhs"):
     """``{A} => {B}``."""
     return F.concat(F.lit("{"), F.col(lhs), F.lit("} => {"), F.col(rhs), F.lit("}"))

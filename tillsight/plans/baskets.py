@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.functions import calendar
-from tillsight.operators import approximate, baskets, cleaning, ranking, segments
-from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines
-from tillsight.session import fresh_work_dir
+from tillsight.operators import approximate, baskets, cleaning, long_rules, ranking, segments, suggestions
+from tillsight.plans.common import CLASSED_LINES_SQL, raw_lines, sale_lines, written
+from tillsight.session import fresh_work_dir, write_and_read
 from tillsight.sources import basket_csv, tables
 
 RULE_COLUMNS = ("lhs", "rhs", "pair_count", "support", "confidence", "coverage", "lift")
@@ -89,6 +89,16 @@ def store_association_rules(
     return rules.select("store_number", "lhs", "rhs", "pair_count", "support", "confidence", "lift")
 
 
+def _monthly_purchases(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    sales = cleaning.sale_lines(tables.read_receipt_history(spark, tables_dir))
+    return sales.where("order_time is not null and order_id is not null and upc <> ''").select(
+        *more,
+        F.trunc(calendar.utc_date(F.unix_millis("order_time")), "month").alias("month"),
+        F.col("order_id").alias("trans_id"),
+        F.col("upc").alias("prod_id"),
+    )
+
+
 def monthly_rule_stability(
     spark: SparkSession,
     tables_dir: str,
@@ -97,16 +107,55 @@ def monthly_rule_stability(
 ) -> DataFrame:
     """Which product pairs of the receipt history are rules in month after month. Rules are mined in
     each UTC month's own bills; products are told apart by their code."""
-    sales = cleaning.sale_lines(tables.read_receipt_history(spark, tables_dir))
-    bought = sales.where("order_time is not null and order_id is not null and upc <> ''").select(
-        F.trunc(calendar.utc_date(F.unix_millis("order_time")), "month").alias("month"),
-        F.col("order_id").alias("trans_id"),
-        F.col("upc").alias("prod_id"),
-    )
+    bought = _monthly_purchases(spark, tables_dir)
     rules = _rules_from_pairs(bought, min_support, min_confidence, ("month",))
     return baskets.rule_stability(rules, bought.select(F.countDistinct("month")).scalar())
 
 
+def monthly_store_rules(
+    spark: SparkSession,
+    tables_dir: str,
+    min_support: float = baskets.MIN_SUPPORT,
+    min_confidence: float = baskets.MIN_CONFIDENCE,
+) -> DataFrame:
+    """Which product pairs are rules within one store for two months running or longer, and in how many
+    stores, to tell local habits from those of the whole chain."""
+    bought = _monthly_purchases(spark, tables_dir, "store_number").where("store_number is not null")
+    rules = _rules_from_pairs(bought, min_support, min_confidence, ("store_number", "month"))
+    observed = bought.groupBy("store_number").agg(F.count_distinct("month").cast("int").alias("months_observed"))
+    return baskets.lasting_rules(rules, observed)
+
+
+def long_association_rules(
+    spark: SparkSession,
+    tables_dir: str,
+    min_support: float = baskets.MIN_SUPPORT,
+    min_bills: int = 5,
+    min_confidence: float = baskets.MIN_CONFIDENCE,
+) -> DataFrame:
+    """Rules with two or more items on the left: what completes a basket that already holds them."""
+    items = baskets.materialized(baskets.bill_items(basket_items(spark, tables_dir)))
+    return long_rules.long_rules(items, min_support, min_bills, min_confidence)
+
+
+def basket_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Further products for each weekend bill, from what past bills hold together.
+
+    To measure the suggestions, each bill's last product by code is held out and the others are
+    shown; ``popular`` is what one would offer without looking at the bill."""
+
+    def bought(lines: DataFrame) -> DataFrame:
+        known = cleaning.sale_lines(lines).where("order_id is not null and upc <> ''")
+        return known.select(F.col("order_id").alias("trans_id"), F.col("upc").alias("item")).distinct()
+
+    history = bought(tables.read_receipt_history(spark, tables_dir))
+    bills = bought(raw_lines(spark, tables_dir)).groupBy("trans_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    asked = bills.where(F.size("items") > 1).select(
+        F.col("trans_id").alias("order_id"), F.element_at("items", -1).alias("held_out"), F.slice("items", F.lit(1), F.size("items") - 1).alias("shown")
+    )
+    return asked.join(suggestions.suggest(history, asked, k), "shown").select("order_id", "held_out", "suggested", "popular")
+
+
 def bill_segments(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
     """Segment of each bill by the departments it buys from, and how far it is from the segment's mean."""
     return segments.segment_bills(segments.bill_profiles(sale_lines(spark, tables_dir)), k)
@@ -143,9 +192,11 @@ def top_rules_by_lift(spark: SparkSession, tables_dir: str, k: int = 20) -> Data
     return ranking.top_k(_rules(spark, tables_dir), baskets.lift_order(), k).select(*TOP_RULE_COLUMNS)
 
 
-def top_lift_rule_graph(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
-    """Edges item -> rule -> item of the ``k`` highest-lift rules."""
-    top = ranking.top_k(_rules(spark, tables_dir), baskets.lift_order(), k)
+def top_lift_rule_graph(spark: SparkSession, tables_dir: str, k: int = 20, out_dir: str | None = None) -> DataFrame:
+    """Edges item -> rule -> item of the ``k`` highest-lift rules. The graph's vertices are written as
+    table ``rule_graph_vertices`` under ``out_dir`` (a new folder under the shared work root when omitted)."""
+    top = write_and_read(ranking.top_k(_rules(spark, tables_dir), baskets.lift_order(), k), "top-rules")
+    written(spark, baskets.rule_graph_vertices(top), out_dir or fresh_work_dir(spark, "rule_graph"), "rule_graph_vertices")
     return baskets.rule_graph_edges(top)
 
 
@@ -161,7 +212,14 @@ def rules_table(spark: SparkSession, tables_dir: str, path: str | None = None) -
     table = market_basket_rules(spark, tables_dir).select(
         "rank", F.col("label").alias("rules"), "support", "confidence", "lift", F.col("pair_count").alias("count")
     )
-    table.orderBy("rank").write.mode("overwrite").option("header", True).csv(path or fresh_work_dir(spark, "rules_table"))
+    # Quotes within a field are doubled, as spreadsheets read them, and spaces around names stay.
+    table.orderBy("rank").write.mode("overwrite").csv(
+        path or fresh_work_dir(spark, "rules_table"),
+        header=True,
+        escape='"',
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
+    )
     return table
 
 
@@ -289,6 +347,28 @@ MONTHLY_RULE_STABILITY_SQL = (
     "FROM rules GROUP BY lhs, rhs"
 )
 
+# Reference SQL (DuckDB): rules of each store and month, and the longest run of months that they hold in.
+MONTHLY_STORE_RULES_SQL = (
+    CLASSED_LINES_SQL.replace("FROM receipt_lines", "FROM receipt_history")
+    + _rules_sql(
+        "SELECT DISTINCT store_number, CAST(date_trunc('month', order_time) AS DATE) AS month, order_id AS t, upc AS item "
+        "FROM sales WHERE store_number IS NOT NULL AND order_time IS NOT NULL AND order_id IS NOT NULL AND upc <> ''",
+        keys="store_number, month",
+    )
+    + """, runs AS (
+  SELECT store_number, lhs, rhs, count(*) AS length FROM (
+    SELECT store_number, lhs, rhs, year(month) * 12 + month(month)
+           - row_number() OVER (PARTITION BY store_number, lhs, rhs ORDER BY month) AS run FROM rules
+  ) GROUP BY store_number, lhs, rhs, run
+), held AS (
+  SELECT store_number, lhs, rhs, CAST(sum(length) AS INTEGER) AS months_held, CAST(max(length) AS INTEGER) AS longest_run
+  FROM runs GROUP BY ALL HAVING max(length) >= 2
+), observed AS (SELECT store_number, CAST(count(DISTINCT month) AS INTEGER) AS months_observed FROM items GROUP BY ALL)
+SELECT store_number, lhs, rhs, months_held, longest_run, months_observed,
+       CAST(count(*) OVER (PARTITION BY lhs, rhs) AS INTEGER) AS stores_held
+FROM held JOIN observed USING (store_number)"""
+)
+
 # Reference SQL (DuckDB): rules of the other till system's export.
 BASKET_EXPORT_RULES_SQL = (
     "WITH _ AS (SELECT 1)"

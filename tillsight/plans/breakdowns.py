@@ -8,13 +8,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillsight.operators import breakdowns
-from tillsight.operators.slicing import PEAK, SliceSpec
-from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines
+from tillsight.operators.slicing import PEAK, SliceSpec, slice_lines
+from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines, written
+from tillsight.session import fresh_work_dir, write_and_read
 
 
-def saturday_peak_drilldown(spark: SparkSession, tables_dir: str, spec: SliceSpec = PEAK) -> DataFrame:
-    """Departments of the peak window with their share of all sales."""
-    return breakdowns.peak_department_shares(sale_lines(spark, tables_dir), spec)
+def saturday_peak_drilldown(
+    spark: SparkSession, tables_dir: str, spec: SliceSpec = PEAK, out_dir: str | None = None
+) -> DataFrame:
+    """Departments of the peak window with their share of all sales.
+
+    What sold in the window is written beside it, under ``out_dir`` (a new folder under the shared
+    work root when omitted): tables ``peak_product_summary`` and ``peak_leading_departments``. Both
+    come from the window's lines, which are set apart once."""
+    sales = sale_lines(spark, tables_dir)
+    peak = write_and_read(slice_lines(sales, spec), "peak-lines")
+    out_dir = out_dir or fresh_work_dir(spark, "peak")
+    written(spark, breakdowns.sliced_product_summary(peak, spec), out_dir, "peak_product_summary")
+    written(spark, breakdowns.leading_departments(peak, spec, 4), out_dir, "peak_leading_departments")
+    return breakdowns.peak_department_shares(sales, spec)
 
 
 def peak_product_summary(spark: SparkSession, tables_dir: str, spec: SliceSpec = PEAK) -> DataFrame:

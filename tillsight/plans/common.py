@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillsight.operators import cleaning
 from tillsight.sources import tables
@@ -32,6 +36,16 @@ def written(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str)
     return spark.read.parquet(path)
 
 
+def write_reports(spark: SparkSession, reports: Iterable[tuple[str, DataFrame]], out_dir: str) -> DataFrame:
+    """Write each report as a table under ``out_dir`` and return (output_name, row_count), counted from
+    the written tables. Reports may come one by one, so that each is planned when it is its turn."""
+    counts = [
+        written(spark, df, out_dir, name).agg(F.lit(name).alias("output_name"), F.count("*").alias("row_count"))
+        for name, df in reports
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Reference SQL (DuckDB) of the classed lines, over a view ``receipt_lines`` of the raw
 # table; the reference SQL of each report builds on it as a common table expression.
 CLASSED_LINES_SQL = """

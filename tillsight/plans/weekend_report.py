@@ -8,16 +8,13 @@ table, so the listing always describes what is on disk.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillsight.operators import breakdowns, cleaning, profiling, registers, regression, smoothing, trends
 from tillsight.operators.slicing import PEAK, SliceSpec
 from tillsight.plans import baskets as basket_plans
 from tillsight.plans import lines
-from tillsight.plans.common import raw_lines
+from tillsight.plans.common import raw_lines, write_reports
 from tillsight.session import fresh_work_dir
 
 
@@ -61,14 +58,5 @@ def full_weekend_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     raw = raw_lines(spark, tables_dir)
     paths = cleaning.write_line_classes(cleaning.clean_lines(raw, keep_extra=True), raw, f"{out_dir}/line_classes")
     classed = spark.read.parquet(paths["all"])
-    counts = []
     reports = weekend_reports(spark, tables_dir, out_dir, classed, peak, min_support, min_confidence)
-    for name, df in reports.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        counts.append(
-            spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-                F.lit(name).alias("output_name"), "row_count"
-            )
-        )
-    return reduce(DataFrame.unionByName, counts)
+    return write_reports(spark, reports.items(), out_dir)

@@ -15,6 +15,7 @@ RECEIPT_LINES = "receipt_lines"
 RECEIPT_FILES = "receipt_files"
 BASKET_EXPORT = "basket_export"
 RECEIPT_HISTORY = "receipt_history"
+RETURN_SLIPS = "return_slips"
 
 # The raw text columns of a receipt line, in their usual order.
 RAW_LINE_COLUMNS = (
@@ -55,6 +56,10 @@ def read_receipt_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, RECEIPT_HISTORY)
 
 
+def read_return_slips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, RETURN_SLIPS)
+
+
 def read_basket_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, BASKET_EXPORT)
 
