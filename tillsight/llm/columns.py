@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -15,6 +16,25 @@ def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
 
 
+def quoted(name: str) -> str:
+    """A column's name as Spark reads it back, dots and backticks included."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def for_tasks(df: DataFrame, value: object) -> Callable[[], object]:
+    """A function that gives ``value`` in every task of ``df``'s session. The definitions of its classes
+    travel along, so workers need not have this package."""
+    packed = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(value))
+    held = []
+
+    def get() -> object:
+        if not held:
+            held.append(cloudpickle.loads(packed.value))
+        return held[0]
+
+    return get
+
+
 def map_texts(
     df: DataFrame,
     schema: str,

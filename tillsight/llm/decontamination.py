@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.columns import map_texts
+from tillsight.llm.columns import for_tasks, map_texts
 from tillsight.llm.passages import WindowIndex, words_of
 
 _BASE, _PRIME = 1_000_003, (1 << 61) - 1
@@ -111,10 +111,10 @@ def leaked_passages(
 def _leaks_of(df: DataFrame, items: DataFrame, least: int, coverage: float, id_col: str, text_col: str) -> DataFrame:
     rows = items.collect()
     index = WindowIndex([words_of(r["text"].encode()) for r in rows], least)
-    shared = df.sparkSession.sparkContext.broadcast(([r["item_id"] for r in rows], index))
+    shared = for_tasks(df, ([r["item_id"] for r in rows], index))
 
     def leaks(ids: list, texts: list[bytes]):
-        item_ids, index = shared.value
+        item_ids, index = shared()
         for i, words, hits in index.shared(texts):
             places, places_there = defaultdict(set), defaultdict(set)
             for place, item, there in hits:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillsight.llm.columns import map_texts, text_or_empty
+from tillsight.llm.columns import for_tasks, map_texts, text_or_empty
 
 SEGMENT = 64
 TOGETHER = 4096  # segments that move through the network at once
@@ -165,10 +165,10 @@ def identify_languages(
     sample = passages.where("chosen").collect() or passages.limit(per_language).collect()
     network = ByteNetwork(languages or [UNKNOWN])
     network.train([r["text"].encode() for r in sample], np.array([languages.index(r["lang"]) for r in sample]), steps)
-    shared = df.sparkSession.sparkContext.broadcast(network)
+    shared = for_tasks(df, network)
 
     def predict(ids: list, texts: list[bytes]):
-        model = shared.value
+        model = shared()
         chances = model.pooled(texts)
         best = chances.argmax(1)
         for i, k, p in zip(ids, best.tolist(), chances[np.arange(len(ids)), best].tolist()):

@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
 
-from tillsight.llm.columns import map_texts
+from tillsight.llm.columns import for_tasks, map_texts
 from tillsight.llm.known_licenses import known_notices
 from tillsight.llm.passages import FOLD, WindowIndex, words_of
 
@@ -224,10 +224,10 @@ def license_notices(
     none. Notices of one word match nothing. SPDX tags give a row for each license they name. Repeated rows each give their own rows; other
     columns are ignored. ``notices`` go to every task, so keep them to a few thousand.
     """
-    shared = df.sparkSession.sparkContext.broadcast(Notices(notices, coverage, band))
+    shared = for_tasks(df, Notices(notices, coverage, band))
 
     def found(ids: list, texts: list[bytes]):
-        for i, taken in shared.value.found(texts).items():
+        for i, taken in shared().found(texts).items():
             places = [m.span() for m in re.finditer(rb"\S+", texts[i].translate(FOLD))]
             done = chars = 0  # bytes and code points before the place reached
             for first, end, _, share, name in taken:

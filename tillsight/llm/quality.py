@@ -101,7 +101,7 @@ def judge_quality(
     """``doc_id``, the counts, ``base_failed``, ``kept`` and the trees' ``quality`` (0 to 1).
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad, null unknown). The trees learn
-    from at most ``labelled`` of them, chosen by a hash of the id. With no label, or one kind
+    from about ``labelled`` of them, or all if there are fewer, chosen by a hash of the id. With no label, or one kind
     only, the base rule alone decides. Null and empty texts have no words and fail. Rows with the
     same id each give a row; other columns are ignored; an empty table gives an empty result.
     """
@@ -111,7 +111,9 @@ def judge_quality(
     counted = write_and_read(map_texts(df, schema, rows, id_col, text_col), "document-statistics")
 
     known = labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    sample = counted.join(known, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(labelled).toPandas()
+    share = min(1.0, labelled / max(1, known.count()))
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) < int(share * (1 << 30))
+    sample = counted.join(known.where(chosen), "doc_id").toPandas().sort_values(["doc_id", *COUNTS], ignore_index=True)
     x = features({c: sample[c].to_numpy(float) for c in COUNTS})
     trees = boosted_trees.fit(x, sample["quality"].to_numpy(float), np.array(list(FEATURES.values())))
 

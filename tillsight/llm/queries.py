@@ -68,7 +68,7 @@ def document_licenses(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that repeat an earlier one, exactly or but for a word."""
+    """Every document without the lines that repeat an earlier one, exactly or but for one word in eight."""
     return line_dedup.without_repeated_lines(documents(spark, tables_dir))
 
 
