@@ -23,7 +23,8 @@ def frequent_sets(items: DataFrame, min_support: float, min_bills: int) -> tuple
     """
     bills = items.select(F.count_distinct("trans_id")).first()[0]
     least = max(min_bills, math.ceil(min_support * bills * (1 - 1e-12)))
-    common = items.groupBy("item").count().where(F.col("count") >= least).select("item")
+    # Written, so that Spark knows how few these are and need not bring a very common item's bills together.
+    common = write_and_read(items.groupBy("item").count().where(F.col("count") >= least).select("item"), "common-items")
     baskets = items.join(common, "item").groupBy("trans_id").agg(F.collect_list("item").alias("items"))
     baskets = write_and_read(baskets.select("items"), "baskets")
     kept = baskets.count()

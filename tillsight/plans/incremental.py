@@ -11,10 +11,12 @@ is a no-op.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillsight.operators import cleaning, trends
+from tillsight.operators import cleaning, ranking, trends
 from tillsight.plans.common import raw_lines
 from tillsight.plans.lines import INGEST_COLUMNS, ingest_files
 from tillsight.session import fresh_work_dir
@@ -156,10 +158,18 @@ def read_trend(spark: SparkSession, state_dir: str) -> DataFrame:
     return versioned.read_latest(spark, f"{state_dir}/trend", TREND_SCHEMA)
 
 
-def _file_groups(files: DataFrame, files_at_once: int) -> list[list[int]]:
-    """The file ids in ascending order, in groups that are taken in together."""
-    ids = [r["file_id"] for r in files.select("file_id").distinct().orderBy("file_id").collect()]
-    return [ids[k : k + files_at_once] for k in range(0, len(ids), files_at_once)]
+def _file_groups(files: DataFrame, files_at_once: int) -> Iterator[DataFrame]:
+    """The files in ascending order, in groups that are taken in together.
+
+    The lines are written once into a folder for each group, so a group reads its own files only."""
+    spark = files.sparkSession
+    places = ranking.with_position(files.select("file_id").distinct(), [F.asc("file_id")], "place")
+    group = F.floor((F.col("place") - 1) / files_at_once).cast("int").alias("group")
+    path = fresh_work_dir(spark, "file_groups")
+    files.join(places.select("file_id", group), "file_id").write.partitionBy("group").parquet(path)
+    last = places.agg(F.max(group)).first()[0]
+    for k in range(0 if last is None else last + 1):
+        yield spark.read.schema(files.schema).parquet(f"{path}/group={k}")
 
 
 def incremental_store_hourly_trend(
@@ -173,7 +183,7 @@ def incremental_store_hourly_trend(
     take_in_sales(spark, state_dir, lines)
     files = tables.read_receipt_files(spark, tables_dir)
     for group in _file_groups(files, files_at_once):
-        lines = ingest_files(files.filter(F.col("file_id").isin(group)))
+        lines = ingest_files(group)
         file_sales = lines.filter(F.col("line_class") == cleaning.SALE).withColumn(
             "batch", F.concat(F.lit("file-"), F.col("file_id").cast("string"))
         )
@@ -243,5 +253,5 @@ def resumable_file_ingest(
     out_dir = out_dir or fresh_work_dir(spark, "file_ingest")
     files = tables.read_receipt_files(spark, tables_dir)
     for group in _file_groups(files, files_at_once):
-        ingest_pending(spark, files.filter(F.col("file_id").isin(group)), out_dir)
+        ingest_pending(spark, group, out_dir)
     return read_ingested(spark, out_dir)
