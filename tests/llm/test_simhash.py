@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import xxhash
+from pyspark.sql import functions as F
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tillsight.llm import simhash
@@ -65,6 +66,23 @@ def test_links_span_a_large_block_of_close_fingerprints():
     assert group == plain_components(prints, 4)
 
 
+def test_large_blocks_are_split_and_lose_no_link(spark):
+    r = random.Random(3)
+    base, loose = r.getrandbits(64), r.sample(range(64), 24)
+    prints = set()
+    while len(prints) < 500:  # variants of one text, most of them further apart than four bits
+        prints.add(base ^ sum(1 << b for b in loose if r.random() < 0.2))
+    prints = sorted(prints)
+    rows = [(p - (1 << 64) if p >> 63 else p, i) for i, p in enumerate(prints)]
+    classes = spark.createDataFrame(rows, "print long, first_id long")
+    blocks = classes.select(F.lit(1).cast("long").alias("block"), "print", F.col("first_id").alias("id"))
+    sizes = simhash._without_large_blocks(blocks, 4, 60).groupBy("block").count()
+    assert sizes.agg(F.max("count")).first()[0] <= 60
+    got = dict(map(tuple, connected_components(simhash.close_links(classes, 4, large=60)).collect()))
+    want = plain_components(prints, 4)
+    assert len(set(want)) > 1 and [got.get(i, i) for i in range(len(prints))] == want
+
+
 def test_empty_table_and_repeated_ids(spark):
     docs = documents(spark, ["one two three four five", "six"])
     assert simhash.near_duplicates(docs.where("doc_id < 0")).count() == 0

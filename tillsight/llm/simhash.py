@@ -3,18 +3,20 @@
 Each document gets a 64-bit fingerprint of its word shingles. To find fingerprints that
 differ in at most ``d`` bits without comparing all, the bits are cut into ``d + 2`` blocks:
 ``d`` changed bits touch at most ``d`` of them, so a close pair agrees on two whole blocks.
-Fingerprints meet on every pair of blocks and only there is their distance counted.
+Fingerprints meet on every pair of blocks and only there is their distance counted. Where too
+many agree on a pair of blocks, they must agree on further bits as well to meet.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
+from random import Random
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.llm.columns import map_texts
@@ -27,6 +29,7 @@ _BYTE_BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bito
 _AT = np.arange(8) * 256
 _STEP = 1 << 18  # shingles of a very long text are counted in steps of this many
 SMALL_BLOCK = 16
+LARGE_BLOCK = 1 << 14  # fingerprints that one task compares with each other in under a second
 
 
 def fingerprint(text: bytes, shingle: int) -> int:
@@ -75,21 +78,45 @@ def near_duplicates(
     )
 
 
-def close_links(classes: DataFrame, max_bits: int) -> DataFrame:
+def _shared_bits(masks: list[int], *given: str) -> Column:
+    """For each mask a number that is equal for fingerprints with the same bits there (and the same ``given``)."""
+    signed = lambda m: m - (1 << BITS) if m >> (BITS - 1) else m
+    return F.array(*[F.xxhash64(*given, F.lit(k), F.col("print").bitwiseAND(F.lit(signed(m)))) for k, m in enumerate(masks)])
+
+
+def close_links(classes: DataFrame, max_bits: int, large: int = LARGE_BLOCK) -> DataFrame:
     """Links ``a, b`` between the ids of distinct fingerprints that connect every pair within
     ``max_bits`` bits, directly or through others."""
     edges = np.linspace(0, BITS, max_bits + 3).round().astype(int)
     blocks = [((1 << int(b)) - 1) ^ ((1 << int(a)) - 1) for a, b in zip(edges, edges[1:])]
-    masks = [a | b for a, b in combinations(blocks, 2)]
-    signed = lambda m: m - (1 << BITS) if m >> (BITS - 1) else m
-    keys = F.array(*[F.xxhash64(F.lit(k), F.col("print").bitwiseAND(F.lit(signed(m)))) for k, m in enumerate(masks)])
-    dealt = (
-        classes.select(F.explode(keys).alias("block"), "print", F.col("first_id").alias("id"))
-        .repartition("block")
+    keys = _shared_bits([a | b for a, b in combinations(blocks, 2)])
+    dealt = _without_large_blocks(classes.select(F.explode(keys).alias("block"), "print", F.col("first_id").alias("id")), max_bits, large)
+    id_type = classes.schema["first_id"].dataType.simpleString()
+    return (
+        dealt.repartition("block")
         .sortWithinPartitions("block")
+        .mapInArrow(lambda batches: _links(batches, max_bits), f"a {id_type}, b {id_type}")
     )
-    id_type = classes.schema["first_id"].dataType.simpleString()
-    return dealt.mapInArrow(lambda batches: _links(batches, max_bits), f"a {id_type}, b {id_type}")
+
+
+def _without_large_blocks(dealt: DataFrame, max_bits: int, large: int) -> DataFrame:
+    """``block, print, id`` with blocks of more than ``large`` fingerprints split.
+
+    All bits are dealt into one set more than may differ, so a close pair agrees on a whole set and
+    still meets in the part named by its bits there. Each step deals the bits anew. The steps come to
+    an end, since a block's fingerprints are distinct and agree on more bits each time.
+    """
+    sets = max_bits + 1
+    for step in count():
+        counts = dealt.groupBy("block").count().where(F.col("count") > large)
+        hot = write_and_read(counts.select(F.col("block").alias("hot")), "large-blocks")
+        if hot.isEmpty():
+            return dealt
+        bits = Random(step).sample(range(BITS), BITS)
+        masks = [sum(1 << b for b in bits[k::sets]) for k in range(sets)]
+        parts = F.when(F.col("hot").isNull(), F.array("block")).otherwise(_shared_bits(masks, "block"))
+        split = dealt.join(hot, dealt["block"] == hot["hot"], "left").select(F.explode(parts).alias("block"), "print", "id")
+        dealt = write_and_read(split, "blocks")
 
 
 def _links(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.RecordBatch]:
