@@ -1,11 +1,14 @@
 """License notices and benchmark passages in made-up documents."""
 
 import random
+from itertools import product
+
+import numpy as np
 
 from tests.llm.rows import ODD_TEXTS, documents, prose
 from tillsight.llm.decontamination import leaked_passages, tiles
 from tillsight.llm.known_licenses import TEXTS
-from tillsight.llm.licenses import NOTICES, license_notices
+from tillsight.llm.licenses import NOTICES, align_long, license_notices, windows_left, winnowed
 
 
 def plain_tiles(text, item, least):
@@ -105,3 +108,54 @@ def test_headers_tags_and_full_texts_of_common_licenses(spark):
     }
     rows = license_notices(documents(spark, list(want))).collect()
     assert [[r.license for r in rows if r.doc_id == i] for i in range(len(want))] == list(want.values())
+
+
+def test_names_and_versions_of_licenses(spark):
+    want = {
+        "Dual licensed under the GPL 2.0 or the MIT License.": ["GPL-2.0-only", "MIT"],
+        "Available under the GPL-3.0 or a commercial license.": ["GPL-3.0-only"],
+        "Under the GNU General Public License, version 2, not any later version.": ["GPL-2.0-only"],
+        "Under the GNU General Public License, version 2 or any later version.": ["GPL-2.0-or-later"],
+        "Licensed under GPLv3.": ["GPL-3.0-only"],
+        "Licensed under GPLv3 or later.": ["GPL-3.0-or-later"],
+        "A tool.\n# License: MIT\nimport os": ["MIT"],
+        "Licensed under MIT": ["MIT"],
+        "License: see below. He worked under MIT professors.": [],
+    }
+    rows = license_notices(documents(spark, list(want))).collect()
+    assert [[r.license for r in sorted(rows, key=lambda r: r.start) if r.doc_id == i] for i in range(len(want))] == list(want.values())
+
+
+def plain_common(notice, text, at, band):
+    """Most words in common and in order, within the band, by the full table."""
+    table = [[0] * (len(text) + 1) for _ in range(len(notice) + 1)]
+    for i, word in enumerate(notice, 1):
+        for j, other in enumerate(text, 1):
+            same = word == other and abs(j - at - i) <= band
+            table[i][j] = max(table[i - 1][j], table[i][j - 1], table[i - 1][j - 1] + same)
+    return table[-1][-1]
+
+
+def test_long_notices_are_aligned_within_the_band():
+    r = random.Random(4)
+    for _ in range(300):
+        notice = [r.randrange(12) for _ in range(40)]
+        passage = [w for w in notice if r.random() > 0.1]
+        passage[10:10] = [r.randrange(12) for _ in range(r.randrange(4))]
+        before = [r.randrange(12) for _ in range(r.randrange(9))]
+        text, at = before + passage + [r.randrange(12) for _ in range(20)], len(before) - r.randrange(4)
+        matched, first, end = align_long(notice, text, at, 6)
+        seen = text[: max(0, at) + 46]
+        assert matched == plain_common(notice, [-1] * max(0, at) + seen[max(0, at) : at + 46], at, 6)
+        assert matched == plain_common(notice, [-1] * first + text[first:end], at, 6)
+
+
+def test_windows_that_changed_words_leave():
+    r = random.Random(6)
+    for _ in range(40):
+        hashes = np.array([r.randrange(50) for _ in range(10)], np.uint64)
+        places = winnowed(hashes)
+        assert all(i in places or i + 1 in places for i in range(9))
+        for edits in range(3):
+            left = (sum(not any(p <= e < p + 3 for e in at) for p in places) for at in product(range(12), repeat=edits))
+            assert windows_left(places, 3, edits) == min(left)

@@ -1,5 +1,8 @@
 """Notices of common licenses by SPDX identifier: what documents say about their license, file
-headers, and the full texts in the folder ``license_texts``."""
+headers, and the full texts in the folder ``license_texts``.
+
+The texts of AGPL-3.0 and of the CC-BY variants other than CC-BY-4.0 were put together from GPL-3.0 and
+CC-BY-4.0 with their own sections. They serve to recognise these licenses, not to quote them."""
 
 from __future__ import annotations
 
@@ -70,6 +73,9 @@ def known_notices() -> Iterator[tuple[str, str]]:
     for license, names in NAMES.items():
         for name in names:
             yield from _stated(license, f"the {name}")
+            yield license, f"or the {name}"
+        for said in ("licensed", "released", "distributed"):
+            yield license, f"{said} under {license}"
     for short, kind, versions in GNU:
         yield from _gnu(short, f"GNU {kind} Public License", versions)
     for short, name in CC.items():
@@ -97,6 +103,10 @@ def _gnu(short: str, name: str, versions: tuple[str, ...]) -> Iterator[tuple[str
         for said in (f"{name}, version {number}", f"{name} v{number}", f"{name} v{version}", f"{short}v{number}", f"{short} {version}"):
             yield from _stated(only, f"the {said}")
             yield from _stated(later, f"the {said} or later")
+            yield only, f"or the {said}"
+        for said in (f"{short}v{number}", f"{short} {version}"):
+            yield only, f"under {said}"
+            yield later, f"under {said} or later"
         yield later, f"under the {name}, version {number} or any later version"
         program = "library" if short == "LGPL" else "program"
         start = (

@@ -1,8 +1,9 @@
 """License notices in documents.
 
-All runs of two or three words of known notices form an inverted index. Where a document shares
-as many of them in about the right places as a notice within the limit must keep, the notice is
-aligned with the words there, so changed, missing and added words are allowed for.
+Runs of words of known notices form an inverted index: of long notices the winnowed ones, the
+smaller hash of every two neighbours, and of short notices all. Where a document shares as many of
+them in about the right places as a notice within the limit must keep, the notice is aligned with
+the words there within a band, so changed, missing and added words are allowed for.
 """
 
 from __future__ import annotations
@@ -12,6 +13,7 @@ from bisect import bisect, bisect_left, bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tillsight.llm.columns import for_tasks, map_texts
@@ -23,6 +25,8 @@ NAMED = 60
 
 TAG = re.compile(rb"SPDX-License-Identifier:[ \t]*([(]*[A-Za-z0-9][A-Za-z0-9.+:-]*(?:[ \t()]+(?:AND|OR|WITH)[ \t(]+[A-Za-z0-9][A-Za-z0-9.+:-]*)*)")
 
+LABEL = re.compile(rb"(?m)^[^\w\n]*Licen[sc]e:[ \t]*([A-Za-z0-9][A-Za-z0-9.-]*[A-Za-z0-9])[.,;]?[ \t\r]*$")
+
 # Common license notices by SPDX identifier; a license may have several.
 NOTICES = (
     ("All-rights-reserved", "All rights reserved."),
@@ -45,8 +49,14 @@ NOTICES = (
 )
 
 
+IDENTIFIERS = {name for name, _ in NOTICES}
+
+
 def tagged(text: bytes) -> Iterator[tuple[str, int, int]]:
-    """``license, start, end`` in bytes of each license that an SPDX tag names."""
+    """``license, start, end`` in bytes of each license that an SPDX tag or a line ``License: name`` names."""
+    for label in LABEL.finditer(text):
+        if label[1].decode() in IDENTIFIERS:
+            yield label[1].decode(), label.start(1), label.end(1)
     for tag in TAG.finditer(text):
         for name in re.finditer(rb"(WITH[ \t(]+)?([A-Za-z0-9][A-Za-z0-9.+:-]*)", tag[1]):
             if not name[1] and name[2] not in (b"AND", b"OR"):
@@ -79,29 +89,46 @@ def align(notice: list[int], text: list[int], at: int, band: int) -> tuple[int,
     return best[1:]
 
 
-def align_long(notice: list[int], text: list[int], start: int, end: int) -> tuple[int, int, int]:
-    """As ``align``, for a long notice anywhere between two places of ``text``: the longest common
-    subsequence, with a row of its table held as the bits of one number."""
+def align_long(notice: list[int], text: list[int], at: int, band: int) -> tuple[int, int, int]:
+    """As ``align``, for a long notice: the most words in common and in order, each at most ``band``
+    places from where a notice that starts at ``at`` has it. A row of the table is the bits of one number."""
 
-    def common(notice: list[int], part: list[int]) -> tuple[int, int]:
-        """Its length, and how much of ``part`` it needs."""
-        of, full = defaultdict(int), (1 << len(notice)) - 1
+    def common(notice: list[int], part: list[int], ahead: int) -> tuple[int, int]:
+        """Their number, and how much of ``part`` they need. Its first word is the notice's word ``ahead``."""
+        of, full, near = defaultdict(int), (1 << len(notice)) - 1, (1 << 2 * band + 1) - 1
         for i, word in enumerate(notice):
             of[word] |= 1 << i
         row, needed, zeros = full, 0, 0
-        for place, word in enumerate(part, 1):
+        for place, word in enumerate(part):
             if word in of:
-                both = row & of[word]
+                low = ahead + place - band
+                both = row & of[word] & (near << low if low >= 0 else near >> -low)
                 new = ((row + both) | (row - both)) & full
                 if new != row and (now := len(notice) - new.bit_count()) > zeros:
-                    needed, zeros = place, now
+                    needed, zeros = place + 1, now
                 row = new
         return zeros, needed
 
-    start = max(0, start)
-    matched, needed = common(notice, text[start:end])
+    n, start = len(notice), max(0, at)
+    matched, needed = common(notice, text[start : at + n + band], start - at)
     end = start + needed
-    return matched, end - common(notice[::-1], text[start:end][::-1])[1], end
+    return matched, end - common(notice[::-1], text[start:end][::-1], n - end + at)[1], end
+
+
+def winnowed(hashes: np.ndarray) -> list[int]:
+    """Places of the smaller of every two neighbouring hashes."""
+    if len(hashes) < 2:
+        return list(range(len(hashes)))
+    return np.unique(np.arange(len(hashes) - 1) + (hashes[1:] < hashes[:-1])).tolist()
+
+
+def windows_left(places: list[int], k: int, edits: int) -> int:
+    """How many of the windows of ``k`` words at ``places`` any ``edits`` changed words leave alone, at least."""
+    taken = [np.zeros(edits + 1, np.int64)]  # by number of edits, up to each place
+    for i, place in enumerate(places):
+        hit = i + 1 - bisect_left(places, place - k + 1)
+        taken = [*taken, np.maximum(taken[-1], np.r_[0, hit + taken[-hit][:-1]])][-k:]
+    return len(places) - int(taken[-1][-1])
 
 
 class Notices:
@@ -112,22 +139,34 @@ class Notices:
         self.groups = []
         for k, chosen in ((3, lambda n: n >= LONG), (2, lambda n: n < LONG)):
             group = [(name, text) for name, text in notices if chosen(len(words_of(text.encode())))]
-            index = WindowIndex([words_of(text.encode()) for _, text in group], k)
+            index = WindowIndex([words_of(text.encode()) for _, text in group], k, winnowed if k == 3 else None)
             naming = [self._naming(text, index) for _, text in group]
-            self.groups.append((k, [name for name, _ in group], index, naming, [self._least(len(n), k) for n in index.numbers]))
+            self.groups.append((k, [name for name, _ in group], index, naming, self._least(index)))
 
     def _naming(self, text: str, index: WindowIndex) -> set[int]:
-        """Words that name the license and its version: those with a capital or a digit, but for the first."""
+        """Words that name the license and its version: those with a capital or a digit, but for the first,
+        and the words of "or later"."""
         if len(words_of(text.encode())) >= NAMED:
             return set()
-        words = re.findall(r"\b(?:[A-Z]|[0-9])\w*", text[1:])
+        words = re.findall(r"\b(?:[A-Z]|[0-9])\w*", text[1:]) + ["or", "later"] * ("later" in text)
         return {index.vocabulary[w] for word in words for w in words_of(word.encode())}
 
-    def _least(self, n: int, k: int) -> int:
-        """Windows that a passage within the limit keeps: each changed word takes ``k`` of them, and
-        each added one ``k - 1``."""
-        changed = int((1 - self.coverage) * n + 1e-9)
-        return max(1, n - k + 1 - k * changed - (k - 1) * (1 + n // 16))
+    def _least(self, index: WindowIndex) -> list[int]:
+        """Indexed windows that a passage within the limit keeps of each notice, with some words added."""
+        places = defaultdict(list)
+        for windows in index.places.values():
+            for t, there in windows:
+                places[t].append(there)
+        least = []
+        for t, notice in enumerate(index.numbers):
+            n, k = len(notice), index.k
+            changed = int((1 - self.coverage) * n + 1e-9)
+            if n >= LONG:
+                left = windows_left(sorted(places[t]), k, changed + 1 + n // 16)
+            else:  # an added word takes one window less than a changed one
+                left = n - k + 1 - k * changed - (k - 1) * (1 + n // 16)
+            least.append(max(1, left))
+        return least
 
     def found(self, texts: list[bytes]) -> dict[int, list[tuple[int, int, int, float, str]]]:
         """For each text with notices ``first, end, matched, coverage, license`` in words, in order."""
@@ -176,7 +215,7 @@ class Notices:
             elif n < LONG:
                 yield align(notice, words, at, self.band)
             else:
-                yield align_long(notice, words, at, at + slack + n)
+                yield align_long(notice, words, at, slack)
 
 
 def _peaks(drifts: list[int], apart: int) -> Iterator[int]:
@@ -221,8 +260,9 @@ def license_notices(
     count code points; the end is exclusive. Case and ASCII punctuation are ignored. In notices
     of under ``NAMED`` words, those that name the license and its version must be there. Of notices
     that overlap in a text the one with the most matched words counts. Null and empty texts have
-    none. Notices of one word match nothing. SPDX tags give a row for each license they name. Repeated rows each give their own rows; other
-    columns are ignored. ``notices`` go to every task, so keep them to a few thousand.
+    none, and an empty table gives an empty result. Notices of one word match nothing. SPDX tags give a
+    row for each license they name, and so do lines like ``License: MIT``. Repeated rows each give their
+    own rows; other columns are ignored. Of notices that match equally well the first by place and name counts. ``notices`` go to every task, so keep them to a few thousand.
     """
     shared = for_tasks(df, Notices(notices, coverage, band))
 
