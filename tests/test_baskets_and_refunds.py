@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -64,6 +65,13 @@ def test_suggestions_equal_a_plain_search(spark):
         assert got[tuple(s)]["suggested"] == list(dict.fromkeys(best + popular))[:5]
 
 
+def test_candidates_of_baskets_are_not_shuffled(spark, capsys):
+    baskets = spark.createDataFrame([(["i1", "i2"],), (["i3"],)], "shown array<string>")
+    suggestions.suggest(as_items(spark, random_bills(5, 50)), baskets).explain()
+    plan = capsys.readouterr().out
+    assert "Exchange" in plan and not re.search(r"hashpartitioning\(set#\d+L?, candidate", plan)
+
+
 def test_refunds_in_any_order_and_across_restarts(spark, tmp_path):
     def line(number, bill, upc, amount):
         return (number, bill, "1500000000000", "1", "5", "1", upc, "n", "d", amount)

@@ -146,13 +146,14 @@ def basket_suggestions(spark: SparkSession, tables_dir: str, k: int = 5) -> Data
 
     def bought(lines: DataFrame) -> DataFrame:
         known = cleaning.sale_lines(lines).where("order_id is not null and upc <> ''")
-        return known.select(F.col("order_id").alias("trans_id"), F.col("upc").alias("item")).distinct()
+        return known.select(F.col("order_id").alias("trans_id"), F.col("upc").alias("item"))
 
-    history = bought(tables.read_receipt_history(spark, tables_dir))
-    bills = bought(raw_lines(spark, tables_dir)).groupBy("trans_id").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    history = bought(tables.read_receipt_history(spark, tables_dir)).distinct()
+    bills = bought(raw_lines(spark, tables_dir)).groupBy("trans_id").agg(F.sort_array(F.collect_set("item")).alias("items"))
     asked = bills.where(F.size("items") > 1).select(
         F.col("trans_id").alias("order_id"), F.element_at("items", -1).alias("held_out"), F.slice("items", F.lit(1), F.size("items") - 1).alias("shown")
     )
+    asked = write_and_read(asked, "asked-baskets")
     return asked.join(suggestions.suggest(history, asked, k), "shown").select("order_id", "held_out", "suggested", "popular")
 
 
