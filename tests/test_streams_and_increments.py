@@ -144,3 +144,11 @@ def test_estimated_top_products_find_every_product_over_the_threshold(spark, sf0
     for r in heavy:
         assert (r.store_number, r.description) in found
     assert len(found) <= sum(math.ceil(1 / (0.95 * threshold)) for _ in range(len({s for s, _ in found})))
+
+
+def test_large_backlog_of_files_is_taken_in_with_few_commits(spark):
+    files = spark.range(1000).selectExpr("id AS file_id", "1 AS line_no", "'line_id' AS line")
+    groups = [sorted(r["file_id"] for r in g.collect()) for g in incremental._file_groups(files, None)]
+    assert groups == [list(range(k, k + 125)) for k in range(0, 1000, 125)]
+    few = [g.count() for g in incremental._file_groups(files.where("file_id < 100"), None)]
+    assert few == [64, 36]

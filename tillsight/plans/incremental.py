@@ -158,12 +158,19 @@ def read_trend(spark: SparkSession, state_dir: str) -> DataFrame:
     return versioned.read_latest(spark, f"{state_dir}/trend", TREND_SCHEMA)
 
 
-def _file_groups(files: DataFrame, files_at_once: int) -> Iterator[DataFrame]:
-    """The files in ascending order, in groups that are taken in together.
+FILES_AT_ONCE = 64  # taken in together, or more of a large backlog
+MOST_GROUPS = 8
+
+
+def _file_groups(files: DataFrame, files_at_once: int | None) -> Iterator[DataFrame]:
+    """The files in ascending order, in groups that are taken in together: ``files_at_once`` of them, or
+    without it at least ``FILES_AT_ONCE`` and an eighth of all files, as each commit costs some seconds and
+    compares with all earlier ones.
 
     The lines are written once into a folder for each group, so a group reads its own files only."""
     spark = files.sparkSession
     places = ranking.with_position(files.select("file_id").distinct(), [F.asc("file_id")], "place")
+    files_at_once = files_at_once or max(FILES_AT_ONCE, -(-places.count() // MOST_GROUPS))
     group = F.floor((F.col("place") - 1) / files_at_once).cast("int").alias("group")
     path = fresh_work_dir(spark, "file_groups")
     files.join(places.select("file_id", group), "file_id").write.partitionBy("group").parquet(path)
@@ -173,11 +180,11 @@ def _file_groups(files: DataFrame, files_at_once: int) -> Iterator[DataFrame]:
 
 
 def incremental_store_hourly_trend(
-    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_at_once: int = 64
+    spark: SparkSession, tables_dir: str, state_dir: str | None = None, files_at_once: int | None = None
 ) -> DataFrame:
     """Start the trend from the line table's sale lines, then take in the raw files'
     sale lines in order of file id, each file as its own batch and ``files_at_once`` of them
-    per commit; the result equals the trend of both sources together."""
+    per commit (see ``_file_groups``); the result equals the trend of both sources together."""
     state_dir = state_dir or fresh_work_dir(spark, "incremental_trend")
     lines = cleaning.sale_lines(raw_lines(spark, tables_dir)).withColumn("batch", F.lit("lines"))
     take_in_sales(spark, state_dir, lines)
