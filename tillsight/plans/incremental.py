@@ -240,22 +240,14 @@ def read_ingested(spark: SparkSession, out_dir: str) -> DataFrame:
     commits, ledger = _committed(spark, out_dir)
     if not commits:
         return spark.createDataFrame([], ",".join(f"{c} string" for c in INGEST_COLUMNS)).select(*INGEST_COLUMNS)
-    parts = [
-        spark.read.parquet(f"{out_dir}/lines/commit={c}").join(
-            ledger.filter(F.col("commit") == c).select("file_id"), "file_id", "left_semi"
-        )
-        for c in commits
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*INGEST_COLUMNS)
+    lines = spark.read.option("basePath", f"{out_dir}/lines").parquet(*[f"{out_dir}/lines/commit={c}" for c in commits])
+    return lines.join(ledger, ["commit", "file_id"], "left_semi").select(*INGEST_COLUMNS)
 
 
 def resumable_file_ingest(
-    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_at_once: int = 64
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, files_at_once: int | None = None
 ) -> DataFrame:
-    """Ingest every raw file exactly once. ``files_at_once`` files are committed together, so
+    """Ingest every raw file exactly once. ``files_at_once`` files (see ``_file_groups``) are committed together, so
     a stop loses the work on those at most; a run with nothing pending writes nothing."""
     out_dir = out_dir or fresh_work_dir(spark, "file_ingest")
     files = tables.read_receipt_files(spark, tables_dir)
