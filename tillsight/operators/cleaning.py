@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillsight.functions import calendar, parsing
+from tillsight.session import open_partitions
 
 SALE = "sale"
 DEDUCTION = "deduction"
@@ -183,7 +184,8 @@ def write_line_classes(classed: DataFrame, raw: DataFrame, out_dir: str, mode: s
     keeps the raw text and takes a second.
     """
     classes_path = f"{out_dir}/lines_by_class"
-    classed.write.mode(mode).partitionBy("line_class").parquet(classes_path)
+    with open_partitions(classed.sparkSession, len(LINE_CLASSES)):
+        classed.write.mode(mode).partitionBy("line_class").parquet(classes_path)
     quarantine_path = f"{out_dir}/quarantine"
     quarantine(raw).write.mode(mode).parquet(quarantine_path)
     paths = {c: f"{classes_path}/line_class={c}" for c in (SALE, DEDUCTION, EXCLUDED)}

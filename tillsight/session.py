@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -78,3 +80,16 @@ def write_and_read(df: DataFrame, purpose: str) -> DataFrame:
     path = fresh_work_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+@contextmanager
+def open_partitions(spark: SparkSession, most: int) -> Iterator[None]:
+    """Writes started inside keep a file open for each of up to ``most`` partition values. Otherwise each
+    task sorts its rows by the value first, and holds them all for that."""
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
