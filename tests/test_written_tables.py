@@ -7,10 +7,13 @@ import glob
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tillsight.functions import parsing
+from tillsight.operators import cleaning
 from tillsight.plans import baskets, breakdowns
 from tillsight.sources.tables import RAW_LINE_COLUMNS
+from tillsight.streaming import clean_stream
 
 SATURDAY_5PM = "1500742800000"
 NAMES = ['PIPE 5" LONG, STEEL', 'say "hi"', " padded ", "back\\slash", "plain"]
@@ -68,3 +71,19 @@ def test_only_plain_numbers_parse(spark):
     for text, value in good.items():
         assert got[text] == (value, Decimal(value), value)
     assert all(got[text] == (None, None, None) for text in [*bad, None])
+
+
+def test_line_classes_are_written_without_sorting(spark, tmp_path, monkeypatch):
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before, seen = spark.conf.get(name), []
+    write, run = DataFrameWriter.parquet, clean_stream.run_available
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, *a, **k: (seen.append(spark.conf.get(name)), write(self, *a, **k))[1])
+    monkeypatch.setattr(clean_stream, "run_available", lambda *a: (seen.append(spark.conf.get(name)), run(*a))[1])
+    columns = ",".join(f"{c} string" for c in RAW_LINE_COLUMNS)
+    raw = spark.createDataFrame([("a", "b", "1500000000000", "1", "5", "1", "u", "n", "d", amount) for amount in ("1", "-1", "x")], columns)
+    paths = cleaning.write_line_classes(cleaning.clean_lines(raw), raw, str(tmp_path / "classes"))
+    assert seen[0] == "4" and spark.read.parquet(paths["all"]).count() == 3
+    raw.write.parquet(str(tmp_path / "receipt_lines"))
+    seen.clear()
+    assert clean_stream.stream_clean_lines(spark, str(tmp_path), str(tmp_path / "out")).count() == 3
+    assert seen[0] == "4" and spark.conf.get(name) == before

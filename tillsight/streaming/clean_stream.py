@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import cleaning
-from tillsight.session import fresh_work_dir
+from tillsight.session import fresh_work_dir, open_partitions
 from tillsight.sources import tables
 from tillsight.streaming.common import run_available
 
@@ -22,12 +22,13 @@ def start_clean_stream(lines: DataFrame, out_dir: str) -> tuple[str, str]:
     classed = cleaning.clean_lines(lines, keep_extra=False)
     classes_path = f"{out_dir}/lines_by_class"
     quarantine_path = f"{out_dir}/quarantine"
-    run_available(
-        classed.writeStream.format("parquet")
-        .partitionBy("line_class")
-        .option("checkpointLocation", f"{out_dir}/_checkpoints/classes"),
-        classes_path,
-    )
+    with open_partitions(lines.sparkSession, len(cleaning.LINE_CLASSES)):
+        run_available(
+            classed.writeStream.format("parquet")
+            .partitionBy("line_class")
+            .option("checkpointLocation", f"{out_dir}/_checkpoints/classes"),
+            classes_path,
+        )
     run_available(
         cleaning.quarantine(lines, tables.RAW_LINE_COLUMNS)
         .writeStream.format("parquet")
