@@ -87,3 +87,10 @@ def test_line_classes_are_written_without_sorting(spark, tmp_path, monkeypatch):
     seen.clear()
     assert clean_stream.stream_clean_lines(spark, str(tmp_path), str(tmp_path / "out")).count() == 3
     assert seen[0] == "4" and spark.conf.get(name) == before
+
+
+def test_more_lines_are_compared_in_more_partitions(spark, monkeypatch):
+    monkeypatch.setattr(cleaning, "LINES_AT_ONCE", 10)
+    lines = spark.range(200).selectExpr("CAST(id % 100 AS string) AS line_id", "CAST(id % 100 AS string) AS name")
+    distinct = cleaning.dedupe_by_line_id(lines)
+    assert distinct.rdd.getNumPartitions() == 21 and distinct.count() == 100

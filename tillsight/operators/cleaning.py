@@ -56,6 +56,8 @@ TYPED_COLUMNS = (
 )
 CLASSED_COLUMNS = TYPED_COLUMNS + ("line_class",)
 
+LINES_AT_ONCE = 500_000  # compared in one task
+
 REASON_BAD_AMOUNT = "bad_amount"
 REASON_BAD_DEPARTMENT = "bad_department"
 
@@ -169,10 +171,13 @@ def quarantine(raw: DataFrame, columns: Iterable[str] | None = None) -> DataFram
 def dedupe_by_line_id(raw: DataFrame) -> DataFrame:
     """One row per ``line_id``. Rows equal in ``line_id`` are equal in every column.
 
-    So the rows are made distinct as a whole, which hash aggregates do without sorting,
-    before the shuffle and after it; a line delivered many times never lands whole in one task.
+    Lines are shuffled before they are compared, into more partitions the more there are, so a task
+    holds a bounded number of different lines. Copies pass one by one and are held once.
     """
-    return raw.distinct()
+    wanted = raw.count() // LINES_AT_ONCE + 1
+    usual = int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = raw.repartition(wanted, "line_id") if wanted > usual else raw.repartition("line_id")
+    return spread.distinct()
 
 
 def write_line_classes(classed: DataFrame, raw: DataFrame, out_dir: str, mode: str = "overwrite") -> dict[str, str]:
