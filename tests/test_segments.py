@@ -28,3 +28,12 @@ def test_few_profiles_and_none(spark):
     got = sorted(map(tuple, segment_bills(bill_profiles(sales)).collect()))
     assert got == [("a", 1, 0.0), ("b", 1, 0.0), ("c", 2, 0.0)]
     assert segment_bills(bill_profiles(sales.where("amount > 99"))).count() == 0
+
+
+def test_bills_are_not_joined_by_their_profiles(spark, capsys):
+    profiles = spark.createDataFrame([("a", [1.0, 0.0]), ("b", [1.0, 0.0]), ("c", [0.5, 0.5])], "order_id string, profile array<double>")
+    placed = segment_bills(profiles)
+    placed.explain()
+    plan = capsys.readouterr().out
+    assert "Join [key" in plan and "Join [profile" not in plan
+    assert {r["order_id"]: r["segment"] for r in placed.collect()} == {"a": 1, "b": 1, "c": 2}

@@ -20,8 +20,10 @@ def bill_profiles(sales: DataFrame) -> DataFrame:
     spent = bought.groupBy("order_id").pivot("department", departments).agg(F.sum("amount"))
     amounts = F.transform(F.array(*[F.col(f"`{d}`").cast("double") for d in departments]), lambda x: F.coalesce(x, F.lit(0.0)))
     total = F.aggregate("amounts", F.lit(0.0), lambda a, b: a + b)
+    # Outside the function of each amount, the total is added up once for a bill.
+    totals = F.array_repeat(total, len(departments))
     return spent.select("order_id", amounts.alias("amounts")).select(
-        "order_id", F.transform("amounts", lambda x: x / total).alias("profile")
+        "order_id", F.zip_with("amounts", totals, lambda x, t: x / t).alias("profile")
     )
 
 
@@ -33,7 +35,9 @@ def segment_bills(profiles: DataFrame, k: int = 5, attempts: int = 5) -> DataFra
     profiles or fewer, each is a segment. A clustering that leaves a segment empty is tried again
     from another start.
     """
-    bills = write_and_read(profiles, "bill_profiles")
+    key = (F.xxhash64("profile").alias("key"), F.xxhash64(F.lit(1), "profile").alias("key2"))
+    # Bills find their profile's segment again by 128 bits of hash, not by the whole profile.
+    bills = write_and_read(profiles.select("*", *key), "bill_profiles")
     points = write_and_read(bills.groupBy("profile").agg(F.count("*").alias("bills")), "distinct_profiles")
     centres = [r[0] for r in points.select("profile").limit(k + 1).collect()]
     if not centres:
@@ -45,12 +49,13 @@ def segment_bills(profiles: DataFrame, k: int = 5, attempts: int = 5) -> DataFra
             model = KMeans(k=k, weightCol="weight", maxIter=200, tol=1e-9, seed=seed).fit(vectors)
             centres = [c.tolist() for c in model.clusterCenters()]
         nearest = F.array_min(F.array(*[F.struct(_distance(c).alias("distance"), F.lit(n).alias("centre")) for n, c in enumerate(centres)]))
-        placed = points.select("profile", "bills", nearest.alias("nearest")).select("profile", "bills", "nearest.*")
+        placed = write_and_read(points.select(*key, "bills", nearest.alias("nearest")).select("key", "key2", "bills", "nearest.*"), "placed_profiles")
         sizes = placed.groupBy("centre").agg(F.sum("bills").alias("bills")).orderBy(F.desc("bills"), "centre").collect()
         if few or len(sizes) == k:
             break
     number = F.array_position(F.array(*[F.lit(r["centre"]) for r in sizes]), F.col("centre")).cast("int")
-    return bills.join(placed.select("profile", number.alias("segment"), "distance"), "profile").select("order_id", "segment", "distance")
+    found = placed.select("key", "key2", number.alias("segment"), "distance")
+    return bills.select("order_id", "key", "key2").join(found, ["key", "key2"]).select("order_id", "segment", "distance")
 
 
 def _distance(centre: Sequence[float]) -> Column:
