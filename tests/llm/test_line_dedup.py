@@ -2,8 +2,10 @@
 
 import random
 
+import numpy as np
+
 from tests.llm.rows import ODD_TEXTS, documents, prose
-from tillsight.llm.line_dedup import few_words_apart, line_ends, repeated_lines, without_repeated_lines
+from tillsight.llm.line_dedup import few_words_apart, line_ends, line_marks, repeated_lines, without_repeated_lines
 
 
 def edits(a, b):
@@ -42,15 +44,7 @@ def test_repeated_lines_equal_all_pairs(spark):
                 alike.add((i, n))
     docs = documents(spark, texts)
     want = set(map(tuple, repeated_lines(docs).collect()))
-    first_with, further = {}, set()
-    for i, n, words in lines:
-        for end in line_ends(words) if len(words) >= 8 else ():
-            first = first_with.setdefault(end, words)
-            if first != words and edits(words, first) <= max(1, min(len(words), len(first)) // 8):
-                further.add((i, n))
-    # No line that is one word apart is missed, nor any that begins or ends as a like one first did.
-    assert want == one_apart | further and want <= alike
-    assert len(further - one_apart) > 5
+    assert want == alike and len(alike - one_apart) > 5
     for row in without_repeated_lines(docs).collect():
         text = texts[row.doc_id]
         kept = None if text is None else "\n".join(x for n, x in enumerate(text.split("\n")) if (row.doc_id, n) not in want)
@@ -90,6 +84,33 @@ def test_lines_one_word_apart_share_an_end():
             assert len(b) < 8 or set(line_ends(a)) & set(line_ends(b)), (n, at, len(b))
 
 
+def test_like_lines_share_a_mark_and_their_sketches_are_close():
+    r = random.Random(4)
+    commonness = np.random.default_rng(4).integers(0, 256, 1 << 20).astype(np.uint8)
+    for n in [*range(8, 70), 127, 255, 256, 260, 287, 288, 400]:
+        for _ in range(8):
+            a = prose(r.random(), n).encode().split()
+            b = list(a)
+            for _ in range(n // 8):
+                at = r.randrange(len(b))
+                b[at : at + r.choice([0, 1, 1])] = r.choice([[b"new"], [b"other"], []])
+            if len(b) < 8 or not few_words_apart(b" ".join(a), b" ".join(b)):
+                continue
+            (marks, *sketch), (others, *other) = line_marks([a, b], commonness)
+            assert set(marks) & set(others), (a, b)
+            assert sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(sketch, other)) <= 2 * (min(len(a), len(b)) // 8)
+
+
+def test_a_like_that_is_not_the_earliest_with_the_same_ends(spark):
+    words = prose(5, 48).split()
+    ends = lambda middle: " ".join([*words[:16], *prose(middle, 16).split(), *words[32:]])
+    changed = ends(7).split()
+    for at in (2, 20, 45):
+        changed[at] = "changed"
+    rows = repeated_lines(documents(spark, [ends(6), ends(7), " ".join(changed)])).collect()
+    assert [tuple(r) for r in rows] == [(2, 0)]
+
+
 def test_empty_and_repeated_tables(spark):
     docs = documents(spark, ["one two\none two", "three"])
     assert without_repeated_lines(docs.where("doc_id < 0")).count() == 0

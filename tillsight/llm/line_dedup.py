@@ -1,52 +1,141 @@
 """Lines that repeat earlier ones, exactly or but for one word in eight.
 
-Two lines are one word apart if deleting a word from one or both makes them equal, so each line
-is sent to the hashes of itself and of its variants with one word deleted. Longer lines may differ
-in more words, and are also sent to the hashes of their first and last quarter or so: a few edits
-mostly leave one of them alone. Only earliest places are kept per hash, never pairs, so a line with
-a million copies costs no more than others. Where lines are one word apart, one of these ends is
-equal; lines that share neither with another make no variants.
+A changed word alters two of a line's pairs of neighbouring words. Sorted with the rarest pairs first, two
+like lines therefore have one of their first few pairs in common: as many as their edits may alter,
+and one more. So lines meet by these marks, and no like pair is missed. The first and the last words, up to half
+of a line, are marks too, as lines that share them are mostly alike. Very long lines have so many pairs that
+unlike ones would meet; they go by runs of four words instead.
+
+Each line is first compared with the earliest line of each of its marks. Only lines that resemble none of
+those are compared with every earlier line that they share a mark with, so large groups of like lines stay cheap.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tillsight.llm.columns import map_texts, quoted, text_or_empty
+from tillsight.llm.columns import for_tasks, map_texts, quoted, text_or_empty
 from tillsight.session import write_and_read
 
 LEAST_END = 4
 WORDS_PER_EDIT = 8
-_BASE = 0x9E3779B97F4A7C15
+LONG = 256
+BYTES_AT_ONCE = 1 << 20
+SKETCH = [f"sketch{k}" for k in range(4)]
+_BASE = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
-_BACK = np.uint64(pow(_BASE, -1, 1 << 64))
 
 
-def _signed(h: int) -> int:
-    return h - (1 << 64) if h >> 63 else h
+def _signed(h: int, bits: int = 64) -> int:
+    return h - (1 << bits) if h >> (bits - 1) else h
 
 
 def line_keys(text: bytes) -> Iterator[tuple]:
-    """``line, words, key, key2, ends`` of each line that has a word; only ``line`` if the text
-    has the same words in an earlier line."""
+    """``line, words, key, key2`` of each line that has a word, ``words`` being a list; only ``line`` if the
+    text has the same words in an earlier line."""
     seen = set()
     for n, line in enumerate(text.split(b"\n")):
         if words := line.split():
             whole = xxhash.xxh3_128_intdigest(b" ".join(words))
             if whole in seen:
-                yield n, None, None, None, None
+                yield n, None, None, None
                 continue
             seen.add(whole)
-            yield n, len(words), _signed(whole >> 64), _signed(whole & _MASK), line_ends(words)
+            yield n, words, _signed(whole >> 64), _signed(whole & _MASK)
+
+
+def marked_lines(ids: Iterable, texts: Iterable[bytes], least_words: int, commonness: np.ndarray) -> Iterator[tuple]:
+    """``id, line, words, key, key2, marks`` and the sketch of each line, these two only from ``least_words`` on."""
+
+    def finished() -> Iterator[tuple]:
+        marks = iter(line_marks([x for x in lines if x], commonness))
+        return ((*row, *(next(marks) if line else nothing)) for row, line in zip(rows, lines))
+
+    nothing = (None,) * (1 + len(SKETCH))
+    rows, lines, held = [], [], 0
+    for i, text in zip(ids, texts):
+        for n, words, *keys in line_keys(text):
+            rows.append((i, n, words and len(words), *keys))
+            lines.append(words if words and len(words) >= least_words else None)
+            held += sum(map(len, words)) if lines[-1] else 1
+            if held > BYTES_AT_ONCE:
+                yield from finished()
+                rows, lines, held = [], [], 0
+    yield from finished()
+
+
+def word_hashes(words: bytes) -> np.ndarray:
+    """A hash of each word, every one of which ends with a space."""
+    letters = np.frombuffer(words, np.uint8)
+    after = np.flatnonzero(letters == 32) + 1
+    starts = np.r_[0, after[:-1]]
+    lengths = after - starts
+    powers = np.r_[np.uint64(1), np.full(lengths.max() - 1, _BASE)].cumprod(dtype=np.uint64)
+    sums = np.add.reduceat(letters * powers[np.arange(len(letters)) - starts.repeat(lengths)], starts)
+    return _mixed(sums)
+
+
+def _mixed(hashes: np.ndarray) -> np.ndarray:
+    hashes = (hashes ^ hashes >> np.uint64(32)) * _BASE
+    return hashes ^ hashes >> np.uint64(29)
+
+
+def line_marks(lines: list[list[bytes]], commonness: np.ndarray) -> Iterable[tuple]:
+    """The marks of each line of 8 words or more, and a sketch of 256 bits in four numbers.
+
+    Lines that k edits make equal have a mark in common, and sketches that differ in 2 k bits at most.
+    ``commonness`` decides which marks are taken, and must be the same for all lines.
+    """
+    if not lines:
+        return ()
+    lengths = np.array([len(x) for x in lines])
+    words = word_hashes(b"".join(b" ".join(x) + b" " for x in lines))
+    # Each bit tells whether an odd number of words fell on it.
+    bits, part = np.uint64(1) << (words & np.uint64(63)), words >> np.uint64(6) & np.uint64(3)
+    sketch = [np.bitwise_xor.reduceat(bits * (part == k), lengths.cumsum() - lengths).view(np.int64).tolist() for k in range(len(SKETCH))]
+
+    of, marks = np.arange(len(lines)).repeat(lengths), [line_ends(x) for x in lines]
+    # A line of fewer words than LONG may be like one that has an eighth more.
+    for size, members in ((2, lengths < LONG + LONG // WORDS_PER_EDIT), (4, lengths >= LONG)):
+        if members.any():
+            for line, found in zip(np.flatnonzero(members).tolist(), _rarest_runs(words[members[of]], lengths[members], size, commonness)):
+                marks[line] = [*{*marks[line], *found}]
+    return zip(marks, *sketch)
+
+
+def _rarest_runs(words: np.ndarray, lengths: np.ndarray, size: int, commonness: np.ndarray) -> Iterator[list[int]]:
+    """Hashes of each line's rarest runs of ``size`` words, one more than its edits may alter."""
+    common, runs = commonness[words >> np.uint64(44)].astype(np.uint64), len(words) - size + 1
+    hashes, level = words[:runs], common[:runs]
+    for k in range(1, size):
+        hashes, level = hashes * _BASE + words[k : k + runs], level + common[k : k + runs]
+    # In order of line, commonness and hash, without the runs that go on into the next line.
+    of = np.arange(len(lengths), dtype=np.uint64).repeat(lengths)
+    ranked = of[:runs] << np.uint64(42) | level << np.uint64(32) | _mixed(hashes) >> np.uint64(32)
+    ranked = np.sort(ranked[of[:runs] == of[size - 1 :]]).astype(np.uint32).view(np.int32).tolist()
+    first = (lengths - size + 1).cumsum() - (lengths - size + 1)
+    taken = first + size * (lengths // WORDS_PER_EDIT) + 1
+    return (ranked[a:b] for a, b in zip(first.tolist(), taken.tolist()))
+
+
+def word_commonness(df: DataFrame, text_col: str, rows: int = 2000, length: int = 2000) -> np.ndarray:
+    """How common words are, by the first 20 bits of their hash: 8 for each doubling of their number, from the
+    beginnings of some texts. A rough guide is enough, as it decides only how many lines meet by a mark,
+    not which of them are found alike."""
+    some = df.select(F.substring(text_or_empty(text_col), 1, length).alias("text")).limit(rows).collect()
+    words = word_hashes(b"".join(w + b" " for r in some for w in r["text"].encode().split()) or b" ")
+    counts = np.bincount((words >> np.uint64(44)).astype(np.int64), minlength=1 << 20)
+    return np.minimum(255, 8 * np.log2(np.maximum(counts, 1))).astype(np.uint8)
 
 
 def line_ends(words: list[bytes]) -> list[int]:
@@ -56,23 +145,10 @@ def line_ends(words: list[bytes]) -> list[int]:
     size = 1 << max(0, n.bit_length() - 2)
     for k in (size, size // 2) if n == 2 * size else (size,):
         if k >= LEAST_END:
-            ends += [_signed(xxhash.xxh3_64_intdigest(b" ".join(w), 2 * k + side)) for side, w in enumerate((words[:k], words[-k:]))]
+            ends += [_signed(xxhash.xxh32_intdigest(b" ".join(w), 2 * k + side), 32) for side, w in enumerate((words[:k], words[-k:]))]
     return ends
 
 
-def variants(line: bytes) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the line's words (at 0), of the words without the first, second and so on, and of its
-    ends (at -1)."""
-    ends = line_ends(line.split())
-    words = np.fromiter((xxhash.xxh3_64_intdigest(w) for w in line.split()), np.uint64)
-    with np.errstate(over="ignore"):
-        powers = np.r_[np.uint64(1), np.full(len(words) - 1, _BASE, np.uint64)].cumprod(dtype=np.uint64)
-        sums = np.r_[np.uint64(0), (words * powers).cumsum(dtype=np.uint64)]
-        without = sums[:-1] + (sums[-1] - sums[1:]) * _BACK
-    hashes = np.r_[np.r_[sums[-1], without].view(np.int64), np.array(ends, np.int64)]
-    return hashes, np.r_[np.arange(len(words) + 1), np.full(len(ends), -1)]
-
-
 def few_words_apart(a: bytes, b: bytes) -> bool:
     """Whether changing, adding or leaving out a word for each ``WORDS_PER_EDIT`` of the shorter line makes
     the lines equal. Goes along the diagonals of the table of edits, as far as each number of edits
@@ -80,7 +156,8 @@ def few_words_apart(a: bytes, b: bytes) -> bool:
     a, b = a.split(), b.split()
     n, m = len(a), len(b)
     most = max(1, min(n, m) // WORDS_PER_EDIT)
-    if abs(n - m) > most:
+    # Each edit takes at most one word from the longer line, so most unlike lines are told by their words alone.
+    if abs(n - m) > most or (Counter(a) - Counter(b) if n > m else Counter(b) - Counter(a)).total() > most:
         return False
     reached: dict[int, int] = {}
     for edits in range(most + 1):
@@ -110,90 +187,80 @@ def repeated_lines(df: DataFrame, least_words: int = 8, id_col: str = "doc_id",
     """``doc_id, line`` (from 0) of every line that has an earlier like, in order of id and line.
 
     Alike are lines with the same words, and lines of ``least_words`` (8 or more) that differ in at most
-    one word for each eight of the shorter line. Such a pair is found if it is one word apart, or if
-    the other line is the earliest that begins or ends alike. Words end at ASCII white space; lines without a word never repeat. Ids should be unique:
-    rows with the same id and text repeat each other's lines nowhere, for they have equal places.
+    one word for each eight of the shorter line. Words end at ASCII white space; lines without a word never
+    repeat. Ids should be unique: rows with the same id and text repeat each other's lines nowhere, for
+    they have equal places.
     """
+    least = max(least_words, 2 * LEAST_END)
     id_type = df.select(id_col).schema[0].dataType.simpleString()
-    schema = f"doc_id {id_type}, line int, words int, key bigint, key2 bigint, ends array<bigint>"
-    rows = lambda ids, texts: ((i, *k) for i, t in zip(ids, texts) for k in line_keys(t))
+    schema = f"doc_id {id_type}, line int, words int, key bigint, key2 bigint, marks array<int>, {' bigint, '.join(SKETCH)} bigint"
+    commonness = for_tasks(df, word_commonness(df, text_col))
+    rows = lambda ids, texts: marked_lines(ids, texts, least, commonness())
     index = write_and_read(map_texts(df, schema, rows, id_col, text_col), "lines")
     again = index.where("key is null").select("doc_id", "line")
     # Written before the join, so that a very common line's rows can be split over tasks there.
     firsts = write_and_read(
         index.where("key is not null").groupBy("key", "key2").agg(F.min("doc_id").alias("first")), "first-lines"
     )
+    is_first = (F.col("doc_id") == F.col("first")).alias("is_first")
     lines = write_and_read(
-        index.join(firsts, ["key", "key2"]).select("doc_id", "line", "words", "ends", (F.col("doc_id") == F.col("first")).alias("is_first")),
+        index.join(firsts, ["key", "key2"]).select(
+            "doc_id", "line", "words", *SKETCH, is_first, F.when(is_first, F.col("marks")).alias("marks")
+        ),
         "line-copies",
     )
+    alike = _near_lines(df, lines.where("is_first and marks is not null"), id_col, text_col)
+    parts = (again, lines.where("not is_first"), alike)
+    return reduce(DataFrame.union, [p.select("doc_id", "line") for p in parts]).distinct()
+
+
+def _near_lines(df: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Those of the different ``lines`` that have an earlier like."""
+    place = F.struct("doc_id", "line").alias("place")
+    met = lines.select(place, F.explode("marks").alias("mark")).withColumn("met", F.count("*").over(Window.partitionBy("mark")))
+    sketches = lines.select(place, "words", *SKETCH)
+    shared = write_and_read(met.where("met > 1").select("mark", "place").join(sketches, "place"), "shared-marks")
+    first = shared.groupBy("mark").agg(F.min(F.struct("place", "words", *SKETCH)).alias("first")).select("mark", "first.*")
+    settled = _verified(df, _candidates(shared, first), id_col, text_col)
+    rest = shared.join(settled, "place", "left_anti")
+    return settled.union(_verified(df, _candidates(rest, shared), id_col, text_col)).select("place.*")
+
+
+def _candidates(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """``place, like``: lines of ``later`` with earlier lines of the same mark, as far as lengths and sketches allow."""
+    a, b = later.alias("a"), earlier.alias("b")
+    most = F.expr(f"least(a.words, b.words) div {WORDS_PER_EDIT}")
+    may_be_alike = (
+        (F.col("b.place") < F.col("a.place"))
+        & (F.abs(F.col("a.words") - F.col("b.words")) <= most)
+        & (sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in SKETCH) <= 2 * most)
+    )
+    return a.join(b, (F.col("a.mark") == F.col("b.mark")) & may_be_alike).select("a.place", F.col("b.place").alias("like")).distinct()
 
-    # Lines that share their first or last words with another line.
-    long_enough = lines.where("is_first").where(F.col("words") >= max(least_words, 2 * LEAST_END))
-    ends = long_enough.select("doc_id", "line", F.explode("ends").alias("end"))
-    common = ends.groupBy("end").count().where("count > 1")
-    wanted = ends.join(common, "end", "left_semi").groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("wanted"))
-    texts = F.arrays_zip(F.col("wanted").alias("line"), lines_at(text_or_empty(text_col), F.col("wanted")).alias("words"))
-    partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Rows are numbered in order, so that one number tells which of two lines is earlier.
+
+def _verified(df: DataFrame, candidates: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """``place`` of the lines that really are like one of their candidates."""
+    pairs = write_and_read(candidates, "line-pairs")
+    places = pairs.select("place").union(pairs.select("like"))
+    wanted = places.groupBy(F.col("place.doc_id").alias("of")).agg(F.collect_set("place.line").alias("wanted"))
+    texts = F.arrays_zip(F.col("wanted").alias("line"), lines_at(text_or_empty(text_col), F.col("wanted")).alias("text"))
     near = write_and_read(
         df.select(F.col(id_col).alias("doc_id"), F.col(text_col))
         .join(wanted, F.col("doc_id") == F.col("of"))
         .select("doc_id", F.inline(texts))
-        .dropDuplicates(["doc_id", "line"])
-        .repartitionByRange(partitions, "doc_id", "line")
-        .sortWithinPartitions("doc_id", "line")
-        .withColumn("at", F.monotonically_increasing_id()),
+        .select(F.struct("doc_id", "line").alias("place"), F.col("text").cast("binary").alias("text"))
+        .dropDuplicates(["place"]),
         "near-lines",
     )
-    cut = _variants(near)
-    by_hash = cut.groupBy("hash").agg(
-        F.min(F.when(F.col("cut") == 0, F.col("at"))).alias("whole"),
-        F.min(F.when(F.col("cut") > 0, F.col("at"))).alias("shorter"),
-        F.min(F.when(F.col("cut") < 0, F.col("at"))).alias("end"),
-        F.count("*").alias("n"),
-    )
-    shared = write_and_read(cut.join(by_hash.where("n > 1"), "hash"), "shared-variants")
-    # Lines cut at the same word differ in that word only; a whole line lacks one word of a cut one.
-    same = shared.where("cut > 0").groupBy("hash", "cut").agg(F.min("at").alias("first"))
-    partners = (
-        shared.where("cut > 0").join(same, ["hash", "cut"]).select("at", F.least("first", F.coalesce("whole", "first")).alias("like"))
-        .union(shared.where("cut = 0 and shorter is not null").select("at", F.col("shorter").alias("like")))
-        .union(shared.where("cut < 0").select("at", F.col("end").alias("like")))
-        .where("like < at")
-        .distinct()
-    )
-    text_of = lambda name: near.select(F.col("at").alias(name), F.col("words").alias(f"{name}_words"))
-    pairs = partners.join(text_of("at"), "at").join(text_of("like"), "like").select("at", "at_words", "like_words")
-    alike = near.join(_verified(pairs), "at", "left_semi")
-    parts = (again, lines.where("not is_first"), alike)
-    return reduce(DataFrame.union, [p.select("doc_id", "line") for p in parts]).distinct()
-
-
-def _variants(near: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for k in range(0, batch.num_rows, 256):  # a line of n words gives n + 1 rows
-                part = batch.slice(k, 256)
-                made = [variants(t) for t in part.column("words").to_pylist()]
-                rows = np.repeat(np.arange(len(made)), [len(h) for h, _ in made])
-                hashes, cuts = (np.concatenate(c) for c in zip(*made))
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("at").take(pa.array(rows)), pa.array(hashes), pa.array(cuts.astype(np.int32))], names=["at", "hash", "cut"]
-                )
-
-    given = near.select("at", F.col("words").cast("binary").alias("words"))
-    return given.mapInArrow(run, "at bigint, hash bigint, cut int")
-
 
-def _verified(pairs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = (batch.column(c).to_pylist() for c in (1, 2))
-            yield batch.select(["at"]).filter(pa.array([few_words_apart(x, y) for x, y in zip(a, b)], pa.bool_()))
+            a, b = (batch.column(c).to_pylist() for c in ("text", "like_text"))
+            yield batch.select(["place"]).filter(pa.array([few_words_apart(x, y) for x, y in zip(a, b)], pa.bool_()))
 
-    binary = [F.col(c).cast("binary").alias(c) for c in ("at_words", "like_words")]
-    return pairs.select("at", *binary).mapInArrow(run, "at bigint")
+    likes = near.select(F.col("place").alias("like"), F.col("text").alias("like_text"))
+    both = pairs.join(likes, "like").join(near, "place").select("place", "text", "like_text")
+    return write_and_read(both.mapInArrow(run, both.select("place").schema).distinct(), "like-lines")
 
 
 def without_repeated_lines(df: DataFrame, least_words: int = 8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
