@@ -67,6 +67,14 @@ def test_whole_pipeline_leaves_no_copies(spark, tables):
     assert len(found & set(range(220, 240))) <= 2
 
 
+def test_line_stage_drops_lines_changed_at_both_ends(spark):
+    line = prose(9, 40).split()
+    changed = ["new", *line[1:20], "new", *line[21:39], "new"]
+    docs = spark.createDataFrame([(1, " ".join(line)), (2, " ".join(changed) + "\nanother line")], "doc_id long, text string")
+    rows = pipeline.drop_repeated_lines(spark, docs, "").orderBy("doc_id").collect()
+    assert [r["text"] for r in rows] == [" ".join(line), "another line"]
+
+
 def test_stages_take_empty_tables(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").where(F.lit(False))
     for _, stage in pipeline.STAGES:
