@@ -101,6 +101,14 @@ def test_like_lines_share_a_mark_and_their_sketches_are_close():
             assert sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(sketch, other)) <= 2 * (min(len(a), len(b)) // 8)
 
 
+def test_marks_are_few_and_their_order_is_by_the_rarest_word():
+    lines = [prose(n, 56).encode().split() for n in range(50)]
+    commonness = np.random.default_rng(4).integers(0, 256, 1 << 20).astype(np.uint8)
+    # Seven edits alter at most fourteen pairs of words. Runs that begin with rare words seldom overlap, so fewer do.
+    counts = [len(set(marks) - set(line_ends(x))) for x, (marks, *_) in zip(lines, line_marks(lines, commonness))]
+    assert min(counts) >= 8 and sum(counts) / len(counts) < 13
+
+
 def test_a_like_that_is_not_the_earliest_with_the_same_ends(spark):
     words = prose(5, 48).split()
     ends = lambda middle: " ".join([*words[:16], *prose(middle, 16).split(), *words[32:]])

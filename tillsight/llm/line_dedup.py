@@ -1,10 +1,10 @@
 """Lines that repeat earlier ones, exactly or but for one word in eight.
 
-A changed word alters two of a line's pairs of neighbouring words. Sorted with the rarest pairs first, two
-like lines therefore have one of their first few pairs in common: as many as their edits may alter,
-and one more. So lines meet by these marks, and no like pair is missed. The first and the last words, up to half
-of a line, are marks too, as lines that share them are mostly alike. Very long lines have so many pairs that
-unlike ones would meet; they go by runs of four words instead.
+A changed word alters only the runs of three words that it stands in. With a line's runs in one order for all
+lines, those with the rarest first word first, two like lines have one of their first few runs in common: so many
+that their edits cannot alter them all. So lines meet by these marks, and no like pair is missed. The first and the
+last words, up to half of a line, are marks too, as lines that share them are mostly alike. Very long lines have so
+many runs that unlike ones would meet; they go by runs of four words instead.
 
 Each line is first compared with the earliest line of each of its marks. Only lines that resemble none of
 those are compared with every earlier line that they share a mark with, so large groups of like lines stay cheap.
@@ -36,8 +36,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _MASK = (1 << 64) - 1
 
 
-def _signed(h: int, bits: int = 64) -> int:
-    return h - (1 << bits) if h >> (bits - 1) else h
+def _signed(h: int) -> int:
+    return h - (1 << 64) if h >> 63 else h
 
 
 def line_keys(text: bytes) -> Iterator[tuple]:
@@ -106,7 +106,7 @@ def line_marks(lines: list[list[bytes]], commonness: np.ndarray) -> Iterable[tup
 
     of, marks = np.arange(len(lines)).repeat(lengths), [line_ends(x) for x in lines]
     # A line of fewer words than LONG may be like one that has an eighth more.
-    for size, members in ((2, lengths < LONG + LONG // WORDS_PER_EDIT), (4, lengths >= LONG)):
+    for size, members in ((3, lengths < LONG + LONG // WORDS_PER_EDIT), (4, lengths >= LONG)):
         if members.any():
             for line, found in zip(np.flatnonzero(members).tolist(), _rarest_runs(words[members[of]], lengths[members], size, commonness)):
                 marks[line] = [*{*marks[line], *found}]
@@ -114,18 +114,40 @@ def line_marks(lines: list[list[bytes]], commonness: np.ndarray) -> Iterable[tup
 
 
 def _rarest_runs(words: np.ndarray, lengths: np.ndarray, size: int, commonness: np.ndarray) -> Iterator[list[int]]:
-    """Hashes of each line's rarest runs of ``size`` words, one more than its edits may alter."""
-    common, runs = commonness[words >> np.uint64(44)].astype(np.uint64), len(words) - size + 1
-    hashes, level = words[:runs], common[:runs]
+    """Hashes of each line's first runs of ``size`` words by commonness of the first word, more than its edits may alter."""
+    runs = len(words) - size + 1
+    hashes = words[:runs]
     for k in range(1, size):
-        hashes, level = hashes * _BASE + words[k : k + runs], level + common[k : k + runs]
+        hashes = hashes * _BASE + words[k : k + runs]
     # In order of line, commonness and hash, without the runs that go on into the next line.
     of = np.arange(len(lengths), dtype=np.uint64).repeat(lengths)
-    ranked = of[:runs] << np.uint64(42) | level << np.uint64(32) | _mixed(hashes) >> np.uint64(32)
-    ranked = np.sort(ranked[of[:runs] == of[size - 1 :]]).astype(np.uint32).view(np.int32).tolist()
+    inside = np.flatnonzero(of[:runs] == of[size - 1 :])
+    level = commonness[words[inside] >> np.uint64(44)].astype(np.uint64)
+    ranked = of[inside] << np.uint64(47) | level << np.uint64(39) | _mixed(hashes[inside]) >> np.uint64(25)
+    order = np.argsort(ranked)
     first = (lengths - size + 1).cumsum() - (lengths - size + 1)
-    taken = first + size * (lengths // WORDS_PER_EDIT) + 1
-    return (ranked[a:b] for a, b in zip(first.tolist(), taken.tolist()))
+    taken = _runs_needed(inside[order], first, lengths // WORDS_PER_EDIT, size)
+    marks = (ranked[order] & np.uint64((1 << 47) - 1)).view(np.int64)
+    return (marks[a:b].tolist() for a, b in zip(first.tolist(), (first + taken).tolist()))
+
+
+def _runs_needed(starts: np.ndarray, first: np.ndarray, edits: np.ndarray, size: int) -> np.ndarray:
+    """How many of each line's runs, from ``first`` on, ``edits`` cannot all alter: more than ``size`` for each edit,
+    or fewer if there is one more run than edits without a word in common. Long lines are not searched for these."""
+    long = edits >= LONG // WORDS_PER_EDIT
+    taken, apart = np.where(long, size * edits + 1, 0), np.zeros_like(edits)
+    covered = np.zeros(starts.max() + size, bool)
+    open_lines = np.flatnonzero(~long)
+    while len(open_lines):
+        start = starts[first[open_lines] + taken[open_lines]]
+        free = ~(covered[start] | covered[start + size - 1])
+        for k in range(size):
+            covered[start[free] + k] = True
+        taken[open_lines] += 1
+        apart[open_lines] += free
+        most = edits[open_lines]
+        open_lines = open_lines[(apart[open_lines] <= most) & (taken[open_lines] <= size * most)]
+    return taken
 
 
 def word_commonness(df: DataFrame, text_col: str, rows: int = 2000, length: int = 2000) -> np.ndarray:
@@ -145,7 +167,7 @@ def line_ends(words: list[bytes]) -> list[int]:
     size = 1 << max(0, n.bit_length() - 2)
     for k in (size, size // 2) if n == 2 * size else (size,):
         if k >= LEAST_END:
-            ends += [_signed(xxhash.xxh32_intdigest(b" ".join(w), 2 * k + side), 32) for side, w in enumerate((words[:k], words[-k:]))]
+            ends += [xxhash.xxh32_intdigest(b" ".join(w), 2 * k + side) for side, w in enumerate((words[:k], words[-k:]))]
     return ends
 
 
@@ -193,25 +215,19 @@ def repeated_lines(df: DataFrame, least_words: int = 8, id_col: str = "doc_id",
     """
     least = max(least_words, 2 * LEAST_END)
     id_type = df.select(id_col).schema[0].dataType.simpleString()
-    schema = f"doc_id {id_type}, line int, words int, key bigint, key2 bigint, marks array<int>, {' bigint, '.join(SKETCH)} bigint"
+    schema = f"doc_id {id_type}, line int, words int, key bigint, key2 bigint, marks array<bigint>, {' bigint, '.join(SKETCH)} bigint"
     commonness = for_tasks(df, word_commonness(df, text_col))
     rows = lambda ids, texts: marked_lines(ids, texts, least, commonness())
     index = write_and_read(map_texts(df, schema, rows, id_col, text_col), "lines")
-    again = index.where("key is null").select("doc_id", "line")
-    # Written before the join, so that a very common line's rows can be split over tasks there.
+    again = index.where("key is null")
+    # The earliest of each group of equal lines, found without bringing a very common line's copies together.
+    earliest = F.min(F.struct("doc_id", "line", "words", *SKETCH, "marks")).alias("first")
     firsts = write_and_read(
-        index.where("key is not null").groupBy("key", "key2").agg(F.min("doc_id").alias("first")), "first-lines"
+        index.where("key is not null").groupBy("key", "key2").agg(earliest).select("key", "key2", "first.*"), "first-lines"
     )
-    is_first = (F.col("doc_id") == F.col("first")).alias("is_first")
-    lines = write_and_read(
-        index.join(firsts, ["key", "key2"]).select(
-            "doc_id", "line", "words", *SKETCH, is_first, F.when(is_first, F.col("marks")).alias("marks")
-        ),
-        "line-copies",
-    )
-    alike = _near_lines(df, lines.where("is_first and marks is not null"), id_col, text_col)
-    parts = (again, lines.where("not is_first"), alike)
-    return reduce(DataFrame.union, [p.select("doc_id", "line") for p in parts]).distinct()
+    copies = index.where("key is not null").join(firsts, ["doc_id", "key", "key2"], "left_anti")
+    alike = _near_lines(df, firsts.where("marks is not null"), id_col, text_col)
+    return reduce(DataFrame.union, [p.select("doc_id", "line") for p in (again, copies, alike)]).distinct()
 
 
 def _near_lines(df: DataFrame, lines: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -242,7 +258,10 @@ def _verified(df: DataFrame, candidates: DataFrame, id_col: str, text_col: str)
     """``place`` of the lines that really are like one of their candidates."""
     pairs = write_and_read(candidates, "line-pairs")
     places = pairs.select("place").union(pairs.select("like"))
-    wanted = places.groupBy(F.col("place.doc_id").alias("of")).agg(F.collect_set("place.line").alias("wanted"))
+    # Written before the join: Spark then knows their size, and moves the texts only if they are many.
+    wanted = write_and_read(
+        places.groupBy(F.col("place.doc_id").alias("of")).agg(F.collect_set("place.line").alias("wanted")), "wanted-lines"
+    )
     texts = F.arrays_zip(F.col("wanted").alias("line"), lines_at(text_or_empty(text_col), F.col("wanted")).alias("text"))
     near = write_and_read(
         df.select(F.col(id_col).alias("doc_id"), F.col(text_col))
@@ -270,7 +289,7 @@ def without_repeated_lines(df: DataFrame, least_words: int = 8, id_col: str = "d
     A column ``dropped_lines`` that ``df`` brings is replaced.
     """
     gone = repeated_lines(df, least_words, id_col, text_col)
-    by_text = gone.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("gone"))
+    by_text = write_and_read(gone.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("gone")), "gone-lines")
     lost, of = by_text["gone"], {c: df[quoted(c)] for c in df.columns if c != "dropped_lines"}
     changed = F.when(lost.isNotNull(), of[text_col])
     kept = F.array_except(F.sequence(F.lit(0), F.size(F.split(changed, "\n")) - 1), lost)
