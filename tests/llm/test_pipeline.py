@@ -75,6 +75,21 @@ def test_line_stage_drops_lines_changed_at_both_ends(spark):
     assert [r["text"] for r in rows] == [" ".join(line), "another line"]
 
 
+def test_stages_that_drop_few_documents_leave_the_texts_in_place(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet")
+    for name in ("quality rules", "near duplicates", "benchmark decontamination"):
+        plan = dict(pipeline.STAGES)[name](spark, docs, tables)._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan, name
+
+
+def test_stages_take_repeated_and_missing_ids(spark, tables):
+    docs = spark.read.parquet(f"{tables}/documents.parquet").where("doc_id < 3")
+    docs = docs.union(docs).union(docs.withColumn("doc_id", F.lit(None).cast("long")))
+    for name in ("quality rules", "near duplicates"):
+        left = dict(pipeline.STAGES)[name](spark, docs, tables).select("doc_id").collect()
+        assert sorted(r["doc_id"] for r in left) == [0, 0, 1, 1, 2, 2], name
+
+
 def test_stages_take_empty_tables(spark, tables):
     docs = spark.read.parquet(f"{tables}/documents.parquet").where(F.lit(False))
     for _, stage in pipeline.STAGES:
