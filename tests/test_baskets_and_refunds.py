@@ -8,8 +8,10 @@ from itertools import combinations
 
 import pytest
 
+from tests.compare import normalized
 from tillsight.operators import long_rules, suggestions
-from tillsight.plans import history_report
+from tillsight.plans import history_report, registers, returns, tills, trends
+from tillsight.sources import tables
 from tillsight.streaming import refund_stream
 from tillsight.sources.tables import RAW_LINE_COLUMNS
 
@@ -101,3 +103,14 @@ def test_history_report_lists_what_it_wrote(spark, data_root, tmp_path):
         listed = {r["output_name"]: r["row_count"] for r in history_report.full_history_report(spark, tables_dir, str(tmp_path)).collect()}
         assert listed.keys() == {job.__name__ for job in history_report.REPORTS}
         assert all(spark.read.parquet(str(tmp_path / name)).count() == n for name, n in listed.items())
+
+
+def test_history_report_reads_the_history_once(spark, data_root, tmp_path, monkeypatch):
+    tables_dir, read, reads = str(data_root / "sf0.001"), tables.read_receipt_history, []
+    monkeypatch.setattr(tables, "read_receipt_history", lambda *of: reads.append(of) or read(*of))
+    history_report.full_history_report(spark, tables_dir, str(tmp_path))
+    assert len(reads) == 1
+    for job in (returns.return_lag, registers.cashier_error_rate, tills.till_error_periods, trends.weekly_store_trend):
+        single, written = job(spark, tables_dir), spark.read.parquet(str(tmp_path / job.__name__))
+        assert written.dtypes == single.dtypes
+        assert normalized([tuple(r) for r in written.collect()]) == normalized([tuple(r) for r in single.collect()])

@@ -2,7 +2,8 @@
 
 A return is matched to the latest earlier sale of its product, an as-of join. A popular product
 may hold a large part of all lines, so its sales are not put in one order as a whole: each day of
-a product is ordered by itself, and only each day's last sale is carried on to later days.
+a product is ordered by itself, if anything was returned on it, and only each day's last sale is
+carried on to later days.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillsight.functions import calendar
+from tillsight.session import write_and_read
 
 HISTORY, SLIPS = "receipt_history", "return_slips"
 _DAY, _LATEST = "__day", "__latest"
@@ -26,14 +28,14 @@ def latest_sale(returns: DataFrame, sales: DataFrame, keys: Sequence[str]) -> Da
     """``returns`` with ``sale_time``, the latest ``sale_time`` of ``sales`` with the same ``keys`` that
     is not after ``return_time``; null where there is none. Null keys and times match nothing."""
     keys = list(keys)
-    sold = sales.where("sale_time is not null").select(*keys, "sale_time").distinct().withColumn(_DAY, _day("sale_time"))
+    sold = sales.where("sale_time is not null").select(*keys, "sale_time").withColumn(_DAY, _day("sale_time"))
     back = returns.withColumn(_DAY, _day("return_time"))
     # Of the return's own day: sales and returns in order, sales first at equal times.
-    moments = back.unionByName(sold, allowMissingColumns=True)
+    moments = back.unionByName(sold.join(back.select(*keys, _DAY), [*keys, _DAY], "left_semi"), allowMissingColumns=True)
     in_order = Window.partitionBy(*keys, _DAY).orderBy(F.coalesce("sale_time", "return_time"), F.col("sale_time").isNull())
     same_day = moments.withColumn(_LATEST, F.last("sale_time", ignorenulls=True).over(in_order)).where("sale_time is null")
     # Of earlier days: one row for each day with a sale or a return.
-    days = moments.groupBy(*keys, _DAY).agg(F.max("sale_time").alias("last"))
+    days = back.select(*keys, _DAY).unionByName(sold, allowMissingColumns=True).groupBy(*keys, _DAY).agg(F.max("sale_time").alias("last"))
     before = Window.partitionBy(*keys).orderBy(_DAY).rowsBetween(Window.unboundedPreceding, -1)
     earlier = days.select(*keys, _DAY, F.last("last", ignorenulls=True).over(before).alias("earlier"))
     usable = F.col("return_time").isNotNull()
@@ -60,8 +62,10 @@ def return_lags(history: DataFrame, slips: DataFrame) -> DataFrame:
         .unionByName(slips.where("amount < 0").select(F.lit(SLIPS).alias("source"), *columns))
         .distinct()
     )
+    returns = write_and_read(returns, "returns")
     by_bill = F.coalesce(F.col("sale_order_id") != "", F.lit(False))
-    named = latest_sale(returns.where(by_bill), sales, ("sale_order_id", "store_number", "upc"))
+    of_bill = returns.where(by_bill)
+    named = latest_sale(of_bill, sales.join(of_bill, "sale_order_id", "left_semi"), ("sale_order_id", "store_number", "upc"))
     others = latest_sale(returns.where(~by_bill), sales.drop("sale_order_id"), ("store_number", "upc"))
     return named.unionByName(others).select(
         "source",

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions import calendar
 from tillsight.operators import approximate, baskets, cleaning, long_rules, ranking, segments, suggestions
-from tillsight.plans.common import CLASSED_LINES_SQL, raw_lines, sale_lines, written
+from tillsight.plans.common import CLASSED_LINES_SQL, history_sales, raw_lines, sale_lines, written
 from tillsight.session import fresh_work_dir, write_and_read
 from tillsight.sources import basket_csv, tables
 
@@ -89,8 +89,7 @@ def store_association_rules(
     return rules.select("store_number", "lhs", "rhs", "pair_count", "support", "confidence", "lift")
 
 
-def _monthly_purchases(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
-    sales = cleaning.sale_lines(tables.read_receipt_history(spark, tables_dir))
+def _monthly_purchases(sales: DataFrame, *more: str) -> DataFrame:
     return sales.where("order_time is not null and order_id is not null and upc <> ''").select(
         *more,
         F.trunc(calendar.utc_date(F.unix_millis("order_time")), "month").alias("month"),
@@ -104,10 +103,11 @@ def monthly_rule_stability(
     tables_dir: str,
     min_support: float = baskets.MIN_SUPPORT,
     min_confidence: float = baskets.MIN_CONFIDENCE,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Which product pairs of the receipt history are rules in month after month. Rules are mined in
     each UTC month's own bills; products are told apart by their code."""
-    bought = _monthly_purchases(spark, tables_dir)
+    bought = _monthly_purchases(history_sales(spark, tables_dir, history))
     rules = _rules_from_pairs(bought, min_support, min_confidence, ("month",))
     return baskets.rule_stability(rules, bought.select(F.countDistinct("month")).scalar())
 
@@ -117,10 +117,11 @@ def monthly_store_rules(
     tables_dir: str,
     min_support: float = baskets.MIN_SUPPORT,
     min_confidence: float = baskets.MIN_CONFIDENCE,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Which product pairs are rules within one store for two months running or longer, and in how many
     stores, to tell local habits from those of the whole chain."""
-    bought = _monthly_purchases(spark, tables_dir, "store_number").where("store_number is not null")
+    bought = _monthly_purchases(history_sales(spark, tables_dir, history), "store_number").where("store_number is not null")
     rules = _rules_from_pairs(bought, min_support, min_confidence, ("store_number", "month"))
     observed = bought.groupBy("store_number").agg(F.count_distinct("month").cast("int").alias("months_observed"))
     return baskets.lasting_rules(rules, observed)

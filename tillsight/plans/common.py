@@ -26,6 +26,18 @@ def sale_lines(spark: SparkSession, tables_dir: str, tz: str | None = None) -> D
     return cleaning.sale_lines(raw_lines(spark, tables_dir), tz=tz)
 
 
+def history_lines(spark: SparkSession, tables_dir: str, classed: DataFrame | None = None) -> DataFrame:
+    """Every line of the receipt history typed and classed, with its cashier; ``classed`` if these lines are at hand."""
+    if classed is not None:
+        return classed
+    return cleaning.clean_lines(tables.read_receipt_history(spark, tables_dir)).select(*cleaning.CLASSED_COLUMNS, "cashier_id")
+
+
+def history_sales(spark: SparkSession, tables_dir: str, classed: DataFrame | None = None) -> DataFrame:
+    """The sale lines among ``history_lines``."""
+    return cleaning.lines_of_class(history_lines(spark, tables_dir, classed), cleaning.SALE)
+
+
 def written(spark: SparkSession, df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Write ``df`` as table ``name`` under ``out_dir`` (replacing it) and return the
     table as read back; without ``out_dir`` return ``df`` unchanged."""

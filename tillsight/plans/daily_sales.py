@@ -6,25 +6,24 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import cleaning, daily_sales
-from tillsight.plans.common import CLASSED_LINES_SQL
-from tillsight.sources import tables
+from tillsight.operators import daily_sales
+from tillsight.plans.common import CLASSED_LINES_SQL, history_sales
 
 
-def history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return daily_sales.daily_sales(cleaning.sale_lines(tables.read_receipt_history(spark, tables_dir)))
-
-
-def sales_cycle_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+def sales_cycle_index(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
     """How each store's daily sales move through the week, the month and the year."""
-    return daily_sales.sales_cycles(history(spark, tables_dir))
+    return daily_sales.sales_cycles(daily_sales.daily_sales(history_sales(spark, tables_dir, history)))
 
 
 def daily_sales_forecast(
-    spark: SparkSession, tables_dir: str, first_day: date = date(2017, 6, 19), days: int = 28
+    spark: SparkSession,
+    tables_dir: str,
+    first_day: date = date(2017, 6, 19),
+    days: int = 28,
+    history: DataFrame | None = None,
 ) -> DataFrame:
     """Each store's daily sales four weeks ahead, beside what it then sold."""
-    return daily_sales.forecast(history(spark, tables_dir), first_day, days)
+    return daily_sales.forecast(daily_sales.daily_sales(history_sales(spark, tables_dir, history)), first_day, days)
 
 
 # Reference SQL (DuckDB): average daily sales by place in the week, the month and the year.

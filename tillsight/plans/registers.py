@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillsight.operators import cleaning, regression, registers
-from tillsight.plans.common import CLASSED_LINES_SQL, classed_lines, raw_lines, sale_lines, written
-from tillsight.sources.tables import read_receipt_history
+from tillsight.plans.common import CLASSED_LINES_SQL, classed_lines, history_lines, raw_lines, sale_lines, written
 
 
 def register_performance(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -60,9 +59,9 @@ def register_hourly_error_rate(spark: SparkSession, tables_dir: str) -> DataFram
     return registers.error_rates(classed_lines(spark, tables_dir), ("store_number", "register", "hour_of_day"))
 
 
-def cashier_error_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cashier_error_rate(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Deductions over sales per till and cashier of the receipt history."""
-    return registers.cashier_error_rates(cleaning.clean_lines(read_receipt_history(spark, tables_dir)))
+    return registers.cashier_error_rates(history_lines(spark, tables_dir, history))
 
 
 def register_regression(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillsight.functions.parsing import missing_text
 from tillsight.operators import cleaning, returns
-from tillsight.plans.common import CLASSED_LINES_SQL
+from tillsight.plans.common import CLASSED_LINES_SQL, history_lines
 from tillsight.sources import tables
 
 
@@ -16,10 +16,9 @@ def classed_slips(slips: DataFrame) -> DataFrame:
     return cleaning.clean_lines(slips).withColumn("sale_order_id", missing_text(F.col("sale_order_id")))
 
 
-def return_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+def return_lag(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Days between each return and the sale it most likely undoes."""
-    history = cleaning.clean_lines(tables.read_receipt_history(spark, tables_dir), keep_extra=False)
-    return returns.return_lags(history, classed_slips(tables.read_return_slips(spark, tables_dir)))
+    return returns.return_lags(history_lines(spark, tables_dir, history), classed_slips(tables.read_return_slips(spark, tables_dir)))
 
 
 def _classed_sql(table: str) -> str:

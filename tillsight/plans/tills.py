@@ -6,9 +6,8 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import cleaning, tills
-from tillsight.plans.common import CLASSED_LINES_SQL, classed_lines
-from tillsight.sources import tables
+from tillsight.operators import tills
+from tillsight.plans.common import CLASSED_LINES_SQL, classed_lines, history_lines
 
 
 def till_shifts(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) -> DataFrame:
@@ -16,10 +15,11 @@ def till_shifts(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) ->
     return tills.till_shifts(classed_lines(spark, tables_dir), gap_minutes)
 
 
-def till_error_periods(spark: SparkSession, tables_dir: str, allowed_rate: Decimal = Decimal("0.01")) -> DataFrame:
+def till_error_periods(
+    spark: SparkSession, tables_dir: str, allowed_rate: Decimal = Decimal("0.01"), history: DataFrame | None = None
+) -> DataFrame:
     """The period of the receipt history in which each till lost the most to returns and voids."""
-    history = cleaning.clean_lines(tables.read_receipt_history(spark, tables_dir), keep_extra=False)
-    return tills.till_error_periods(history, allowed_rate)
+    return tills.till_error_periods(history_lines(spark, tables_dir, history), allowed_rate)
 
 
 # Reference SQL (DuckDB): a till's lines in order; a pause of over 30 minutes begins a shift.

@@ -4,9 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillsight.operators import cleaning, smoothing, trends
-from tillsight.plans.common import CLASSED_LINES_SQL, sale_lines, written
-from tillsight.sources import tables
+from tillsight.operators import smoothing, trends
+from tillsight.plans.common import CLASSED_LINES_SQL, history_sales, sale_lines, written
 
 
 def store_hourly_trend(
@@ -148,9 +147,9 @@ FROM ranked WHERE pick = 1
 )
 
 
-def weekly_store_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+def weekly_store_trend(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
     """Sales and bills of the receipt history per store and ISO week."""
-    return trends.weekly_trend(cleaning.sale_lines(tables.read_receipt_history(spark, tables_dir)))
+    return trends.weekly_trend(history_sales(spark, tables_dir, history))
 
 
 WEEKLY_STORE_TREND_SQL = CLASSED_LINES_SQL.replace("FROM receipt_lines", "FROM receipt_history") + """
