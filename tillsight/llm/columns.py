@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillsight.session import write_and_read
+
+
+TEXTS_AT_ONCE = 500
+
 
 def text_or_empty(text_col: str) -> Column:
     return F.coalesce(F.col(text_col), F.lit(""))
@@ -35,6 +40,24 @@ def for_tasks(df: DataFrame, value: object) -> Callable[[], object]:
     return get
 
 
+def parted_by_ids(df: DataFrame, ids: DataFrame, id_col: str = "doc_id") -> tuple[DataFrame, DataFrame]:
+    """``df`` in two parts: rows whose id may be among ``ids``, a table of one column, and rows whose id is not.
+
+    Only a bitmap of hashes goes to all tasks, one or two bytes for each of ``ids``. So a join with a long list
+    of ids need not move the rows of the second part, nor more than one in eight of those without a partner.
+    """
+    size = 1 << max(15, (8 * ids.count()).bit_length())
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(size))
+    listed = slot(ids[ids.columns[0]])
+    bitmap = F.bitmap_construct_agg(F.bitmap_bit_position(listed)).alias("bits")
+    bits = write_and_read(ids.groupBy(F.bitmap_bucket_number(listed).alias("bucket")).agg(bitmap), "id-bits")
+    own = slot(df[quoted(id_col)])
+    place = F.bitmap_bit_position(own)
+    byte = F.conv(F.hex(F.substring(bits["bits"], (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    among = (F.bitmap_bucket_number(own) == bits["bucket"]) & (F.getbit(byte, (place % 8).cast("int")) == 1)
+    return df.join(F.broadcast(bits), among, "left_semi"), df.join(F.broadcast(bits), among, "left_anti")
+
+
 def map_texts(
     df: DataFrame,
     schema: str,
@@ -43,7 +66,7 @@ def map_texts(
     text_col: str = "text",
     as_bytes: bool = True,
 ) -> DataFrame:
-    """Apply ``rows_of(ids, texts)`` to Arrow batches of documents; it gives rows of ``schema``.
+    """Apply ``rows_of(ids, texts)`` to some documents at a time; it gives rows of ``schema``.
 
     Only the two named columns are read, so other columns may have any name. Null texts
     come as empty texts. With ``as_bytes`` texts are UTF-8 bytes, which saves decoding.
@@ -53,7 +76,8 @@ def map_texts(
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        # A batch of Spark's may hold so many documents that their rows take hundreds of megabytes.
+        for batch in (b.slice(k, TEXTS_AT_ONCE) for b in batches for k in range(0, b.num_rows, TEXTS_AT_ONCE)):
             rows = list(rows_of(batch.column(0).to_pylist(), batch.column(1).to_pylist()))
             columns = zip(*rows) if rows else [[] for _ in arrow]
             yield pa.RecordBatch.from_arrays(

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType
 
-from tillsight.llm.columns import for_tasks, map_texts, quoted, text_or_empty
+from tillsight.llm.columns import for_tasks, map_texts, parted_by_ids, quoted, text_or_empty
 from tillsight.session import write_and_read
 
 LEAST_END = 4
@@ -258,14 +258,14 @@ def _verified(df: DataFrame, candidates: DataFrame, id_col: str, text_col: str)
     """``place`` of the lines that really are like one of their candidates."""
     pairs = write_and_read(candidates, "line-pairs")
     places = pairs.select("place").union(pairs.select("like"))
-    # Written before the join: Spark then knows their size, and moves the texts only if they are many.
+    # Written before the join: Spark then knows their size, and moves texts only if they are many.
     wanted = write_and_read(
         places.groupBy(F.col("place.doc_id").alias("of")).agg(F.collect_set("place.line").alias("wanted")), "wanted-lines"
     )
     texts = F.arrays_zip(F.col("wanted").alias("line"), lines_at(text_or_empty(text_col), F.col("wanted")).alias("text"))
+    looked_up, _ = parted_by_ids(df.select(F.col(id_col).alias("doc_id"), F.col(text_col)), wanted.select("of"))
     near = write_and_read(
-        df.select(F.col(id_col).alias("doc_id"), F.col(text_col))
-        .join(wanted, F.col("doc_id") == F.col("of"))
+        looked_up.join(wanted, F.col("doc_id") == F.col("of"))
         .select("doc_id", F.inline(texts))
         .select(F.struct("doc_id", "line").alias("place"), F.col("text").cast("binary").alias("text"))
         .dropDuplicates(["place"]),
@@ -290,13 +290,15 @@ def without_repeated_lines(df: DataFrame, least_words: int = 8, id_col: str = "d
     """
     gone = repeated_lines(df, least_words, id_col, text_col)
     by_text = write_and_read(gone.groupBy(F.col("doc_id").alias("of")).agg(F.collect_set("line").alias("gone")), "gone-lines")
+    changing, whole = parted_by_ids(df, by_text.select("of"), id_col)
     lost, of = by_text["gone"], {c: df[quoted(c)] for c in df.columns if c != "dropped_lines"}
     changed = F.when(lost.isNotNull(), of[text_col])
     kept = F.array_except(F.sequence(F.lit(0), F.size(F.split(changed, "\n")) - 1), lost)
-    return df.join(by_text, of[id_col] == by_text["of"], "left").select(
+    cleaned = changing.join(by_text, of[id_col] == by_text["of"], "left").select(
         *[
             F.when(lost.isNull(), column).otherwise(F.array_join(lines_at(changed, kept), "\n")).alias(c) if c == text_col else column
             for c, column in of.items()
         ],
         F.coalesce(F.size(lost), F.lit(0)).alias("dropped_lines"),
     )
+    return cleaned.union(whole.select(*of.values(), F.lit(0).alias("dropped_lines")))
