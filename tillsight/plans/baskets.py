@@ -103,11 +103,11 @@ def monthly_rule_stability(
     tables_dir: str,
     min_support: float = baskets.MIN_SUPPORT,
     min_confidence: float = baskets.MIN_CONFIDENCE,
-    history: DataFrame | None = None,
+    classed: DataFrame | None = None,
 ) -> DataFrame:
     """Which product pairs of the receipt history are rules in month after month. Rules are mined in
     each UTC month's own bills; products are told apart by their code."""
-    bought = _monthly_purchases(history_sales(spark, tables_dir, history))
+    bought = _monthly_purchases(history_sales(spark, tables_dir, classed))
     rules = _rules_from_pairs(bought, min_support, min_confidence, ("month",))
     return baskets.rule_stability(rules, bought.select(F.countDistinct("month")).scalar())
 
@@ -117,11 +117,11 @@ def monthly_store_rules(
     tables_dir: str,
     min_support: float = baskets.MIN_SUPPORT,
     min_confidence: float = baskets.MIN_CONFIDENCE,
-    history: DataFrame | None = None,
+    classed: DataFrame | None = None,
 ) -> DataFrame:
     """Which product pairs are rules within one store for two months running or longer, and in how many
     stores, to tell local habits from those of the whole chain."""
-    bought = _monthly_purchases(history_sales(spark, tables_dir, history), "store_number").where("store_number is not null")
+    bought = _monthly_purchases(history_sales(spark, tables_dir, classed), "store_number").where("store_number is not null")
     rules = _rules_from_pairs(bought, min_support, min_confidence, ("store_number", "month"))
     observed = bought.groupBy("store_number").agg(F.count_distinct("month").cast("int").alias("months_observed"))
     return baskets.lasting_rules(rules, observed)

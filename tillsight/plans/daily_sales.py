@@ -10,9 +10,13 @@ from tillsight.operators import daily_sales
 from tillsight.plans.common import CLASSED_LINES_SQL, history_sales
 
 
-def sales_cycle_index(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
+def history(spark: SparkSession, tables_dir: str, classed: DataFrame | None = None) -> DataFrame:
+    return daily_sales.daily_sales(history_sales(spark, tables_dir, classed))
+
+
+def sales_cycle_index(spark: SparkSession, tables_dir: str, classed: DataFrame | None = None) -> DataFrame:
     """How each store's daily sales move through the week, the month and the year."""
-    return daily_sales.sales_cycles(daily_sales.daily_sales(history_sales(spark, tables_dir, history)))
+    return daily_sales.sales_cycles(history(spark, tables_dir, classed))
 
 
 def daily_sales_forecast(
@@ -20,10 +24,10 @@ def daily_sales_forecast(
     tables_dir: str,
     first_day: date = date(2017, 6, 19),
     days: int = 28,
-    history: DataFrame | None = None,
+    classed: DataFrame | None = None,
 ) -> DataFrame:
     """Each store's daily sales four weeks ahead, beside what it then sold."""
-    return daily_sales.forecast(daily_sales.daily_sales(history_sales(spark, tables_dir, history)), first_day, days)
+    return daily_sales.forecast(history(spark, tables_dir, classed), first_day, days)
 
 
 # Reference SQL (DuckDB): average daily sales by place in the week, the month and the year.

@@ -25,6 +25,6 @@ def full_history_report(spark: SparkSession, tables_dir: str, out_dir: str | Non
     root when omitted), replacing what an earlier run wrote; return (output_name, row_count).
 
     The history's lines are typed and classed once, into a table that all reports read."""
-    history = write_and_read(history_lines(spark, tables_dir), "classed-history")
-    reports = ((job.__name__, job(spark, tables_dir, history=history)) for job in REPORTS)
+    classed = write_and_read(history_lines(spark, tables_dir), "classed-history")
+    reports = ((job.__name__, job(spark, tables_dir, classed=classed)) for job in REPORTS)
     return write_reports(spark, reports, out_dir or fresh_work_dir(spark, "history_report"))

@@ -59,9 +59,9 @@ def register_hourly_error_rate(spark: SparkSession, tables_dir: str) -> DataFram
     return registers.error_rates(classed_lines(spark, tables_dir), ("store_number", "register", "hour_of_day"))
 
 
-def cashier_error_rate(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
+def cashier_error_rate(spark: SparkSession, tables_dir: str, classed: DataFrame | None = None) -> DataFrame:
     """Deductions over sales per till and cashier of the receipt history."""
-    return registers.cashier_error_rates(history_lines(spark, tables_dir, history))
+    return registers.cashier_error_rates(history_lines(spark, tables_dir, classed))
 
 
 def register_regression(

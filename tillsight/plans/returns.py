@@ -16,9 +16,9 @@ def classed_slips(slips: DataFrame) -> DataFrame:
     return cleaning.clean_lines(slips).withColumn("sale_order_id", missing_text(F.col("sale_order_id")))
 
 
-def return_lag(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
+def return_lag(spark: SparkSession, tables_dir: str, classed: DataFrame | None = None) -> DataFrame:
     """Days between each return and the sale it most likely undoes."""
-    return returns.return_lags(history_lines(spark, tables_dir, history), classed_slips(tables.read_return_slips(spark, tables_dir)))
+    return returns.return_lags(history_lines(spark, tables_dir, classed), classed_slips(tables.read_return_slips(spark, tables_dir)))
 
 
 def _classed_sql(table: str) -> str:

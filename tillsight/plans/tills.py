@@ -16,10 +16,10 @@ def till_shifts(spark: SparkSession, tables_dir: str, gap_minutes: int = 30) ->
 
 
 def till_error_periods(
-    spark: SparkSession, tables_dir: str, allowed_rate: Decimal = Decimal("0.01"), history: DataFrame | None = None
+    spark: SparkSession, tables_dir: str, allowed_rate: Decimal = Decimal("0.01"), classed: DataFrame | None = None
 ) -> DataFrame:
     """The period of the receipt history in which each till lost the most to returns and voids."""
-    return tills.till_error_periods(history_lines(spark, tables_dir, history), allowed_rate)
+    return tills.till_error_periods(history_lines(spark, tables_dir, classed), allowed_rate)
 
 
 # Reference SQL (DuckDB): a till's lines in order; a pause of over 30 minutes begins a shift.

@@ -147,9 +147,9 @@ FROM ranked WHERE pick = 1
 )
 
 
-def weekly_store_trend(spark: SparkSession, tables_dir: str, history: DataFrame | None = None) -> DataFrame:
+def weekly_store_trend(spark: SparkSession, tables_dir: str, classed: DataFrame | None = None) -> DataFrame:
     """Sales and bills of the receipt history per store and ISO week."""
-    return trends.weekly_trend(history_sales(spark, tables_dir, history))
+    return trends.weekly_trend(history_sales(spark, tables_dir, classed))
 
 
 WEEKLY_STORE_TREND_SQL = CLASSED_LINES_SQL.replace("FROM receipt_lines", "FROM receipt_history") + """
