@@ -40,6 +40,13 @@ def product_summary(sales: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def combined_product_summary(summary: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``product_summary`` by ``keys`` from a summary by these and further keys, as lines and sales add up."""
+    return summary.groupBy(*keys, "department", "description").agg(
+        F.sum("line_count").alias("line_count"), F.sum("sales").cast(MONEY_SUM).alias("sales")
+    )
+
+
 def sliced_department_summary(sales: DataFrame, spec: SliceSpec) -> DataFrame:
     return department_summary(slice_lines(sales, spec))
 

@@ -37,6 +37,12 @@ def register_deductions(deductions: DataFrame, keys: Sequence[str] = ("register"
     )
 
 
+def class_amounts(classed: DataFrame, keys: Sequence[str] = ("register",)) -> DataFrame:
+    """The amount of each line class per key. As amounts add up, the register jobs give the same sales,
+    deductions and rates from this small table as from its lines; only their line counts need the lines."""
+    return classed.groupBy("line_class", *keys).agg(F.sum("amount").alias("amount"))
+
+
 def register_totals(classed: DataFrame, keys: Sequence[str] = ("register",)) -> DataFrame:
     """Per key: sale amount, deduction and the number of sale and deduction lines.
     A null key is its own group, so it meets only the null group of the other side."""
