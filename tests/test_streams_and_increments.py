@@ -17,7 +17,7 @@ from tillsight.operators import cleaning
 from tillsight.operators.trends import hourly_trend
 from tillsight.plans import approximate, baskets, incremental, lines, registers, trends
 from tillsight.plans.common import raw_lines, sale_lines
-from tillsight.sources import tables
+from tillsight.sources import tables, versioned
 from tillsight.streaming import clean_stream, hourly_stream, pair_stream, register_stream
 
 
@@ -101,6 +101,24 @@ def test_merge_keeps_one_row_per_line_id_with_the_later_source_winning(spark, ta
     assert from_files.filter(F.col("source") != "files").count() == 0
 
 
+def test_merge_takes_both_sources_in_at_once(spark):
+    # Made up for the test: a line sent twice, one that a file corrects twice, lines without an id and an empty file.
+    top = tempfile.mkdtemp(prefix="tillsight-test-merge-")
+    raw = [("a", "1.00"), ("a", "1.00"), ("b", "2.00"), ("NA", "3.00")]
+    columns = ["line_id", "amount", *[c for c in tables.RAW_LINE_COLUMNS if c not in ("line_id", "amount")]]
+    rows = [(*r, *[None] * (len(columns) - 2)) for r in raw]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.parquet(f"{top}/receipt_lines")
+    texts = [(1, 1, "line_id\tamount"), (1, 2, "b\t5.00"), (1, 3, "b\t6.00"), (1, 4, "c\t7.00"), (1, 5, "NA\t8.00"), (2, 1, "line_id")]
+    spark.createDataFrame(texts, "file_id long, line_no int, line string").write.parquet(f"{top}/receipt_files")
+    for version in (0, 1):
+        merged = incremental.merge_lines_by_line_id(spark, top, f"{top}/merged")
+        assert sorted((r.line_id, str(r.amount), r.source) for r in merged.collect()) == [
+            ("a", "1.00", "lines"), ("b", "6.00", "files"), ("c", "7.00", "files")]
+        missing = spark.read.parquet(f"{top}/merged/quarantine")
+        assert sorted((str(r.amount), r.source) for r in missing.collect()) == [("3.00", "lines"), ("8.00", "files")]
+        assert versioned.latest_version(spark, f"{top}/merged/table") == version
+
+
 def test_estimated_unique_bills_are_close_to_exact(spark, sf001):
     est = approximate.approx_hourly_unique_bills(spark, sf001)
     exact = trends.store_hourly_trend(spark, sf001)

merge_lines_by_line_id: merge the line table and the files in one go

Symptom: the merged table was written with the lines first, then read, shuffled and written whole again to add the files.
Evidence: over 340,000 lines 64 MB were shuffled and 1.38 million rows read for a table of 339,194 rows.
Fix: each row already says which one is the later, so both sources go into one merge and one version of the table.
Effect: at 1 GB of input CPU 1606 -> 1097 s, shuffle 6.89 -> 3.69 GB, spill 0.00 -> 2.22 GB, read 4.22 -> 2.94 GB, longest task 31 -> 26 s, peak JVM execution memory of a task 872 -> 906 MB; at 6 GB of input CPU 8017 -> 5408 s, shuffle 41.48 -> 22.23 GB, spill 25.24 -> 10.38 GB, read 25.76 -> 17.85 GB, longest task 67 -> 67 s, peak JVM execution memory of a task 1107 -> 1376 MB; with hot keys, at 1 GB of input CPU 1597 -> 1148 s, shuffle 6.84 -> 3.67 GB, spill 0.00 -> 2.20 GB, read 4.19 -> 2.91 GB, longest task 30 -> 26 s, peak JVM execution memory of a task 872 -> 906 MB.

@@ -67,17 +67,18 @@ def read_merged(spark: SparkSession, target: str) -> DataFrame:
 
 
 def merge_lines_by_line_id(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
-    """Upsert the line table's rows and then the raw files' rows (by file and line
-    number) into one table keyed by line_id; the later row wins."""
+    """Upsert the line table's rows and the raw files' rows (by file and line number) into one
+    table keyed by line_id; the later row wins, and files come after the line table.
+
+    The order is in the rows, so both sources go into one merge and the table is written once."""
     target = target or fresh_work_dir(spark, "merged_lines")
     from_lines = cleaning.clean_lines(raw_lines(spark, tables_dir), keep_extra=False).select(
         *cleaning.CLASSED_COLUMNS, F.lit("lines").alias("source"), F.lit(0).alias("o0"), F.lit(0).cast("long").alias("o1"), F.lit(0).alias("o2")
     )
-    merge_by_line_id(spark, target, from_lines, ["o0", "o1", "o2"])
     from_files = ingest_files(tables.read_receipt_files(spark, tables_dir)).select(
         *cleaning.CLASSED_COLUMNS, F.lit("files").alias("source"), F.lit(1).alias("o0"), F.col("file_id").alias("o1"), F.col("line_no").alias("o2")
     )
-    merge_by_line_id(spark, target, from_files, ["o0", "o1", "o2"])
+    merge_by_line_id(spark, target, from_lines.unionByName(from_files), ["o0", "o1", "o2"])
     return read_merged(spark, target)
 
 
