@@ -50,6 +50,28 @@ def test_stream_hourly_trend_equals_batch_trend(spark, tables_dir):
     _same(streamed, batch, ["store_number", "hour_start", "unique_bills", "sales", "products"])
 
 
+def test_hourly_stream_leaves_out_sales_without_a_time(spark):
+    # Made up for the test: sales with a time, with none, and with text that is no time.
+    top = tempfile.mkdtemp(prefix="tillsight-test-hourly-")
+    raw = [("b1", "1500739200000", "1.00"), ("b1", None, "2.00"), ("b2", "noon", "4.00"), (None, "1500739200000", "8.00")]
+    known = ("order_id", "order_time", "amount")
+    columns = [*known, "department", *[c for c in tables.RAW_LINE_COLUMNS if c not in (*known, "department")]]
+    rows = [(*r, "5", *[None] * (len(columns) - 4)) for r in raw]
+    spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns)).write.parquet(f"{top}/receipt_lines")
+    hours = hourly_stream.stream_hourly_trend(spark, top, f"{top}/out").collect()
+    assert [(r.store_number, r.unique_bills, str(r.sales), r.products) for r in hours] == [(None, 1, "9.00", 0)]
+    for part in ("sums", "bills"):
+        assert spark.read.parquet(f"{top}/out/{part}").filter("hour_start is null").isEmpty()
+
+
+def test_hourly_stream_runs_as_compiled_code(spark, sf001):
+    sales = hourly_stream._hourly_sales(raw_lines(spark, sf001))
+    debug = getattr(getattr(spark._jvm.org.apache.spark.sql.execution.debug, "package$"), "MODULE$")
+    code = debug.codegenStringSeq(sales._jdf.queryExecution().executedPlan())
+    largest = max(code.apply(i)._3().maxMethodCodeSize() for i in range(code.size()))
+    assert largest < 8000  # the JVM only interprets methods of more bytes
+
+
 def test_stream_register_performance_equals_batch(spark, tables_dir):
     streamed = register_stream.stream_register_performance(spark, tables_dir, _fresh("registers"))
     batch = registers.register_performance(spark, tables_dir)

stream_hourly_trend: let the JVM compile the code that parses the lines

Symptom: parsing the stream's lines took far more CPU than parsing the same columns in a batch job.
Evidence: the check for a missing time was done on every line, which repeats the parse of the time in the filter. The generated method grew to 8338 bytes, and the JVM only interprets methods of more than 8000.
Fix: sales without a time are left out when the small hourly result is written, instead of line by line. The largest method now has about 5200 bytes. The streaming state holds these sales as well.
Effect: at 1 GB of input CPU 1007 -> 493 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 34 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 4440 -> 1509 s, shuffle 0.58 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 1.86 -> 1.86 GB, longest task 47 -> 19 s, peak JVM execution memory of a task 101 -> 101 MB; with hot keys, at 1 GB of input CPU 972 -> 504 s, shuffle 0.10 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.30 -> 0.30 GB, longest task 32 -> 12 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -24,7 +24,7 @@ BILLS_SCHEMA = "store_number int, hour_start timestamp, unique_bills bigint"
 
 def _hourly_sales(lines: DataFrame) -> DataFrame:
     sales = cleaning.lines_of_class(cleaning.clean_lines(lines, keep_extra=False), cleaning.SALE)
-    return sales.filter(F.col("order_time").isNotNull()).select(
+    return sales.select(
         "store_number",
         calendar.hour_start(F.unix_millis(F.col("order_time"))).alias("hour_start"),
         "order_id",
@@ -33,6 +33,15 @@ def _hourly_sales(lines: DataFrame) -> DataFrame:
     )
 
 
+def _timed_snapshots(path: str):
+    """Stores each micro-batch's result as ``snapshot_writer`` does, without the row of sales that have no time.
+
+    Asked of each line instead, the time would be parsed once more in its filter, and the generated code would
+    grow beyond the size that the JVM compiles."""
+    write = snapshot_writer(path)
+    return lambda batch, batch_id: write(batch.filter(F.col("hour_start").isNotNull()), batch_id)
+
+
 def start_hourly_stream(lines: DataFrame, out_dir: str) -> None:
     sales = _hourly_sales(lines)
     sums = sales.groupBy("store_number", "hour_start").agg(
@@ -41,7 +50,7 @@ def start_hourly_stream(lines: DataFrame, out_dir: str) -> None:
     run_available(
         sums.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/sums")
-        .foreachBatch(snapshot_writer(f"{out_dir}/sums"))
+        .foreachBatch(_timed_snapshots(f"{out_dir}/sums"))
     )
     bills = (
         sales.select("store_number", "hour_start", "order_id")
@@ -52,7 +61,7 @@ def start_hourly_stream(lines: DataFrame, out_dir: str) -> None:
     run_available(
         bills.writeStream.outputMode("complete")
         .option("checkpointLocation", f"{out_dir}/_checkpoints/bills")
-        .foreachBatch(snapshot_writer(f"{out_dir}/bills"))
+        .foreachBatch(_timed_snapshots(f"{out_dir}/bills"))
     )
 
 
